@@ -1,0 +1,43 @@
+"""Each query equals its reference SQL (run by DuckDB) on the sample tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from wardline.plans import queries as q
+from wardline.plans import sql as ref
+from tests.conftest import assert_same_rows, data_dir, duck
+
+PAIRS = {
+    "stg_ed_events": (q.stg_ed_events, ref.STG_ED_EVENTS_SQL),
+    "normalize_events": (q.normalize_events, ref.NORMALIZE_EVENTS_SQL),
+    "dedup_latest": (q.dedup_latest, ref.DEDUP_LATEST_SQL),
+    "exclude_test_data": (q.exclude_test_data, ref.EXCLUDE_TEST_DATA_SQL),
+    "dim_patient": (q.dim_patient, ref.DIM_PATIENT_SQL),
+    "scd2_current_flag": (q.scd2_current_flag, ref.SCD2_CURRENT_FLAG_SQL),
+    "scd2_null_safe": (q.scd2_null_safe, ref.SCD2_NULL_SAFE_SQL),
+    "patient_name_changes": (q.patient_name_changes, ref.PATIENT_NAME_CHANGES_SQL),
+    "patient_as_of": (q.patient_as_of, ref.PATIENT_AS_OF_SQL),
+    "fact_ed_events": (q.fact_ed_events, ref.FACT_ED_EVENTS_SQL),
+    "point_in_time_half_open": (q.point_in_time_half_open, ref.POINT_IN_TIME_HALF_OPEN_SQL),
+    "fact_ed_attendances": (q.fact_ed_attendances, ref.FACT_ED_ATTENDANCES_SQL),
+    "attendance_snapshot_as_of": (q.attendance_snapshot_as_of, ref.ATTENDANCE_SNAPSHOT_AS_OF_SQL),
+    "attendance_spine": (q.attendance_spine, ref.ATTENDANCE_SPINE_SQL),
+    "milestone_pivot": (q.milestone_pivot, ref.MILESTONE_PIVOT_SQL),
+    "milestone_modified_ts": (q.milestone_modified_ts, ref.MILESTONE_MODIFIED_TS_SQL),
+    "latest_arrival": (q.latest_arrival, ref.LATEST_ARRIVAL_SQL),
+    "latest_triage": (q.latest_triage, ref.LATEST_TRIAGE_SQL),
+    "latest_review": (q.latest_review, ref.LATEST_REVIEW_SQL),
+    "latest_discharge": (q.latest_discharge, ref.LATEST_DISCHARGE_SQL),
+    "discharge_any_method": (q.discharge_any_method, ref.DISCHARGE_ANY_METHOD_SQL),
+    "milestone_revisions": (q.milestone_revisions, ref.MILESTONE_REVISIONS_SQL),
+    "event_lineage": (q.event_lineage, ref.EVENT_LINEAGE_SQL),
+}
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_query_matches_reference_sql(spark, name, sample):
+    query, sql = PAIRS[name]
+    df = query(spark, data_dir(sample))
+    assert_same_rows(df, duck(sample).execute(sql).fetchall())

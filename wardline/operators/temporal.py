@@ -23,7 +23,9 @@ from wardline.functions.keys import surrogate_key
 from wardline.functions.timestamps import OPEN_END, ntz_literal
 from wardline.operators.sequence import SEGMENT, next_value, previous_value, segment
 
-ONE_MS = F.expr("INTERVAL '0.001' SECOND")
+
+def _one_millisecond():
+    return F.expr("INTERVAL '0.001' SECOND")
 
 
 def scd2(
@@ -69,7 +71,7 @@ def scd2(
         F.col(key),
         F.col(attribute),
         F.col(ts).alias(from_name),
-        (F.col("_next_start") - ONE_MS).alias(to_name),
+        (F.col("_next_start") - _one_millisecond()).alias(to_name),
     )
 
 

@@ -32,6 +32,36 @@ PAIRS = {
     "discharge_any_method": (q.discharge_any_method, ref.DISCHARGE_ANY_METHOD_SQL),
     "milestone_revisions": (q.milestone_revisions, ref.MILESTONE_REVISIONS_SQL),
     "event_lineage": (q.event_lineage, ref.EVENT_LINEAGE_SQL),
+    "scan_json_lines": (q.scan_json_lines, ref.SCAN_JSON_LINES_SQL),
+    "coerce_schema": (q.coerce_schema, ref.COERCE_SCHEMA_SQL),
+    "split_quarantine": (q.split_quarantine, ref.SPLIT_QUARANTINE_SQL),
+    "quarantine_long_strings": (q.quarantine_long_strings, ref.QUARANTINE_LONG_STRINGS_SQL),
+    "validate_event_type": (q.validate_event_type, ref.VALIDATE_EVENT_TYPE_SQL),
+    "discover_new_files": (q.discover_new_files, ref.DISCOVER_NEW_FILES_SQL),
+    "check_batch_guards": (q.check_batch_guards, ref.CHECK_BATCH_GUARDS_SQL),
+    "convert_landing_files": (q.convert_landing_files, ref.CONVERT_LANDING_FILES_SQL),
+    "sink_parquet_by_date": (q.sink_parquet_by_date, ref.SINK_PARQUET_BY_DATE_SQL),
+    "sink_quarantine": (q.sink_quarantine, ref.SINK_QUARANTINE_SQL),
+    "commit_file_ledger": (q.commit_file_ledger, ref.COMMIT_FILE_LEDGER_SQL),
+    "replay_quarantine": (q.replay_quarantine, ref.REPLAY_QUARANTINE_SQL),
+    "scan_parquet_partition": (q.scan_parquet_partition, ref.SCAN_PARQUET_PARTITION_SQL),
+    "load_file_inventory": (q.load_file_inventory, ref.LOAD_FILE_INVENTORY_SQL),
+    "stamp_lineage": (q.stamp_lineage, ref.STAMP_LINEAGE_SQL),
+    "append_raw": (q.append_raw, ref.APPEND_RAW_SQL),
+    "load_converted_files": (q.load_converted_files, ref.LOAD_CONVERTED_FILES_SQL),
+    "reconcile_by_file": (q.reconcile_by_file, ref.RECONCILE_BY_FILE_SQL),
+    "incremental_merge": (q.incremental_merge, ref.INCREMENTAL_MERGE_SQL),
+    "scheduled_ed_refresh": (q.scheduled_ed_refresh, ref.SCHEDULED_ED_REFRESH_SQL),
+    "resume_after_stop": (q.resume_after_stop, ref.RESUME_AFTER_STOP_SQL),
+    "build_ed_marts": (q.build_ed_marts, ref.BUILD_ED_MARTS_SQL),
+    "check_not_null": (q.check_not_null, ref.CHECK_NOT_NULL_SQL),
+    "check_unique": (q.check_unique, ref.CHECK_UNIQUE_SQL),
+    "check_not_empty": (q.check_not_empty, ref.CHECK_NOT_EMPTY_SQL),
+    "check_discharge_order": (q.check_discharge_order, ref.CHECK_DISCHARGE_ORDER_SQL),
+    "check_no_future_events": (q.check_no_future_events, ref.CHECK_NO_FUTURE_EVENTS_SQL),
+    "check_report": (q.check_report, ref.CHECK_REPORT_SQL),
+    "error_log": (q.error_log, ref.ERROR_LOG_SQL),
+    "daily_attendance_summary": (q.daily_attendance_summary, ref.DAILY_ATTENDANCE_SUMMARY_SQL),
 }
 
 

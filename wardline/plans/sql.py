@@ -265,3 +265,350 @@ select event_id, source_filename, ingestion_ts, deliveries, first_ingestion_ts f
     from ed_raw
 ) where rn = 1
 """
+
+
+# ---------------------------------------------------------------------------
+# Landing lines: parsing, coercion and quarantine
+
+_EVENT_FIELDS = [
+    "event_id", "attendance_id", "patient_id", "event_type",
+    "event_ts", "recorded_ts", "source_system", "patient_name",
+]
+_TEXT_FIELDS = [c for c in _EVENT_FIELDS if c not in ("event_ts", "recorded_ts")]
+_ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|([+-])(\d{2}):(\d{2}))?$"
+_DAY_FIRST = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+
+
+def _parse_time(x: str) -> str:
+    def g(i: int) -> str:
+        return f"regexp_extract({x}, '{_ISO}', {i})"
+
+    offset = (
+        f"(case when {g(5)} <> '' then (case when {g(4)} = '-' then -1 else 1 end)"
+        f" * (cast({g(5)} as int) * 60 + cast({g(6)} as int)) else 0 end)"
+    )
+    offset_ok = f"({g(5)} = '' or (cast({g(5)} as int) <= 23 and cast({g(6)} as int) <= 59))"
+    return (
+        f"(case when regexp_full_match({x}, '{_ISO}') and {offset_ok} then "
+        f"try_cast({g(1)} || ' ' || {g(2)} as timestamp) - {offset} * interval 1 minute end)"
+    )
+
+
+def _parse_day_first(x: str) -> str:
+    def g(i: int) -> str:
+        return f"regexp_extract({x}, '{_DAY_FIRST}', {i})"
+
+    return (
+        f"(case when regexp_full_match({x}, '{_DAY_FIRST}') then "
+        f"try_cast({g(3)} || '-' || {g(2)} || '-' || {g(1)} || ' ' || {g(4)} || ':' || {g(5)} || ':00'"
+        f" as timestamp) end)"
+    )
+
+
+def _scan(source: str, keep: str, line: str = "line") -> str:
+    fields = ",\n       ".join(f"json_extract_string(good, '$.{c}') as {c}" for c in _EVENT_FIELDS)
+    return f"""
+select {keep}, raw_line, not ok as malformed,
+       {fields}
+from (
+    select *, case when ok then parsed end as good
+    from (
+        select *, coalesce(parsed is not null and json_type(parsed) = 'OBJECT'
+                           and trim(raw_line) like '{{%}}', false) as ok
+        from (select *, {line} as raw_line, try_cast({line} as json) as parsed from {source})
+    )
+)
+"""
+
+
+def _coerced(source: str, keep: str, line: str = "line", repair_day_first: bool = False) -> str:
+    event_ts = _parse_time("event_ts")
+    if repair_day_first:
+        event_ts = f"coalesce({event_ts}, {_parse_day_first('event_ts')})"
+    return f"""
+select {keep}, raw_line, malformed,
+       event_id, attendance_id, patient_id, event_type,
+       {event_ts} as event_ts, {_parse_time('recorded_ts')} as recorded_ts,
+       source_system, patient_name,
+       event_ts as text_event_ts, recorded_ts as text_recorded_ts
+from ({_scan(source, keep, line)})
+"""
+
+
+def _reasons(max_bytes: int | None = None) -> str:
+    items = []
+    for c in _EVENT_FIELDS:
+        if max_bytes is not None and c in _TEXT_FIELDS:
+            items.append(
+                f"case when {c} is null then '{c}' when strlen({c}) > {max_bytes} then '{c}_too_long' end"
+            )
+        else:
+            items.append(f"case when {c} is null then '{c}' end")
+    listed = ", ".join(items)
+    return (
+        f"case when malformed then ['malformed_json'] "
+        f"else list_filter([{listed}], lambda x: x is not null) end"
+    )
+
+
+def _judged(source: str, keep: str, line: str = "line", max_bytes: int | None = None,
+            repair_day_first: bool = False) -> str:
+    return f"""
+select *, len(reasons) = 0 as valid from (
+    select *, {_reasons(max_bytes)} as reasons
+    from ({_coerced(source, keep, line, repair_day_first)})
+)
+"""
+
+
+_LINES = "landing_lines"
+_NEW_LINES = "(select * from landing_lines where file_path not in (select filepath from convert_ledger))"
+_KEEP = "file_path, line_no"
+
+SCAN_JSON_LINES_SQL = f"""
+select file_path, line_no, {', '.join(_EVENT_FIELDS)}, malformed from ({_scan(_LINES, _KEEP)})
+"""
+
+COERCE_SCHEMA_SQL = f"""
+select file_path, line_no, {', '.join(_EVENT_FIELDS)} from ({_coerced(_LINES, _KEEP)})
+"""
+
+SPLIT_QUARANTINE_SQL = f"""
+select file_path, line_no, valid, reasons from ({_judged(_LINES, _KEEP)})
+"""
+
+QUARANTINE_LONG_STRINGS_SQL = f"""
+select file_path, line_no, valid, reasons from ({_judged(_LINES, _KEEP, max_bytes=50)})
+"""
+
+VALIDATE_EVENT_TYPE_SQL = f"""
+select file_path, line_no, event_type from ({_scan(_LINES, _KEEP)})
+where not malformed and (event_type is null or event_type not in
+    ('ARRIVAL', 'TRIAGE_COMPLETED', 'CLINICAL_REVIEW_STARTED', 'DISCHARGE_HOME',
+     'TRANSFER_TO_WARD', 'LEFT_WITHOUT_BEING_SEEN'))
+"""
+
+DISCOVER_NEW_FILES_SQL = """
+select distinct file_path from landing_lines
+where file_path not in (select filepath from convert_ledger)
+"""
+
+CHECK_BATCH_GUARDS_SQL = f"""
+with j as ({_judged(_NEW_LINES, _KEEP)}),
+g as (
+    select 'no_files' as guard, (select count(distinct file_path) from landing_lines) as value
+    union all select 'no_new_files', (select count(distinct file_path) from j)
+    union all select 'no_rows', (select count(*) from j)
+    union all select 'no_valid_rows', (select count(*) from j where valid)
+)
+select guard, value, value = 0 as triggered from g
+"""
+
+_CLEAN_NEW = f"""
+select {', '.join(_EVENT_FIELDS)}, '2026' as year, '10' as month, '01' as day
+from ({_judged(_NEW_LINES, _KEEP)}) where valid
+"""
+
+CONVERT_LANDING_FILES_SQL = _CLEAN_NEW
+SINK_PARQUET_BY_DATE_SQL = _CLEAN_NEW
+
+SINK_QUARANTINE_SQL = f"""
+select file_path, line_no, event_id, attendance_id, patient_id, event_type,
+       text_event_ts as event_ts, text_recorded_ts as recorded_ts, source_system, patient_name,
+       raw_line, reasons, '2026' as year, '10' as month, '01' as day
+from ({_judged(_NEW_LINES, _KEEP)}) where not valid
+"""
+
+COMMIT_FILE_LEDGER_SQL = """
+select filepath from convert_ledger
+union
+select distinct file_path from landing_lines
+where file_path not in (select filepath from convert_ledger)
+"""
+
+REPLAY_QUARANTINE_SQL = f"""
+select source_filename, raw_line, {', '.join(_EVENT_FIELDS)}, valid, reasons
+from ({_judged('quarantine_rows', 'source_filename', line='raw_line', repair_day_first=True)})
+"""
+
+# ---------------------------------------------------------------------------
+# Converted files, loading and lineage
+
+_PENDING = "(select * from converted_events where converted_file not in (select filepath from load_ledger))"
+_SNAPSHOT_TS = "timestamp '2026-10-01 00:00:00'"
+
+SCAN_PARQUET_PARTITION_SQL = """
+select event_id, attendance_id, patient_id, event_type, event_ts, recorded_ts, source_system,
+       patient_name, converted_file
+from converted_events
+where (year, month, day) = (select max((year, month, day)) from converted_events)
+"""
+
+LOAD_FILE_INVENTORY_SQL = f"""
+select converted_file as url, count(*) as row_count from {_PENDING} group by converted_file
+"""
+
+STAMP_LINEAGE_SQL = f"""
+select {', '.join(_EVENT_FIELDS)}, converted_file as source_filename, {_SNAPSHOT_TS} as ingestion_ts
+from converted_events
+"""
+
+APPEND_RAW_SQL = f"""
+select {', '.join(_EVENT_FIELDS)}, converted_file as source_filename, {_SNAPSHOT_TS} as ingestion_ts
+from {_PENDING}
+"""
+LOAD_CONVERTED_FILES_SQL = APPEND_RAW_SQL
+
+RECONCILE_BY_FILE_SQL = """
+with c as (select converted_file, count(*) as converted_rows from converted_events group by 1),
+r as (select source_filename, count(*) as raw_rows, count(distinct ingestion_ts) as load_runs
+      from ed_raw group by 1)
+select c.converted_file, c.converted_rows, coalesce(r.raw_rows, 0) as raw_rows,
+       coalesce(r.load_runs, 0) as load_runs,
+       c.converted_file in (select filepath from load_ledger) as in_ledger
+from c left join r on r.source_filename = c.converted_file
+"""
+
+
+def over_history(sql: str, history: str) -> str:
+    """``sql`` with the raw table replaced by another relation of raw rows."""
+    return sql.replace("from ed_raw", f"from ({history}) as ed_raw")
+
+
+_EIGHT = ", ".join(_EVENT_FIELDS)
+# Raw history plus unloaded converted rows.
+HISTORY_WITH_CONVERTED = f"""
+select {_EIGHT} from ed_raw
+union all select {_EIGHT} from {_PENDING}
+"""
+# Raw history plus unloaded converted rows plus the valid lines of unconverted files.
+FULL_HISTORY = f"""
+{HISTORY_WITH_CONVERTED}
+union all select {_EIGHT} from ({_judged(_NEW_LINES, _KEEP)}) where valid
+"""
+
+INCREMENTAL_MERGE_SQL = over_history(FACT_ED_ATTENDANCES_SQL, HISTORY_WITH_CONVERTED)
+SCHEDULED_ED_REFRESH_SQL = over_history(FACT_ED_ATTENDANCES_SQL, FULL_HISTORY)
+RESUME_AFTER_STOP_SQL = over_history(STG_ED_EVENTS_SQL, FULL_HISTORY)
+STREAM_DEDUP_REDELIVERY_SQL = RESUME_AFTER_STOP_SQL
+STREAM_LATE_AMENDMENTS_SQL = SCHEDULED_ED_REFRESH_SQL
+STREAM_ATTENDANCE_MILESTONES_SQL = over_history(MILESTONE_PIVOT_SQL, FULL_HISTORY)
+BUILD_ED_MARTS_SQL = FACT_ED_ATTENDANCES_SQL
+
+# ---------------------------------------------------------------------------
+# Checks and reports
+
+_MARTS = f"""
+stg as ({STG_ED_EVENTS_SQL}),
+dim as ({DIM_PATIENT_SQL}),
+fe as ({FACT_ED_EVENTS_SQL}),
+fa as ({FACT_ED_ATTENDANCES_SQL})
+"""
+
+_NOT_NULL = {
+    ("ed_raw", "ed_raw"): ["event_id", "attendance_id", "patient_id", "event_type", "event_ts",
+                           "recorded_ts", "source_system"],
+    ("stg_ed_events", "stg"): ["event_id", "attendance_id", "patient_key", "event_type", "event_ts",
+                               "recorded_ts", "source_system"],
+    ("dim_patient", "dim"): ["patient_sk"],
+    ("fact_ed_events", "fe"): ["event_id", "attendance_id", "patient_key", "event_type", "event_ts",
+                               "recorded_ts", "source_system", "patient_sk"],
+    ("fact_ed_attendances", "fa"): ["attendance_id", "source_system", "patient_key", "patient_sk"],
+}
+_WARN = {("fact_ed_events", "patient_key"), ("fact_ed_events", "patient_sk"),
+         ("fact_ed_attendances", "patient_key"), ("fact_ed_attendances", "patient_sk")}
+
+
+def _sev(rel: str, col: str) -> str:
+    return "warn" if (rel, col) in _WARN else "error"
+
+
+_NULL_ROWS = "\nunion all ".join(
+    f"select '{rel}' as relation, '{col}' as column_name, '{_sev(rel, col)}' as severity, "
+    f"count(*) filter (where {col} is null) as null_count from {alias}"
+    for (rel, alias), cols in _NOT_NULL.items()
+    for col in cols
+)
+
+CHECK_NOT_NULL_SQL = f"with {_MARTS}\n{_NULL_ROWS}"
+
+_UNIQUE = [("stg_ed_events", "stg", "event_id"), ("dim_patient", "dim", "patient_sk"),
+           ("fact_ed_events", "fe", "event_id"), ("fact_ed_attendances", "fa", "attendance_id")]
+
+_DUP_ROWS = "\nunion all ".join(
+    f"select '{rel}' as relation, '{col}' as column_name, cast({col} as varchar) as key_value, "
+    f"count(*) as occurrences from {alias} where {col} is not null group by {col} having count(*) > 1"
+    for rel, alias, col in _UNIQUE
+)
+
+CHECK_UNIQUE_SQL = f"with {_MARTS}\n{_DUP_ROWS}"
+
+CHECK_NOT_EMPTY_SQL = f"""
+with {_MARTS}
+select * from (
+    select 'fact_ed_events' as relation, count(*) as row_count from fe
+    union all select 'fact_ed_attendances', count(*) from fa
+) where row_count = 0
+"""
+
+CHECK_DISCHARGE_ORDER_SQL = f"""
+select * from ({FACT_ED_ATTENDANCES_SQL}) where discharge_ts < arrival_ts
+"""
+
+CHECK_NO_FUTURE_EVENTS_SQL = f"""
+select * from ({STG_ED_EVENTS_SQL}) where recorded_ts > {_SNAPSHOT_TS}
+"""
+
+CHECK_REPORT_SQL = f"""
+with {_MARTS},
+entries as (
+    select 'not_null' as check_name, relation, column_name, severity, null_count as failures
+    from ({_NULL_ROWS})
+    union all
+    select 'unique', relation, column_name, 'error', count(*)
+    from (select '' as relation, '' as column_name where false union all
+          select relation, column_name from ({_DUP_ROWS}))
+    group by relation, column_name
+    union all select 'unique', r, c, 'error', 0 from (values
+        ('stg_ed_events', 'event_id'), ('dim_patient', 'patient_sk'),
+        ('fact_ed_events', 'event_id'), ('fact_ed_attendances', 'attendance_id')) v(r, c)
+    union all select 'not_empty', 'fact_ed_events', null, 'error',
+        case when (select count(*) from fe) = 0 then 1 else 0 end
+    union all select 'not_empty', 'fact_ed_attendances', null, 'error',
+        case when (select count(*) from fa) = 0 then 1 else 0 end
+    union all select 'discharge_order', 'fact_ed_attendances', null, 'error',
+        (select count(*) from fa where discharge_ts < arrival_ts)
+    union all select 'no_future_events', 'stg_ed_events', null, 'error',
+        (select count(*) from stg where recorded_ts > {_SNAPSHOT_TS})
+),
+summed as (
+    select check_name, relation, column_name, severity, sum(failures) as failures
+    from entries group by all
+)
+select check_name, relation, column_name, severity, cast(failures as bigint) as failures,
+       case when failures = 0 then 'pass' when severity = 'warn' then 'warn' else 'fail' end as status
+from summed
+"""
+
+ERROR_LOG_SQL = f"""
+with {_MARTS}
+select distinct 'discharge_before_arrival' as error, attendance_id, cast(null as varchar) as event_id
+from fa where discharge_ts < arrival_ts
+union all
+select 'missing_attendance_id', attendance_id, event_id from stg
+where attendance_id is null or attendance_id in ('', 'None', 'nan')
+union all
+select 'unknown_attendance', attendance_id, event_id from stg
+where not (attendance_id is null or attendance_id in ('', 'None', 'nan'))
+  and attendance_id not in (select attendance_id from stg
+                            where event_type = 'ARRIVAL' and attendance_id is not null)
+"""
+
+DAILY_ATTENDANCE_SUMMARY_SQL = f"""
+select cast(arrival_ts as date) as arrival_date, source_system, count(*) as attendances,
+       count(triage_ts) as triaged, count(review_ts) as reviewed, count(discharge_ts) as discharged,
+       avg(arrival_to_triage_mins) as mean_triage_mins, avg(arrival_to_review_mins) as mean_review_mins,
+       avg(arrival_to_discharge_mins) as mean_discharge_mins
+from ({FACT_ED_ATTENDANCES_SQL}) where arrival_ts is not null
+group by all
+"""

@@ -490,9 +490,6 @@ union all select {_EIGHT} from ({_judged(_NEW_LINES, _KEEP)}) where valid
 INCREMENTAL_MERGE_SQL = over_history(FACT_ED_ATTENDANCES_SQL, HISTORY_WITH_CONVERTED)
 SCHEDULED_ED_REFRESH_SQL = over_history(FACT_ED_ATTENDANCES_SQL, FULL_HISTORY)
 RESUME_AFTER_STOP_SQL = over_history(STG_ED_EVENTS_SQL, FULL_HISTORY)
-STREAM_DEDUP_REDELIVERY_SQL = RESUME_AFTER_STOP_SQL
-STREAM_LATE_AMENDMENTS_SQL = SCHEDULED_ED_REFRESH_SQL
-STREAM_ATTENDANCE_MILESTONES_SQL = over_history(MILESTONE_PIVOT_SQL, FULL_HISTORY)
 BUILD_ED_MARTS_SQL = FACT_ED_ATTENDANCES_SQL
 
 # ---------------------------------------------------------------------------

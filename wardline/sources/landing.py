@@ -48,7 +48,7 @@ def stream_line_table(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Streaming read of a Parquet folder that already holds numbered landing lines."""
-    reader = spark.readStream.schema(LANDING_LINE_SCHEMA)
+    reader = spark.readStream.schema(LANDING_LINE_SCHEMA).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -11,6 +11,11 @@ The segment number must be identical for every consumer of the segmented
 rows, so :func:`segment` materializes them with a reliable checkpoint into the
 session's shared checkpoint directory; recomputing a lost partition then
 re-reads the checkpoint rather than re-sampling new range bounds.
+
+Splitting costs a range shuffle and a checkpoint, so :func:`segment` first
+measures the largest key (one partial-aggregated count). When no key exceeds
+``wardline.scan.maxRowsPerKey`` rows (default 2,000,000, a few hundred MB per
+task) the rows are left as they are and the scans run as one plain window.
 """
 
 from __future__ import annotations
@@ -23,6 +28,8 @@ from pyspark.sql import functions as F
 from wardline.session import checkpoint_root
 
 SEGMENT = "_segment"
+MAX_ROWS_PER_KEY_CONF = "wardline.scan.maxRowsPerKey"
+DEFAULT_MAX_ROWS_PER_KEY = 2_000_000
 
 
 def _order(order: Sequence[str]) -> list[Column]:
@@ -36,8 +43,13 @@ def segment(
 
     ``segments`` defaults to ``spark.sql.shuffle.partitions``; each segment then
     holds about ``1/segments`` of the rows however the keys are distributed.
+    Without ``segments``, rows whose largest key is small enough to scan in one
+    task are returned unchanged (no segment column).
     """
     spark = df.sparkSession
+    limit = int(spark.conf.get(MAX_ROWS_PER_KEY_CONF, str(DEFAULT_MAX_ROWS_PER_KEY)))
+    if segments is None and largest_key(df, keys) <= limit:
+        return df
     checkpoint_root(spark)
     n = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = df.repartitionByRange(n, *_order(list(keys) + list(order))).withColumn(
@@ -46,6 +58,12 @@ def segment(
     return tagged.checkpoint(eager=True)
 
 
+def largest_key(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the most frequent key (0 for no rows)."""
+    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
+    return int(row[0] or 0)
+
+
 def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
     cond = [df[k].eqNullSafe(carry[f"_c_{k}"]) for k in keys] + [
         df[SEGMENT] == carry[f"_c_{SEGMENT}"]
@@ -99,8 +117,8 @@ def _scan(
     if ignore_nulls:
         boxed = F.when(value.isNotNull(), boxed)
     df = segmented.withColumn("_box", boxed)
-
-    within = Window.partitionBy(*keys, SEGMENT).orderBy(*_order(order))
+    split = SEGMENT in segmented.columns
+    within = Window.partitionBy(*keys, *([SEGMENT] if split else [])).orderBy(*_order(order))
     if forward:
         frame = within.rowsBetween(Window.unboundedPreceding, -1)
         near = F.last("_box", ignorenulls=True).over(frame)
@@ -110,6 +128,8 @@ def _scan(
         near = F.first("_box", ignorenulls=True).over(frame)
         edge = F.min_by("_box", F.when(F.col("_box").isNotNull(), F.struct(*order)))
     df = df.withColumn("_near", near)
+    if not split:
+        return df.withColumn(name, F.col("_near").getField("v")).drop("_box", "_near")
 
     # One row per (key, segment): the last (or first) boxed value inside it.
     summary = segmented.withColumn("_box", boxed).groupBy(*keys, SEGMENT).agg(edge.alias("_edge"))

@@ -32,16 +32,16 @@ def _explode_lines(files: DataFrame) -> DataFrame:
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of every file under ``path``: ``file_path, line_no, landed_ts, line``."""
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     return _explode_lines(files).select(*LANDING_LINE_SCHEMA.fieldNames())
 
 
 def stream_landing(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of files as they land under ``path``, oldest first."""
-    reader = spark.readStream.option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _explode_lines(reader.text(path)).select(*LANDING_LINE_SCHEMA.fieldNames())
+    return _explode_lines(reader.text(path, wholetext=True)).select(*LANDING_LINE_SCHEMA.fieldNames())
 
 
 def stream_line_table(

@@ -42,6 +42,15 @@ STAGED_SCHEMA = T.StructType(
         for c in STAGED_FIELDS
     ]
 )
+MILESTONE_SCHEMA = T.StructType(
+    [T.StructField("attendance_id", T.StringType())]
+    + [T.StructField(f"{m}_ts", T.TimestampNTZType()) for m in ("arrival", "triage", "review", "discharge")]
+    + [T.StructField(PRESENT, T.BooleanType())]
+)
+
+
+def _with_run(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(RUN, T.StringType())])
 
 
 def mart_refresher(marts_root: str) -> Callable[[DataFrame, str], None]:
@@ -100,14 +109,18 @@ def staged_with_updates(history: DataFrame, updates_root: str) -> DataFrame:
 
 
 def current_rows(
-    spark: SparkSession, root: str, keys: Sequence[str], only: DataFrame | None = None
+    spark: SparkSession,
+    root: str,
+    keys: Sequence[str],
+    schema: T.StructType,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """The latest update per key across the ``run`` partitions of an update log.
 
-    ``only`` (a frame of key values) restricts the work to those keys before
-    anything is aggregated.
+    ``schema`` is the log's row layout (without ``run``); ``only`` (a frame of
+    key values) restricts the work to those keys before anything is aggregated.
     """
-    df = spark.read.parquet(root)
+    df = read_or_empty(spark, root, _with_run(schema))
     if only is not None:
         df = df.join(only.select(*keys).distinct(), list(keys), "left_semi")
     cols = [c for c in df.columns if c != RUN]
@@ -124,7 +137,8 @@ def seed_milestones(staged: DataFrame, staged_root: str, milestones_root: str) -
 
 def current_milestones(spark: SparkSession, milestones_root: str) -> DataFrame:
     """Milestone times per attendance as of the latest update."""
-    return current_rows(spark, milestones_root, ["attendance_id"]).where(PRESENT).drop(PRESENT)
+    rows = current_rows(spark, milestones_root, ["attendance_id"], MILESTONE_SCHEMA)
+    return rows.where(PRESENT).drop(PRESENT)
 
 
 def milestone_refresher(staged_root: str, milestones_root: str) -> Callable[[DataFrame, str], None]:
@@ -141,7 +155,7 @@ def milestone_refresher(staged_root: str, milestones_root: str) -> Callable[[Dat
         delivered = models.normalize_events(new_raw)
         ids = delivered.select("event_id").distinct()
         # Materialized now: the log is about to gain this batch's rows.
-        before = materialize(current_rows(spark, staged_root, ["event_id"], only=ids))
+        before = materialize(current_rows(spark, staged_root, ["event_id"], STAGED_SCHEMA, only=ids))
         after = materialize(
             latest_per_key(before.unionByName(delivered), ["event_id"], _DELIVERY_ORDER, STAGED_FIELDS)
         )
@@ -149,9 +163,9 @@ def milestone_refresher(staged_root: str, milestones_root: str) -> Callable[[Dat
         visits = materialize(
             before.select("attendance_id").unionByName(after.select("attendance_id")).distinct()
         )
-        log = spark.read.parquet(staged_root)
+        log = read_or_empty(spark, staged_root, _with_run(STAGED_SCHEMA))
         candidates = log.join(visits, "attendance_id", "left_semi").select("event_id")
-        touched = current_rows(spark, staged_root, ["event_id"], only=candidates).join(
+        touched = current_rows(spark, staged_root, ["event_id"], STAGED_SCHEMA, only=candidates).join(
             visits, "attendance_id", "left_semi"
         )
         pivot = models.milestone_pivot(touched).withColumn(PRESENT, F.lit(True))

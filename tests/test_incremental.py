@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, normalize
+from wardline.operators.sequence import MAX_ROWS_PER_KEY_CONF
 from wardline.plans import jobs
 from wardline.plans.incremental import current_version, merge_events, publish_marts, read_marts
 from wardline.schemas import RAW_SCHEMA
@@ -58,3 +60,52 @@ def test_merge_of_a_late_name_change_rekeys_earlier_facts(spark):
     full = jobs.ed_marts(old.unionByName(new))
     for t in TABLES:
         _same(merged[t], full[t])
+
+
+def _random_history(seed: int):
+    """Made-up events for two patients, one of them busy, with ties, name flips and moves."""
+    import random
+
+    rng = random.Random(seed)
+    t0 = dt.datetime(2026, 1, 1)
+    types = ["ARRIVAL", "TRIAGE_COMPLETED", "CLINICAL_REVIEW_STARTED", "DISCHARGE_HOME", "TRANSFER_TO_WARD"]
+    rows, new = [], []
+    for i in range(160):
+        patient = "P_BUSY" if rng.random() < 0.7 else "P_QUIET"
+        name = rng.choice(["Ann", "ann", "Bea", None])
+        when = t0 + dt.timedelta(minutes=rng.randint(0, 400))
+        rows.append((f"e{i}", f"A{rng.randint(0, 12)}", patient, rng.choice(types), when,
+                     when + dt.timedelta(minutes=rng.randint(0, 30)), "SYS", name, "f", t0))
+    for j in range(25):
+        base = rng.choice(rows)
+        moved = rng.random() < 0.3
+        when = base[4] - dt.timedelta(minutes=rng.randint(-60, 120))
+        new.append((base[0] if rng.random() < 0.6 else f"n{j}",
+                    f"A{rng.randint(0, 14)}" if moved else base[1],
+                    "P_QUIET" if moved and base[2] == "P_BUSY" else base[2],
+                    rng.choice(types), when, base[5] + dt.timedelta(hours=rng.randint(0, 3)),
+                    "SYS", rng.choice(["Ann", "Cid", None]), "g", t0))
+    return rows, new
+
+
+@pytest.mark.parametrize("split_above", [None, "10"])
+def test_random_merges_equal_full_rebuilds(spark, split_above):
+    if split_above:
+        spark.conf.set(MAX_ROWS_PER_KEY_CONF, split_above)
+    try:
+        _random_merges(spark)
+    finally:
+        spark.conf.unset(MAX_ROWS_PER_KEY_CONF)
+
+
+def _random_merges(spark):
+    for seed in (1, 2, 3):
+        rows, new = _random_history(seed)
+        old = spark.createDataFrame(rows, RAW_SCHEMA)
+        fresh = spark.createDataFrame(new, RAW_SCHEMA)
+        root = tempfile.mkdtemp(prefix="wardline-merge-")
+        publish_marts(spark, root, jobs.ed_marts(old))
+        merged = merge_events(read_marts(spark, root), fresh)
+        full = jobs.ed_marts(old.unionByName(fresh))
+        for t in TABLES:
+            _same(merged[t], full[t])

@@ -7,11 +7,13 @@ change the version key of every fact of that patient. So a merge:
 1. takes the new staged row of each delivered id as the latest of its old
    staged row and the new deliveries (``max`` is associative, so the raw
    history is never rescanned);
-2. marks as touched every patient and attendance of the old and the new rows;
-3. recomputes the dimension and event facts of touched patients, and the
-   attendance facts of every attendance that has an event of a touched
-   patient or a moved event;
-4. keeps every other row as it was.
+2. marks as touched every patient of the old and the new rows, with ``t0``,
+   the earliest event time among them;
+3. recomputes a touched patient's versions from ``t0`` on, re-ends the last
+   version before ``t0``, and recomputes its event facts from ``t0 - 1 ms`` on;
+4. recomputes every attendance holding an old or new row, or arriving at or
+   after ``t0 - 1 ms`` for a touched patient;
+5. keeps every other row as it was.
 
 Each merge writes a complete new version of the four tables and then records
 the version in a ``_published`` log. Readers take the highest recorded
@@ -24,13 +26,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
+from wardline.functions.timestamps import OPEN_END, ntz_literal, utc_now
 from wardline.operators.latest import latest_per_key
 from wardline.plans import models
 from wardline.plans.jobs import MART_TABLES, materialize
-from wardline.schemas import STAGED_FIELDS
+from wardline.schemas import DIM_PATIENT_FIELDS, STAGED_FIELDS
 from wardline.sources.sinks import read_or_empty
-from wardline.functions.timestamps import utc_now
-from pyspark.sql import types as T
 
 _PUBLISHED = T.StructType(
     [T.StructField("version", T.LongType()), T.StructField("published_ts", T.TimestampNTZType())]
@@ -48,32 +51,78 @@ def _anti(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
 
 
 def merge_events(marts: dict[str, DataFrame], new_raw: DataFrame) -> dict[str, DataFrame]:
-    """The four marts after merging ``new_raw`` (raw-layout rows) into ``marts``."""
+    """The four marts after merging ``new_raw`` (raw-layout rows) into ``marts``.
+
+    Work is bounded per patient by ``t0``, the earliest event time among the
+    old and new staged rows of the delivered ids: rows before ``t0`` keep
+    their order and predecessors, so the versions they open stay as they are,
+    and only the last of those versions can change its end. Versions from
+    ``t0`` on are recomputed from the patient's rows at or after ``t0`` plus
+    the one row just before it; event facts from ``t0 - 1 ms`` on and the
+    attendances arriving from then on (or holding a delivered event) are
+    recomputed. A backdated correction therefore costs the history after its
+    event time, not the patient's whole history.
+    """
     staged, dim = marts["stg_ed_events"], marts["dim_patient"]
     events, attendances = marts["fact_ed_events"], marts["fact_ed_attendances"]
 
     delivered = models.normalize_events(new_raw)
     ids = delivered.select("event_id").distinct()
-    old_rows = _semi(staged, ids, "event_id")
+    old_rows = materialize(_semi(staged, ids, "event_id"))
     new_rows = materialize(
         latest_per_key(old_rows.unionByName(delivered), ["event_id"], ["recorded_ts", "event_ts"], STAGED_FIELDS)
     )
     staged_new = _anti(staged, ids, "event_id").unionByName(new_rows)
 
-    patients = materialize(
-        old_rows.select("patient_key").unionByName(new_rows.select("patient_key")).distinct()
+    # Per touched patient, the earliest event time whose neighbourhood changed.
+    bounds = materialize(
+        old_rows.select("patient_key", "event_ts")
+        .unionByName(new_rows.select("patient_key", "event_ts"))
+        .groupBy("patient_key")
+        .agg(F.min("event_ts").alias("_t0"))
+    )
+    with_t0 = _with_bound(staged_new, bounds)
+    region = with_t0.where(F.col("event_ts") >= F.col("_t0")).drop("_t0")
+    before = with_t0.where(F.col("event_ts") < F.col("_t0"))
+    context = before.groupBy("patient_key").agg(
+        F.max(F.struct("event_ts", "recorded_ts", "event_id", "patient_name")).alias("_c")
+    ).select("patient_key", "_c.*")
+    rebuilt = models.dim_patient(
+        region.select(*context.columns).unionByName(context)
+    )
+    rebuilt = materialize(
+        _with_bound(rebuilt, bounds).where(F.col("from_dttm") >= F.col("_t0")).drop("_t0")
     )
-    staged_touched = materialize(_semi(staged_new, patients, "patient_key"))
-    dim_touched = materialize(models.dim_patient(staged_touched))
-    dim_new = _anti(dim, patients, "patient_key").unionByName(dim_touched)
 
-    events_new = _anti(events, patients, "patient_key").unionByName(
-        models.fact_ed_events(staged_touched, dim_touched)
+    old_versions = _with_bound(dim, bounds)
+    untouched_dim = old_versions.where(F.col("_t0").isNull()).drop("_t0")
+    kept = old_versions.where(F.col("_t0").isNotNull() & (F.col("from_dttm") < F.col("_t0"))).drop("_t0")
+    dim_new = untouched_dim.unionByName(_reclose_last(kept, rebuilt)).unionByName(rebuilt)
+
+    # Event facts from t0 - 1 ms on, against the versions that can be in force there.
+    gap = F.expr("INTERVAL '0.001' SECOND")
+    probes = _with_bound(region.unionByName(before.drop("_t0")), bounds).where(
+        F.col("event_ts") >= F.col("_t0") - gap
+    ).drop("_t0")
+    candidates = _with_bound(dim_new, bounds).where(
+        F.col("_t0").isNotNull()
+        & (F.coalesce(F.col("to_dttm"), ntz_literal(OPEN_END)) >= F.col("_t0") - gap)
+    ).drop("_t0")
+    kept_events = _with_bound(events, bounds).where(
+        F.col("_t0").isNull() | (F.col("event_ts") < F.col("_t0") - gap)
+    ).drop("_t0")
+    events_new = _anti(kept_events, ids, "event_id").unionByName(
+        models.fact_ed_events(probes, candidates)
     )
 
+    # Attendances holding a delivered event, or of a touched patient arriving from t0 - 1 ms on.
+    late_arrivals = _with_bound(attendances, bounds).where(
+        F.col("_t0").isNotNull() & (F.col("arrival_ts") >= F.col("_t0") - gap)
+    ).select("attendance_id")
     visits = materialize(
-        staged_touched.select("attendance_id")
-        .unionByName(old_rows.select("attendance_id"))
+        old_rows.select("attendance_id")
+        .unionByName(new_rows.select("attendance_id"))
+        .unionByName(late_arrivals)
         .distinct()
     )
     staged_visits = _semi(staged_new, visits, "attendance_id")
@@ -89,6 +138,29 @@ def merge_events(marts: dict[str, DataFrame], new_raw: DataFrame) -> dict[str, D
     }
 
 
+def _with_bound(df: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``df`` with ``_t0`` of its patient (null for untouched patients)."""
+    b = bounds.select(F.col("patient_key").alias("_pk"), "_t0")
+    return df.join(b, df["patient_key"].eqNullSafe(b["_pk"]), "left").drop("_pk")
+
+
+def _reclose_last(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Kept versions with the last one per patient ending 1 ms before the first rebuilt one."""
+    open_end = ntz_literal(OPEN_END)
+    last = kept.groupBy("patient_key").agg(
+        F.max(F.struct("from_dttm", F.coalesce("to_dttm", open_end).alias("_end"))).alias("_last")
+    )
+    first_new = rebuilt.groupBy("patient_key").agg(F.min("from_dttm").alias("_next"))
+    marked = kept.join(last, "patient_key", "left").join(first_new, "patient_key", "left")
+    is_last = (F.col("from_dttm") == F.col("_last.from_dttm")) & (
+        F.coalesce("to_dttm", open_end) == F.col("_last._end")
+    )
+    new_end = F.col("_next") - F.expr("INTERVAL '0.001' SECOND")
+    return marked.withColumn("to_dttm", F.when(is_last, new_end).otherwise(F.col("to_dttm"))).select(
+        *DIM_PATIENT_FIELDS
+    )
+
+
 def current_version(spark: SparkSession, root: str) -> int | None:
     """Highest published mart version under ``root``, or None if none was published."""
     row = read_or_empty(spark, f"{root}/_published", _PUBLISHED).agg(F.max("version")).first()

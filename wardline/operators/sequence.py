@@ -41,27 +41,33 @@ def segment(
 ) -> DataFrame:
     """Tag rows with the number of the contiguous ``(keys, order)`` range they fall in.
 
-    ``segments`` defaults to ``spark.sql.shuffle.partitions``; each segment then
-    holds about ``1/segments`` of the rows however the keys are distributed.
-    Without ``segments``, rows whose largest key is small enough to scan in one
-    task are returned unchanged (no segment column).
+    Each segment holds about ``1/segments`` of the rows however the keys are
+    distributed. Without ``segments``, rows whose largest key is small enough
+    to scan in one task are returned unchanged (no segment column); otherwise
+    the count is the larger of ``spark.sql.shuffle.partitions`` and the number
+    of ``wardline.scan.maxRowsPerKey``-row segments the rows fill.
     """
     spark = df.sparkSession
     limit = int(spark.conf.get(MAX_ROWS_PER_KEY_CONF, str(DEFAULT_MAX_ROWS_PER_KEY)))
-    if segments is None and largest_key(df, keys) <= limit:
-        return df
+    n = segments
+    if n is None:
+        largest, total = key_sizes(df, keys)
+        if largest <= limit:
+            return df
+        # Enough segments that none holds more than the per-task row bound.
+        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // limit))
     checkpoint_root(spark)
-    n = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = df.repartitionByRange(n, *_order(list(keys) + list(order))).withColumn(
         SEGMENT, F.spark_partition_id()
     )
     return tagged.checkpoint(eager=True)
 
 
-def largest_key(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the most frequent key (0 for no rows)."""
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
-    return int(row[0] or 0)
+def key_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """Row count of the most frequent key and of all rows, from one aggregate."""
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    row = per_key.agg(F.max("n"), F.sum("n")).first()
+    return int(row[0] or 0), int(row[1] or 0)
 
 
 def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:

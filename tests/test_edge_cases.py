@@ -137,3 +137,24 @@ def test_text_none_and_nan_ids_are_values_not_nulls(spark):
     staged = models.stg_ed_events(df)
     assert sorted(r.event_id for r in staged.collect()) == ["None", "nan"]
     assert staged.where(F.col("attendance_id").isNull()).count() == 0
+
+
+def test_views_answer_sql(spark):
+    df = raw(spark, [
+        ("e1", "A1", "P1", "ARRIVAL", at(0), at(0), "SYS", "Ann"),
+        ("e2", "A1", "P1", "TRIAGE_COMPLETED", at(7), at(8), "SYS", "Ann"),
+    ])
+    jobs.register_views(models.stg_ed_events(df), prefix="t_")
+    row = spark.sql(
+        "select a.arrival_ts, t.triage_ts from t_int_latest_arrival a join t_int_latest_triage t using (attendance_id)"
+    ).first()
+    assert (row.arrival_ts, row.triage_ts) == (at(0), at(7))
+
+
+def test_union_batches_fills_missing_columns(spark):
+    from wardline.sources.sinks import union_batches
+
+    a = spark.createDataFrame([("e1", "x")], "event_id string, extra string")
+    b = spark.createDataFrame([("e1",), ("e2",)], "event_id string")
+    out = union_batches(a, b).collect()
+    assert sorted((r.event_id, r.extra) for r in out) == [("e1", None), ("e1", "x"), ("e2", None)]

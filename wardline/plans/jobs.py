@@ -211,6 +211,26 @@ def ed_marts(raw: DataFrame) -> dict[str, DataFrame]:
 MART_TABLES = ["stg_ed_events", "dim_patient", "fact_ed_events", "fact_ed_attendances"]
 
 
+def register_views(staged: DataFrame, prefix: str = "") -> dict[str, DataFrame]:
+    """Expose staging and the intermediate relations as temporary views for SQL users.
+
+    Views are lazy: nothing is computed until a query reads them, and Catalyst
+    inlines them into that query's plan.
+    """
+    views = {
+        "stg_ed_events": staged,
+        "int_attendance_spine": models.attendance_spine(staged),
+        "int_latest_arrival": models.latest_milestone(staged, "ARRIVAL", "arrival_ts"),
+        "int_latest_triage": models.latest_milestone(staged, "TRIAGE_COMPLETED", "triage_ts"),
+        "int_latest_review": models.latest_milestone(staged, "CLINICAL_REVIEW_STARTED", "clinic_review_ts"),
+        "int_latest_discharge": models.latest_milestone(staged, "DISCHARGE_HOME", "discharge_ts"),
+        "int_milestone_pivot": models.milestone_pivot(staged),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(f"{prefix}{name}")
+    return views
+
+
 def build_ed_marts(
     raw: DataFrame, out_root: str, as_of: str, strict: bool = False
 ) -> dict[str, DataFrame]:

@@ -69,6 +69,14 @@ def read_raw(spark: SparkSession, *roots: str) -> DataFrame:
     return out
 
 
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Stack delivery batches by column name, keeping duplicates and null-filling missing columns."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole table (a full rebuild)."""
     df.write.mode("overwrite").parquet(path)

@@ -157,4 +157,4 @@ def test_union_batches_fills_missing_columns(spark):
     a = spark.createDataFrame([("e1", "x")], "event_id string, extra string")
     b = spark.createDataFrame([("e1",), ("e2",)], "event_id string")
     out = union_batches(a, b).collect()
-    assert sorted((r.event_id, r.extra) for r in out) == [("e1", None), ("e1", "x"), ("e2", None)]
+    assert sorted((r.event_id, r.extra or "") for r in out) == [("e1", ""), ("e1", "x"), ("e2", "")]

@@ -191,20 +191,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def ed_marts(raw: DataFrame) -> dict[str, DataFrame]:
+def ed_marts(raw: DataFrame, materialize_facts: bool = False) -> dict[str, DataFrame]:
     """Staged events, patient dimension and both facts, each computed once.
 
     Staging and the dimension feed several consumers, so they are materialized
-    before the facts and checks read them.
+    before the facts read them. ``materialize_facts`` does the same for both
+    facts, for callers such as the checks that read them many times.
     """
     staged = materialize(models.stg_ed_events(raw))
     dim = materialize(models.dim_patient(staged))
+    events = models.fact_ed_events(staged, dim)
+    attendances = models.fact_ed_attendances(staged, dim)
+    if materialize_facts:
+        events, attendances = materialize(events), materialize(attendances)
     return {
         "ed_raw": raw,
         "stg_ed_events": staged,
         "dim_patient": dim,
-        "fact_ed_events": models.fact_ed_events(staged, dim),
-        "fact_ed_attendances": models.fact_ed_attendances(staged, dim),
+        "fact_ed_events": events,
+        "fact_ed_attendances": attendances,
     }
 
 

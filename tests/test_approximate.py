@@ -120,3 +120,24 @@ def test_registered_publish_reads_every_staged_row(spark):
     staged = q.stg_ed_events(spark, root)
     accepted = staged.where(F.col("event_type").isin(EVENT_TYPES)).count()
     assert q.publish_event_json(spark, root).count() == accepted
+
+
+def test_length_of_stay_exact_columns_and_percentile_ranks(spark):
+    from tests.conftest import duck, normalize
+    from wardline.plans import sql as ref
+
+    root = data_dir(SAMPLE)
+    got = q.attendance_length_of_stay(spark, root)
+    exact_cols = ["arrival_date", "source_system", "left_count", "home", "ward", "unseen",
+                  "negative_stays", "mean_stay_mins"]
+    expected = duck(SAMPLE).execute(ref.ATTENDANCE_LENGTH_OF_STAY_EXACT_SQL).fetchall()
+    assert normalize(got.select(*exact_cols).collect()) == normalize(expected)
+    stays = defaultdict(list)
+    for r in duck(SAMPLE).execute(
+        "select cast(arrival_ts as date), source_system, stay_mins from ("
+        + ref.ATTENDANCE_STAYS_SQL + ")"
+    ).fetchall():
+        stays[(r[0], r[1])].append(r[2])
+    for r in got.collect():
+        values = stays[(r.arrival_date, r.source_system)]
+        assert _rank_ok(values, r.p50_stay_mins, 0.5) and _rank_ok(values, r.p90_stay_mins, 0.9)

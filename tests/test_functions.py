@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardline.functions import (
+    hours_spanned,
     iso_text,
     minutes_between,
     parse_day_first_minute,
@@ -81,6 +82,18 @@ def test_waits_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
+def test_hours_spanned_keeps_hours_the_session_zone_skips(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        df = spark.sql("select timestamp_ntz'2026-03-29 00:30:00' a, timestamp_ntz'2026-03-29 03:10:00' b")
+        hours = df.select(hours_spanned("a", "b")).first()[0]
+        assert hours == [dt.datetime(2026, 3, 29, h) for h in range(4)]
+        assert df.select(hours_spanned("b", "a")).first()[0] == []
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
 def test_surrogate_key_matches_known_hashes(spark):
     df = spark.sql(
         "select 'Test_Patient_ID_6' k, timestamp_ntz'2026-01-01 00:00:00' a, timestamp_ntz'2026-01-02 00:00:00' b,"

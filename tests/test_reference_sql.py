@@ -63,6 +63,7 @@ PAIRS = {
     "check_report": (q.check_report, ref.CHECK_REPORT_SQL),
     "error_log": (q.error_log, ref.ERROR_LOG_SQL),
     "daily_attendance_summary": (q.daily_attendance_summary, ref.DAILY_ATTENDANCE_SUMMARY_SQL),
+    "hourly_occupancy": (q.hourly_occupancy, ref.HOURLY_OCCUPANCY_SQL),
 }
 
 

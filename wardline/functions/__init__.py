@@ -4,6 +4,8 @@ from wardline.functions.keys import NULL_TOKEN, surrogate_key
 from wardline.functions.timestamps import (
     OPEN_END,
     date_parts,
+    hour_floor,
+    hours_spanned,
     iso_text,
     minute_number,
     minutes_between,
@@ -18,6 +20,8 @@ __all__ = [
     "NULL_TOKEN",
     "OPEN_END",
     "date_parts",
+    "hour_floor",
+    "hours_spanned",
     "iso_text",
     "minute_number",
     "minutes_between",

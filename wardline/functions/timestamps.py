@@ -116,6 +116,20 @@ def iso_text(ts: Column | str) -> Column:
     ).otherwise(F.concat(base, F.lit("."), F.rpad(fraction, 6, "0")))
 
 
+def hour_floor(ts: Column | str) -> Column:
+    """The start of the UTC hour holding ``ts``, as ``timestamp_ntz``, zone-free."""
+    text = _col(ts).cast("timestamp_ntz").cast("string")
+    return F.concat(F.substring(text, 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
+def hours_spanned(start: Column | str, end: Column | str) -> Column:
+    """Every hour start from the hour of ``start`` to the hour of ``end``; empty if end is first."""
+    first, last = hour_floor(start), hour_floor(end)
+    return F.when(
+        last >= first, F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))
+    ).otherwise(F.array().cast("array<timestamp_ntz>"))
+
+
 def date_parts(ts: Column | str) -> dict[str, Column]:
     """Zero-padded year, month and day text of a timestamp or date, zone-free."""
     text = _col(ts).cast("string")

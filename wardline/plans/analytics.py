@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.timestamps import seconds_between
+from wardline.functions.timestamps import hour_floor, hours_spanned, minutes_between, seconds_between
 from wardline.plans.checks import check_discharge_order
 from wardline.schemas import MILESTONES
 
@@ -191,3 +191,73 @@ def reconcile_by_file(converted: DataFrame, raw: DataFrame, load_ledger: DataFra
         F.coalesce("load_runs", F.lit(0)).cast("bigint").alias("load_runs"),
         F.coalesce("in_ledger", F.lit(False)).alias("in_ledger"),
     )
+
+
+def _stays(attendances: DataFrame, departures: DataFrame) -> DataFrame:
+    """Attendance rows with an arrival joined to how and when they left (any way of leaving)."""
+    arrived = attendances.where(F.col("arrival_ts").isNotNull()).select(
+        "attendance_id", "source_system", "arrival_ts"
+    )
+    return arrived.join(departures, "attendance_id").select(
+        "attendance_id",
+        "source_system",
+        "arrival_ts",
+        F.col("discharge_ts").alias("left_ts"),
+        F.col("discharge_method").alias("left_by"),
+        minutes_between("arrival_ts", "discharge_ts").alias("stay_mins"),
+    )
+
+
+def attendance_length_of_stay(attendances: DataFrame, departures: DataFrame) -> DataFrame:
+    """Per arrival date and system: how attendances left and how long they stayed.
+
+    ``departures`` is the latest recorded way of leaving per attendance
+    (home, ward or unseen). Stays are signed minute waits from arrival; the
+    percentiles are approximate (within 1% of rank), the means exact, and
+    stays that end before they start are counted apart and included.
+    """
+    stays = _stays(attendances, departures)
+    grouped = stays.groupBy(F.col("arrival_ts").cast("date").alias("arrival_date"), "source_system").agg(
+        F.count(F.lit(1)).alias("left_count"),
+        F.count_if(F.col("left_by") == "DISCHARGE_HOME").alias("home"),
+        F.count_if(F.col("left_by") == "TRANSFER_TO_WARD").alias("ward"),
+        F.count_if(F.col("left_by") == "LEFT_WITHOUT_BEING_SEEN").alias("unseen"),
+        F.count_if(F.col("stay_mins") < 0).alias("negative_stays"),
+        F.avg("stay_mins").alias("mean_stay_mins"),
+        F.percentile_approx("stay_mins", [0.5, 0.9], PERCENTILE_ACCURACY).alias("_p"),
+    )
+    return grouped.select(
+        "arrival_date",
+        "source_system",
+        "left_count",
+        "home",
+        "ward",
+        "unseen",
+        "negative_stays",
+        "mean_stay_mins",
+        F.col("_p")[0].alias("p50_stay_mins"),
+        F.col("_p")[1].alias("p90_stay_mins"),
+    )
+
+
+def hourly_occupancy(attendances: DataFrame, departures: DataFrame) -> DataFrame:
+    """Per UTC hour and system: attendances present, arriving and leaving in that hour.
+
+    An attendance is present in every hour from its arrival hour to its
+    leaving hour, both included, counting every way of leaving. Attendances
+    that never left, or left before they arrived, are not counted present.
+    Each attendance contributes one row per hour it spans, a narrow explode
+    followed by a partially aggregated count.
+    """
+    stays = _stays(attendances, departures)
+    present = stays.select(
+        "source_system",
+        F.explode(hours_spanned("arrival_ts", "left_ts")).alias("hour_start"),
+        hour_floor("arrival_ts").alias("_arrival_hour"),
+        hour_floor("left_ts").alias("_left_hour"),
+    )
+    return present.groupBy("hour_start", "source_system").agg(
+        F.count(F.lit(1)).alias("present"),
+        F.count_if(F.col("_arrival_hour") == F.col("hour_start")).alias("arrivals"),
+        F.count_if(F.col("_left_hour") == F.col("hour_start")).alias("departures"),
+    )

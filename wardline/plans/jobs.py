@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wardline.functions.timestamps import date_parts, ntz_literal, parse_day_first_minute, parse_event_time, utc_now
 from wardline.operators.ledger import run_fingerprint, unprocessed
 from wardline.operators.quality import raise_on_failures
-from wardline.operators.validate import quarantine_reasons, validate_lines
+from wardline.operators.validate import validate_lines
 from wardline.plans import models
 from wardline.plans.checks import check_report
 from wardline.schemas import DATE_PARTS, EVENT_FIELDS, RAW_FIELDS
@@ -314,8 +314,8 @@ __all__ = [
     "ed_marts",
     "load_converted_files",
     "materialize",
-    "quarantine_reasons",
     "quarantine_rows",
+    "register_views",
     "replay_quarantine",
     "stamp_lineage",
 ]

@@ -185,6 +185,20 @@ def wait_time_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.wait_time_percentiles(fact_ed_attendances(spark, sf_dir))
 
 
+def _departures(marts: dict[str, DataFrame]) -> DataFrame:
+    return models.discharge_any_method(marts["stg_ed_events"])
+
+
+def attendance_length_of_stay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    m = _marts(spark, sf_dir)
+    return analytics.attendance_length_of_stay(m["fact_ed_attendances"], _departures(m))
+
+
+def hourly_occupancy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    m = _marts(spark, sf_dir)
+    return analytics.hourly_occupancy(m["fact_ed_attendances"], _departures(m))
+
+
 def distinct_patients_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.distinct_patients_monthly(_staged(spark, sf_dir))
 

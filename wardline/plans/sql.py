@@ -609,3 +609,38 @@ select cast(arrival_ts as date) as arrival_date, source_system, count(*) as atte
 from ({FACT_ED_ATTENDANCES_SQL}) where arrival_ts is not null
 group by all
 """
+
+ATTENDANCE_STAYS_SQL = f"""
+select f.attendance_id, f.source_system, f.arrival_ts, d.discharge_ts as left_ts,
+       d.discharge_method as left_by,
+       {_minute('d.discharge_ts')} - {_minute('f.arrival_ts')} as stay_mins
+from ({FACT_ED_ATTENDANCES_SQL}) f
+join ({DISCHARGE_ANY_METHOD_SQL}) d using (attendance_id)
+where f.arrival_ts is not null
+"""
+
+HOURLY_OCCUPANCY_SQL = f"""
+with s as ({ATTENDANCE_STAYS_SQL}),
+h as (
+    select source_system, date_trunc('hour', arrival_ts) as arrival_hour,
+           date_trunc('hour', left_ts) as left_hour,
+           unnest(generate_series(date_trunc('hour', arrival_ts), date_trunc('hour', left_ts),
+                                  interval 1 hour)) as hour_start
+    from s where date_trunc('hour', left_ts) >= date_trunc('hour', arrival_ts)
+)
+select hour_start, source_system, count(*) as present,
+       count(*) filter (where arrival_hour = hour_start) as arrivals,
+       count(*) filter (where left_hour = hour_start) as departures
+from h group by all
+"""
+
+# The exact columns of the length-of-stay report (its percentiles are approximate).
+ATTENDANCE_LENGTH_OF_STAY_EXACT_SQL = f"""
+select cast(arrival_ts as date) as arrival_date, source_system, count(*) as left_count,
+       count(*) filter (where left_by = 'DISCHARGE_HOME') as home,
+       count(*) filter (where left_by = 'TRANSFER_TO_WARD') as ward,
+       count(*) filter (where left_by = 'LEFT_WITHOUT_BEING_SEEN') as unseen,
+       count(*) filter (where stay_mins < 0) as negative_stays,
+       avg(stay_mins) as mean_stay_mins
+from ({ATTENDANCE_STAYS_SQL}) group by all
+"""

@@ -145,3 +145,19 @@ def test_landing_reader_numbers_lines_per_file(spark, work):
     got = sorted((os.path.basename(r.file_path), r.line_no) for r in lines.collect())
     assert got == [("a.jsonl", 1), ("a.jsonl", 2), ("b.jsonl", 1)]
     assert lines.where("line_no = 1 and file_path like '%b.jsonl'").first().line.count("Ø") == 1
+
+
+def test_only_new_files_are_read(spark, work):
+    folder = f"{work}/landing"
+    os.makedirs(folder)
+    for name, lines in (("old.jsonl", [event(1)]), ("new.jsonl", [event(2), event(3)])):
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    ledger = spark.createDataFrame([(f"file:{folder}/old.jsonl",)], LEDGER_SCHEMA)
+    pending = jobs.pending_landing(spark, folder, ledger)
+    assert sorted(os.path.basename(r.file_path) for r in pending.collect()) == ["new.jsonl", "new.jsonl"]
+    jobs.convert_landing_files(pending, ledger, f"{work}/clean", f"{work}/q", f"{work}/l", "2026-10-01")
+    converted = jobs.pending_converted(spark, f"{work}/clean", spark.createDataFrame([], LEDGER_SCHEMA))
+    assert converted.count() == 2 and converted.where("year = '2026' or year = 2026").count() == 2
+    loaded_ledger = converted.select(F.col("converted_file").alias("filepath")).distinct()
+    assert jobs.pending_converted(spark, f"{work}/clean", loaded_ledger).count() == 0

@@ -12,19 +12,27 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardline.functions.timestamps import date_parts, ntz_literal, parse_day_first_minute, parse_event_time, utc_now
-from wardline.operators.ledger import run_fingerprint, unprocessed
+from wardline.operators.ledger import new_files, run_fingerprint, unprocessed
 from wardline.operators.quality import raise_on_failures
 from wardline.operators.validate import validate_lines
 from wardline.plans import models
 from wardline.plans.checks import check_report
-from wardline.schemas import DATE_PARTS, EVENT_FIELDS, RAW_FIELDS
+from wardline.schemas import DATE_PARTS, EVENT_FIELDS, EVENT_SCHEMA, LANDING_LINE_SCHEMA, RAW_FIELDS
+from wardline.sources.landing import list_files, read_landing
 from wardline.sources.sinks import RUN, commit_ledger, write_run, write_table
 
 
+CONVERTED_SCHEMA = T.StructType(
+    EVENT_SCHEMA.fields
+    + [T.StructField(p, T.StringType()) for p in DATE_PARTS]
+    + [T.StructField("run", T.StringType()), T.StructField("converted_file", T.StringType())]
+)
+
 # ---------------------------------------------------------------------------
 # Conversion: landed JSON lines -> clean Parquet + quarantine
 
@@ -54,7 +62,6 @@ class ConversionRun:
     """What a conversion run did: its name (None when idle) and its batch counts."""
 
     run_id: str | None
-    files: int
     new_files: int
     rows: int
     valid_rows: int
@@ -73,19 +80,18 @@ def convert_landing_files(
 ) -> ConversionRun:
     """Convert every landed file not yet in the ledger; record them after both writes.
 
-    ``lines`` holds ``file_path, line_no, line`` (see
-    :func:`wardline.sources.landing.read_landing`). An idle run (no new files)
+    ``lines`` holds ``file_path, line_no, line`` (see :func:`pending_landing`,
+    which reads only files the ledger lacks). An idle run (no new files)
     writes nothing. ``commit=False`` stops after the data writes, leaving the
     ledger as it was, as a crash there would. ``strict`` raises on an idle run
     or a run without valid rows, after writing its quarantine.
     """
-    files = lines.select("file_path").distinct().count()
     pending = unprocessed(lines, convert_ledger, "file_path")
     run_id = run_fingerprint(pending, "file_path")
     if run_id is None:
         if strict:
             raise ValueError("no new landed files to convert")
-        return ConversionRun(None, files, 0, 0, 0)
+        return ConversionRun(None, 0, 0, 0)
 
     validated = validate_lines(pending, max_bytes=max_bytes).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -104,7 +110,7 @@ def convert_landing_files(
         validated.unpersist()
     if strict and counts["valid"] == 0:
         raise ValueError("no valid rows in the new landed files")
-    return ConversionRun(run_id, files, counts["files"], counts["rows"], counts["valid"])
+    return ConversionRun(run_id, counts["files"], counts["rows"], counts["valid"])
 
 
 def batch_guards(lines: DataFrame, convert_ledger: DataFrame) -> DataFrame:
@@ -134,6 +140,28 @@ def batch_guards(lines: DataFrame, convert_ledger: DataFrame) -> DataFrame:
     )
 
 
+def new_paths(listing: DataFrame, ledger: DataFrame) -> list[str]:
+    """Paths of listed files absent from the ledger (the driver receives only file names)."""
+    return [r.file_path for r in new_files(listing, ledger).collect()]
+
+
+def pending_landing(spark: SparkSession, landing_root: str, convert_ledger: DataFrame) -> DataFrame:
+    """Lines of the landed files not yet converted, reading only those files."""
+    paths = new_paths(list_files(spark, landing_root), convert_ledger)
+    if not paths:
+        return spark.createDataFrame([], LANDING_LINE_SCHEMA)
+    return read_landing(spark, paths)
+
+
+def pending_converted(spark: SparkSession, clean_root: str, load_ledger: DataFrame) -> DataFrame:
+    """Rows of converted files not yet loaded, reading only those files."""
+    paths = new_paths(list_files(spark, clean_root, "*.parquet"), load_ledger)
+    if not paths:
+        return spark.createDataFrame([], CONVERTED_SCHEMA)
+    df = spark.read.option("basePath", clean_root).parquet(*paths)
+    return df.withColumn("converted_file", F.col("_metadata.file_path"))
+
+
 # ---------------------------------------------------------------------------
 # Loading: converted Parquet -> raw table
 
@@ -314,6 +342,9 @@ __all__ = [
     "ed_marts",
     "load_converted_files",
     "materialize",
+    "new_paths",
+    "pending_converted",
+    "pending_landing",
     "quarantine_rows",
     "register_views",
     "replay_quarantine",

@@ -30,12 +30,32 @@ def _explode_lines(files: DataFrame) -> DataFrame:
     ).where(F.col("line") != "")
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of every file under ``path``: ``file_path, line_no, landed_ts, line``."""
-    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+def read_landing(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Batch read of landing files: ``file_path, line_no, landed_ts, line``.
+
+    ``path`` is a folder (every file under it) or a list of file paths.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    files = reader.text(path if isinstance(path, str) else list(path), wholetext=True)
     return _explode_lines(files).select(*LANDING_LINE_SCHEMA.fieldNames())
 
 
+def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Every file under ``root`` with its modification time and size, contents not read.
+
+    Only the listing's metadata columns are selected, so the binary-file
+    source never opens the files.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(root).select(
+        F.col("path").alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_ts"),
+        F.col("length").alias("size"),
+    )
+
+
 def stream_landing(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of files as they land under ``path``, oldest first."""
     reader = spark.readStream.option("recursiveFileLookup", True)

@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from wardline.session import checkpoint_root
 
 SEGMENT = "_segment"
+# The scanned key as one struct column: a struct is never null, and struct
+# equality treats null fields as equal, so joins on it are null-safe.
+_KEY = "_scan_key"
 MAX_ROWS_PER_KEY_CONF = "wardline.scan.maxRowsPerKey"
 DEFAULT_MAX_ROWS_PER_KEY = 2_000_000
 
@@ -70,12 +73,11 @@ def key_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
     return int(row[0] or 0), int(row[1] or 0)
 
 
-def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = [df[k].eqNullSafe(carry[f"_c_{k}"]) for k in keys] + [
-        df[SEGMENT] == carry[f"_c_{SEGMENT}"]
-    ]
-    joined = df.join(carry, cond, "left")
-    return joined.drop(*[f"_c_{k}" for k in list(keys) + [SEGMENT]])
+def _join_carry(df: DataFrame, carry: DataFrame) -> DataFrame:
+    # Plain equality on the struct-wrapped key is null-safe and matches the
+    # window's partitioning, so the large side is not shuffled again.
+    cond = (df[_KEY] == carry[f"_c{_KEY}"]) & (df[SEGMENT] == carry[f"_c{SEGMENT}"])
+    return df.join(carry, cond, "left").drop(f"_c{_KEY}", f"_c{SEGMENT}")
 
 
 def previous_value(
@@ -122,9 +124,13 @@ def _scan(
     boxed = F.struct(value.alias("v"))
     if ignore_nulls:
         boxed = F.when(value.isNotNull(), boxed)
-    df = segmented.withColumn("_box", boxed)
     split = SEGMENT in segmented.columns
-    within = Window.partitionBy(*keys, *([SEGMENT] if split else [])).orderBy(*_order(order))
+    df = segmented.withColumn("_box", boxed)
+    if not split:
+        within = Window.partitionBy(*keys).orderBy(*_order(order))
+    else:
+        df = df.withColumn(_KEY, F.struct(*keys))
+        within = Window.partitionBy(_KEY, SEGMENT).orderBy(*_order(order))
     if forward:
         frame = within.rowsBetween(Window.unboundedPreceding, -1)
         near = F.last("_box", ignorenulls=True).over(frame)
@@ -138,8 +144,13 @@ def _scan(
         return df.withColumn(name, F.col("_near").getField("v")).drop("_box", "_near")
 
     # One row per (key, segment): the last (or first) boxed value inside it.
-    summary = segmented.withColumn("_box", boxed).groupBy(*keys, SEGMENT).agg(edge.alias("_edge"))
-    across = Window.partitionBy(*keys).orderBy(SEGMENT)
+    summary = (
+        segmented.withColumn("_box", boxed)
+        .withColumn(_KEY, F.struct(*keys))
+        .groupBy(_KEY, SEGMENT)
+        .agg(edge.alias("_edge"))
+    )
+    across = Window.partitionBy(_KEY).orderBy(SEGMENT)
     if forward:
         carry_in = F.last("_edge", ignorenulls=True).over(
             across.rowsBetween(Window.unboundedPreceding, -1)
@@ -149,11 +160,11 @@ def _scan(
             across.rowsBetween(1, Window.unboundedFollowing)
         )
     carry = summary.select(
-        *[F.col(k).alias(f"_c_{k}") for k in keys],
-        F.col(SEGMENT).alias(f"_c_{SEGMENT}"),
+        F.col(_KEY).alias(f"_c{_KEY}"),
+        F.col(SEGMENT).alias(f"_c{SEGMENT}"),
         carry_in.alias("_carry"),
     )
-    out = _join_carry(df, carry, keys)
+    out = _join_carry(df, carry)
     return out.withColumn(name, F.coalesce("_near", "_carry").getField("v")).drop(
-        "_box", "_near", "_carry"
+        "_box", "_near", "_carry", _KEY
     )

@@ -161,3 +161,20 @@ def test_only_new_files_are_read(spark, work):
     assert converted.count() == 2 and converted.where("year = '2026' or year = 2026").count() == 2
     loaded_ledger = converted.select(F.col("converted_file").alias("filepath")).distinct()
     assert jobs.pending_converted(spark, f"{work}/clean", loaded_ledger).count() == 0
+
+
+def test_split_reader_numbers_lines_of_large_files_exactly(spark, work):
+    folder = f"{work}/big"
+    os.makedirs(folder)
+    with open(f"{folder}/big.jsonl", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(event(i) for i in range(1, 4001)) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        from wardline.sources.landing import read_landing_split
+
+        lines = read_landing_split(spark, folder)
+        got = {r.line_no: json.loads(r.line)["event_id"] for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {i: f"id-{i}" for i in range(1, 4001)}

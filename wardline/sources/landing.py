@@ -1,14 +1,15 @@
 """Reading landed JSON-lines files as numbered lines.
 
-Landing files are small (the delivery buffer flushes at 1 MB), so each is read
-whole and split into lines; that keeps exact 1-based line numbers, which a
-line-splitting text scan cannot give once a file spans two splits. The same
-reader works as a batch or a streaming source.
+Landing files are small (the delivery buffer flushes at 1 MB), so by default
+each is read whole and split into lines, which gives exact 1-based line
+numbers with no shuffle; the same reader works as a batch or a streaming
+source. For files too large to hold as one value, :func:`read_landing_split`
+reads lines split by split and numbers them from per-split line counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.schemas import LANDING_LINE_SCHEMA
@@ -40,6 +41,42 @@ def read_landing(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return _explode_lines(files).select(*LANDING_LINE_SCHEMA.fieldNames())
 
 
+def read_landing_split(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Batch read of landing files of any size, with exact 1-based line numbers.
+
+    Spark splits large files; each line belongs to the split it starts in and
+    splits keep line order. A line's number is its position within its split
+    plus the line counts of the file's earlier splits. The position window is
+    partitioned by (file, split), so no task holds more than one split.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    rows = reader.text(path if isinstance(path, str) else list(path)).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_ts"),
+        F.monotonically_increasing_id().alias("_order"),
+        F.col("value").alias("line"),
+    )
+    in_block = F.row_number().over(Window.partitionBy("file_path", "_block").orderBy("_order"))
+    counts = rows.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = counts.withColumn(
+        "_before",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).drop("_n")
+    numbered = rows.withColumn("_pos", in_block).join(earlier, ["file_path", "_block"])
+    return numbered.select(
+        "file_path",
+        (F.col("_before") + F.col("_pos")).cast("bigint").alias("line_no"),
+        "landed_ts",
+        "line",
+    ).where(F.col("line") != "")
+
+
 def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Every file under ``root`` with its modification time and size, contents not read.
 

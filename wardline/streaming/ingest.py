@@ -58,16 +58,16 @@ def make_batch_writer(
     """The ``foreachBatch`` function: write raw and quarantine, then the ledger, then ``on_batch``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        run_id = run_fingerprint(batch, "file_path")
-        if run_id is None:
-            return
-        # Ordered by batch so update logs sort in arrival order; a re-executed
-        # batch has the same files, hence the same name, and overwrites itself.
-        name = f"stream-{batch_id:09d}-{run_id}"
-        now = _utc_now_text()
-        day = run_date or now[:10]
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            run_id = run_fingerprint(batch, "file_path")
+            if run_id is None:
+                return
+            # Ordered by batch so update logs sort in arrival order; a re-executed
+            # batch has the same files, hence the same name, and overwrites itself.
+            name = f"stream-{batch_id:09d}-{run_id}"
+            now = _utc_now_text()
+            day = run_date or now[:10]
             rows = raw_rows(batch, now)
             write_run(rows, raw_root, name)
             write_run(quarantine_rows(batch, day), quarantine_root, name, ["year", "month", "day"])

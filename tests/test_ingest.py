@@ -178,3 +178,18 @@ def test_split_reader_numbers_lines_of_large_files_exactly(spark, work):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == {i: f"id-{i}" for i in range(1, 4001)}
+
+
+def test_blank_lines_are_kept_and_empty_files_have_none(spark, work):
+    folder = f"{work}/blank"
+    os.makedirs(folder)
+    with open(f"{folder}/a.jsonl", "w", encoding="utf-8") as fh:
+        fh.write(event(1) + "\n\n" + event(2) + "\n")
+    open(f"{folder}/empty.jsonl", "w").close()
+    from wardline.sources.landing import read_landing_split
+
+    for reader in (read_landing, read_landing_split):
+        rows = sorted((os.path.basename(r.file_path), r.line_no, r.line == "") for r in reader(spark, folder).collect())
+        assert rows == [("a.jsonl", 1, False), ("a.jsonl", 2, True), ("a.jsonl", 3, False)], reader.__name__
+    validated = jobs.validate_lines(read_landing(spark, folder))
+    assert [tuple(r.reasons) for r in validated.where("line_no = 2").collect()] == [("malformed_json",)]

@@ -42,8 +42,11 @@ def parse_event_json(line: Column | str) -> tuple[Column, Column]:
     true when the line is not one complete JSON object.
     """
     text = F.col(line) if isinstance(line, str) else line
-    parsed = F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS)
     trimmed = F.trim(text)
+    # from_json gives a null struct for null or blank text, which field access
+    # then trips over; such lines are malformed anyway, so parse an empty object.
+    safe = F.when(text.isNull() | (trimmed == ""), F.lit("{}")).otherwise(text)
+    parsed = F.from_json(safe, _PARSE_SCHEMA, _JSON_OPTIONS)
     malformed = (
         text.isNull()
         | parsed.isNull()

@@ -16,19 +16,24 @@ from wardline.schemas import LANDING_LINE_SCHEMA
 
 
 def _explode_lines(files: DataFrame) -> DataFrame:
-    # A trailing newline ends the last line; it does not start an empty one.
+    # A trailing newline ends the last line; it does not start an empty one. A
+    # blank line inside a file is kept (and later quarantined as malformed);
+    # an empty file has no lines.
     body = F.regexp_replace("value", r"\r?\n$", "")
+    parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
+        F.split(body, r"\r?\n")
+    )
     lines = files.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_ts"),
-        F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"),
+        F.posexplode(parts).alias("pos", "line"),
     )
     return lines.select(
         "file_path",
         (F.col("pos") + 1).cast("bigint").alias("line_no"),
         "landed_ts",
         "line",
-    ).where(F.col("line") != "")
+    )
 
 
 def read_landing(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -74,7 +79,7 @@ def read_landing_split(spark: SparkSession, path: str | list[str]) -> DataFrame:
         (F.col("_before") + F.col("_pos")).cast("bigint").alias("line_no"),
         "landed_ts",
         "line",
-    ).where(F.col("line") != "")
+    )
 
 
 def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Each query equals its reference SQL (run by DuckDB) on the sample tables."""
+"""Each query equals its equivalent SQL (run by DuckDB) on the sample tables."""
 
 from __future__ import annotations
 
@@ -74,7 +74,7 @@ SPLIT_LIMIT = {"sf0.01": None, "odd": "20"}
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_query_matches_reference_sql(spark, name, sample):
+def test_query_matches_equivalent_sql(spark, name, sample):
     query, sql = PAIRS[name]
     limit = SPLIT_LIMIT[sample]
     if limit:

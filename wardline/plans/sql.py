@@ -1,4 +1,4 @@
-"""Reference SQL for the ED model, written for DuckDB over the same tables.
+"""Equivalent SQL for every query, written for DuckDB over the same tables.
 
 Each constant is a complete query over tables registered under their own
 names (``ed_raw``, ``landing_lines`` ...). They restate what the DataFrame code

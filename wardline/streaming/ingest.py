@@ -92,13 +92,16 @@ def start_ingest(
     on_batch: BatchHook | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start the ingest stream over a streaming DataFrame of landed lines.
 
     ``lines`` has ``file_path, line_no, line`` (see
     :func:`wardline.sources.landing.stream_landing`). ``on_batch`` receives the
     raw rows each micro-batch appended, after they are durable, for example
-    to refresh the marts.
+    to refresh the marts. ``output_mode`` is "update" when the hook emits
+    per-key updates (the query itself keeps no state, so both modes pass every
+    line through once).
     """
     validated = validate_lines(pending_lines(lines, convert_ledger))
     writer = (
@@ -106,7 +109,7 @@ def start_ingest(
             make_batch_writer(raw_root, quarantine_root, ledger_root, run_date, on_batch)
         )
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .outputMode(output_mode)
     )
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)

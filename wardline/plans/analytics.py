@@ -261,3 +261,29 @@ def hourly_occupancy(attendances: DataFrame, departures: DataFrame) -> DataFrame
         F.count_if(F.col("_arrival_hour") == F.col("hour_start")).alias("arrivals"),
         F.count_if(F.col("_left_hour") == F.col("hour_start")).alias("departures"),
     )
+
+
+def patient_version_attendances(dim: DataFrame, attendances: DataFrame) -> DataFrame:
+    """Per patient version: the attendances that arrived while it was in force.
+
+    One row per dimension row: its five columns, the number of attendance rows
+    whose arrival matched it, and their first and last arrival. Versions that
+    no arrival matched get 0 and nulls. Both sides are keyed by the version
+    key, so the join is a plain equi-join after a partial aggregation.
+    """
+    per_version = attendances.where(F.col("patient_sk").isNotNull()).groupBy("patient_sk").agg(
+        F.count(F.lit(1)).alias("attendances"),
+        F.min("arrival_ts").alias("first_arrival_ts"),
+        F.max("arrival_ts").alias("last_arrival_ts"),
+    )
+    joined = dim.join(per_version, "patient_sk", "left")
+    return joined.select(
+        "patient_sk",
+        "patient_key",
+        "patient_name",
+        "from_dttm",
+        "to_dttm",
+        F.coalesce("attendances", F.lit(0)).cast("bigint").alias("attendances"),
+        "first_arrival_ts",
+        "last_arrival_ts",
+    )

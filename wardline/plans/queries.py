@@ -194,6 +194,11 @@ def attendance_length_of_stay(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.attendance_length_of_stay(m["fact_ed_attendances"], _departures(m))
 
 
+def patient_version_attendances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    m = _marts(spark, sf_dir)
+    return analytics.patient_version_attendances(m["dim_patient"], m["fact_ed_attendances"])
+
+
 def hourly_occupancy(spark: SparkSession, sf_dir: str) -> DataFrame:
     m = _marts(spark, sf_dir)
     return analytics.hourly_occupancy(m["fact_ed_attendances"], _departures(m))

@@ -644,3 +644,15 @@ select cast(arrival_ts as date) as arrival_date, source_system, count(*) as left
        avg(stay_mins) as mean_stay_mins
 from ({ATTENDANCE_STAYS_SQL}) group by all
 """
+
+PATIENT_VERSION_ATTENDANCES_SQL = f"""
+with dim as ({DIM_PATIENT_SQL}), fa as ({FACT_ED_ATTENDANCES_SQL}),
+per as (
+    select patient_sk, count(*) as attendances, min(arrival_ts) as first_arrival_ts,
+           max(arrival_ts) as last_arrival_ts
+    from fa where patient_sk is not null group by patient_sk
+)
+select d.patient_sk, d.patient_key, d.patient_name, d.from_dttm, d.to_dttm,
+       coalesce(p.attendances, 0) as attendances, p.first_arrival_ts, p.last_arrival_ts
+from dim d left join per p on p.patient_sk = d.patient_sk
+"""

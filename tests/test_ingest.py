@@ -193,3 +193,42 @@ def test_blank_lines_are_kept_and_empty_files_have_none(spark, work):
         assert rows == [("a.jsonl", 1, False), ("a.jsonl", 2, True), ("a.jsonl", 3, False)], reader.__name__
     validated = jobs.validate_lines(read_landing(spark, folder))
     assert [tuple(r.reasons) for r in validated.where("line_no = 2").collect()] == [("malformed_json",)]
+
+
+def test_one_day_of_converted_files_is_pruned_by_folder(spark, work):
+    from wardline.sources.sinks import read_converted_day
+
+    for i, day in enumerate(("2026-09-30", "2026-10-01")):
+        lines = lines_df(spark, [(f"landing/{day}.jsonl", 1, event(100 + i))])
+        jobs.convert_landing_files(lines, ledger_df(spark), f"{work}/clean", f"{work}/q", f"{work}/l-{day}", day)
+    one = read_converted_day(spark, f"{work}/clean", "2026-10-01")
+    assert one.count() == 1
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_strict_build_raises_on_failed_checks(spark, work):
+    from wardline.schemas import RAW_SCHEMA
+
+    t = dt.datetime(2026, 2, 1)
+    rows = [("e1", "A1", "P1", "ARRIVAL", t, t, "SYS", "Ann", "f", t),
+            ("e2", "A1", "P1", "DISCHARGE_HOME", t - dt.timedelta(days=31), t, "SYS", "Ann", "f", t)]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    report = jobs.build_ed_marts(raw, f"{work}/marts", "2026-10-01 00:00:00")["check_report"]
+    failed = {(r.check_name, r.status) for r in report.where("status != 'pass'").collect()}
+    assert failed == {("discharge_order", "fail")}
+    with pytest.raises(ValueError, match="discharge_order"):
+        jobs.build_ed_marts(raw, f"{work}/marts2", "2026-10-01 00:00:00", strict=True)
+
+
+def test_replay_writes_recovered_rows_as_clean_and_keeps_the_rest(spark, work):
+    quarantine = spark.createDataFrame(
+        [("landing/x.jsonl", event(1, event_ts="31/12/2025 14:05")), ("landing/x.jsonl", "{broken")],
+        "source_filename string, raw_line string",
+    )
+    replayed = jobs.materialize(jobs.replay_quarantine(quarantine))
+    assert sorted(r.valid for r in replayed.collect()) == [False, True]
+    assert replayed.where("valid").first().event_ts == dt.datetime(2025, 12, 31, 14, 5)
+    jobs.apply_replay(replayed, f"{work}/clean", f"{work}/quarantine", "r1", "2026-10-01")
+    assert spark.read.parquet(f"{work}/clean").count() == 1
+    assert spark.read.parquet(f"{work}/quarantine").count() == 1

@@ -60,6 +60,17 @@ def read_converted(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("converted_file", F.col("_metadata.file_path"))
 
 
+def read_converted_day(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """Converted rows of one conversion date ('YYYY-MM-DD'), reading only its folders.
+
+    The filter is on the ``year=/month=/day=`` partition columns, so Spark
+    prunes the listing to that date before any file is opened.
+    """
+    year, month, dd = day.split("-")
+    df = read_converted(spark, root)
+    return df.where((F.col("year") == int(year)) & (F.col("month") == int(month)) & (F.col("day") == int(dd)))
+
+
 def read_raw(spark: SparkSession, *roots: str) -> DataFrame:
     """The raw table: the ten raw columns of every folder in ``roots``, unioned by name."""
     parts = [read_or_empty(spark, r, RAW_SCHEMA).select(*RAW_FIELDS) for r in roots]

@@ -376,9 +376,10 @@ def _load(spark: SparkSession, sf_dir: str, work: str, converted: DataFrame | No
 
 
 def append_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows one load run appends; an idle run appends, and so returns, nothing."""
     work = new_work_dir(spark, "load")
-    run = _load(spark, sf_dir, work)
-    return read_raw(spark, f"{work}/raw") if run.run_id else read_raw(spark, f"{work}/raw").limit(0)
+    _load(spark, sf_dir, work)
+    return read_raw(spark, f"{work}/raw")
 
 
 def load_converted_files(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -111,9 +111,12 @@ def finish_report(entries: Sequence[DataFrame]) -> DataFrame:
 
 
 def raise_on_failures(report: DataFrame) -> None:
-    """Raise if any check with error severity failed (strict mode)."""
+    """Raise if any check with error severity failed (strict mode).
+
+    ``report`` has one row per check, so collecting its failures is bounded.
+    """
     failed = report.where(F.col("status") == "fail").select("check_name", "relation", "column_name")
-    rows = failed.limit(20).collect()
+    rows = failed.collect()
     if rows:
         names = ", ".join(f"{r.check_name}({r.relation}.{r.column_name})" for r in rows)
         raise ValueError(f"data checks failed: {names}")

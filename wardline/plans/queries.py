@@ -55,88 +55,109 @@ def _marts(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
 
 
 def stg_ed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One normalized row per event id, the latest recorded delivery winning."""
     return _staged(spark, sf_dir)
 
 
 def normalize_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every raw row with staging's column mapping and case rules, copies kept."""
     return models.normalize_events(_raw(spark, sf_dir))
 
 
 def dedup_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The winning raw row per event id, all ten raw columns unchanged."""
     return models.dedup_latest(_raw(spark, sf_dir))
 
 
 def exclude_test_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Staged events without those sent by the test systems."""
     return models.exclude_test_data(_staged(spark, sf_dir))
 
 
 def dim_patient(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Type-2 patient history: one row per run of the same name, in event-time order."""
     return models.dim_patient(jobs.materialize(_staged(spark, sf_dir)))
 
 
 def scd2_current_flag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The patient history with a flag on each patient's open version."""
     return models.scd2_current_flag(dim_patient(spark, sf_dir))
 
 
 def scd2_null_safe(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Patient history in which a null name is a value of its own."""
     return models.dim_patient(jobs.materialize(_staged(spark, sf_dir)), null_safe=True)
 
 
 def patient_name_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The staged events at which a patient version opens."""
     return models.patient_name_changes(_staged(spark, sf_dir))
 
 
 def patient_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each patient's version in force at the past instant."""
     return version_at(dim_patient(spark, sf_dir), PAST_INSTANT)
 
 
 def fact_ed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every staged event with the patient version in force at its time."""
     return _marts(spark, sf_dir)["fact_ed_events"]
 
 
 def point_in_time_half_open(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Event facts matched to versions by half-open intervals (no gaps)."""
     m = _marts(spark, sf_dir)
     return models.fact_ed_events(m["stg_ed_events"], m["dim_patient"], half_open=True)
 
 
 def fact_ed_attendances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per attendance: milestones, minute waits, version at arrival."""
     return _marts(spark, sf_dir)["fact_ed_attendances"]
 
 
 def attendance_snapshot_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Attendance rows as they stood using only events recorded by the past instant."""
     raw = _raw(spark, sf_dir).where(F.col("recorded_ts") <= ntz_literal(PAST_INSTANT))
     return jobs.ed_marts(raw)["fact_ed_attendances"]
 
 
 def attendance_spine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct (attendance, system, patient) triples."""
     return models.attendance_spine(_staged(spark, sf_dir))
 
 
 def milestone_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per attendance, the event time of the latest recorded event of each milestone."""
     return models.milestone_pivot(_staged(spark, sf_dir))
 
 
 def milestone_modified_ts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Milestone times plus the recorded time of each winning event."""
     return models.milestone_pivot(_staged(spark, sf_dir), modified=True)
 
 
 def latest_arrival(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per attendance with one, its latest recorded arrival time."""
     return models.latest_milestone(_staged(spark, sf_dir), "ARRIVAL", "arrival_ts")
 
 
 def latest_triage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per attendance with one, its latest recorded triage time."""
     return models.latest_milestone(_staged(spark, sf_dir), "TRIAGE_COMPLETED", "triage_ts")
 
 
 def latest_review(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per attendance with one, its latest recorded clinical review time."""
     return models.latest_milestone(_staged(spark, sf_dir), "CLINICAL_REVIEW_STARTED", "clinic_review_ts")
 
 
 def latest_discharge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per attendance with one, its latest recorded home discharge time."""
     return models.latest_milestone(_staged(spark, sf_dir), "DISCHARGE_HOME", "discharge_ts")
 
 
 def discharge_any_method(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per attendance, when and how it left, counting every way of leaving."""
     return models.discharge_any_method(_staged(spark, sf_dir))
 
 
@@ -145,30 +166,37 @@ def discharge_any_method(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Null counts of the 27 not-null checks."""
     return checks.check_not_null(_marts(spark, sf_dir))
 
 
 def check_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Repeated key values of the four keyed relations."""
     return checks.check_unique(_marts(spark, sf_dir))
 
 
 def check_not_empty(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fact tables without rows."""
     return checks.check_not_empty(_marts(spark, sf_dir))
 
 
 def check_discharge_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Attendances discharged before they arrived."""
     return checks.check_discharge_order(fact_ed_attendances(spark, sf_dir))
 
 
 def check_no_future_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Staged events recorded after the snapshot time."""
     return checks.check_no_future_events(_staged(spark, sf_dir), SNAPSHOT)
 
 
 def check_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Status of all 35 checks with warn or error severity applied."""
     return checks.check_report(_marts(spark, sf_dir), SNAPSHOT)
 
 
 def error_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Discharges before arrival, missing attendance ids, attendances never arrived."""
     m = _marts(spark, sf_dir)
     return analytics.error_log(m["stg_ed_events"], m["fact_ed_attendances"])
 
@@ -178,10 +206,12 @@ def error_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def daily_attendance_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per arrival date and system: attendances, milestone counts, mean waits."""
     return analytics.daily_attendance_summary(fact_ed_attendances(spark, sf_dir))
 
 
 def wait_time_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile waits per system and month."""
     return analytics.wait_time_percentiles(fact_ed_attendances(spark, sf_dir))
 
 
@@ -190,37 +220,45 @@ def _departures(marts: dict[str, DataFrame]) -> DataFrame:
 
 
 def attendance_length_of_stay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per arrival date and system: ways of leaving and stay lengths."""
     m = _marts(spark, sf_dir)
     return analytics.attendance_length_of_stay(m["fact_ed_attendances"], _departures(m))
 
 
 def patient_version_attendances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per patient version: attendances that arrived under it."""
     m = _marts(spark, sf_dir)
     return analytics.patient_version_attendances(m["dim_patient"], m["fact_ed_attendances"])
 
 
 def hourly_occupancy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per hour and system: attendances present, arriving and leaving."""
     m = _marts(spark, sf_dir)
     return analytics.hourly_occupancy(m["fact_ed_attendances"], _departures(m))
 
 
 def distinct_patients_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Arrivals and approximate distinct arriving patients per month."""
     return analytics.distinct_patients_monthly(_staged(spark, sf_dir))
 
 
 def lateness_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recording delay distribution per source system."""
     return analytics.lateness_percentiles(_staged(spark, sf_dir))
 
 
 def milestone_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per attendance and milestone: candidates and whether the winner is latest."""
     return analytics.milestone_revisions(_staged(spark, sf_dir))
 
 
 def event_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per event id: file and load run of the winning delivery, delivery count."""
     return analytics.event_lineage(_raw(spark, sf_dir))
 
 
 def reconcile_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per converted file: converted rows, loaded rows, load runs, ledger status."""
     return analytics.reconcile_by_file(
         read_table(spark, sf_dir, "converted_events"),
         _raw(spark, sf_dir),
@@ -241,35 +279,43 @@ def _new_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def discover_new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Landed files the converter has not finished."""
     return new_files(_lines(spark, sf_dir), read_table(spark, sf_dir, "convert_ledger"))
 
 
 def scan_json_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every landed line parsed into the eight fields as text."""
     return validate.scan_json_lines(_lines(spark, sf_dir)).drop("line")
 
 
 def coerce_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every landed line with times coerced to UTC, unparseable times null."""
     return validate_lines(_lines(spark, sf_dir)).select("file_path", "line_no", *EVENT_FIELDS)
 
 
 def split_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every landed line judged valid or quarantined, with reasons."""
     return validate_lines(_lines(spark, sf_dir)).select("file_path", "line_no", "valid", "reasons")
 
 
 def quarantine_long_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As split_quarantine, also rejecting text fields over 50 bytes."""
     validated = validate_lines(_lines(spark, sf_dir), max_bytes=50)
     return validated.select("file_path", "line_no", "valid", "reasons")
 
 
 def validate_event_type(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Landed lines whose type is not exactly one of the six known types."""
     return unknown_event_types(validate.scan_json_lines(_lines(spark, sf_dir)))
 
 
 def check_batch_guards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether a conversion run would find no files, new files, rows or valid rows."""
     return jobs.batch_guards(_lines(spark, sf_dir), read_table(spark, sf_dir, "convert_ledger"))
 
 
 def replay_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quarantined lines re-validated after repairing day-first event times."""
     replayed = jobs.materialize(jobs.replay_quarantine(read_table(spark, sf_dir, "quarantine_rows")))
     work = new_work_dir(spark, "replay")
     jobs.apply_replay(replayed, f"{work}/clean", f"{work}/quarantine", "quarantine", RUN_DATE)
@@ -318,22 +364,26 @@ def _read_written(spark: SparkSession, root: str, schema: T.StructType) -> DataF
 
 
 def convert_landing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean rows of one conversion run over the new landed files."""
     work = new_work_dir(spark, "convert")
     _convert(spark, sf_dir, work)
     return _read_written(spark, f"{work}/clean", _CLEAN_SCHEMA).select(*_CLEAN_COLUMNS)
 
 
 def sink_parquet_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean rows written under the run date and read back."""
     return convert_landing_files(spark, sf_dir)
 
 
 def sink_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rejected lines written to their own dated folder and read back."""
     work = new_work_dir(spark, "convert")
     _convert(spark, sf_dir, work)
     return _read_written(spark, f"{work}/quarantine", _QUARANTINE_SCHEMA).select(*_QUARANTINE_COLUMNS)
 
 
 def commit_file_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The convert ledger after one conversion run."""
     work = new_work_dir(spark, "convert")
     _convert(spark, sf_dir, work)
     given = read_table(spark, sf_dir, "convert_ledger")
@@ -341,6 +391,7 @@ def commit_file_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scan_parquet_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Converted rows of the latest conversion date."""
     converted = read_table(spark, sf_dir, "converted_events")
     latest = converted.agg(F.max(F.struct(*DATE_PARTS)).alias("d")).first()["d"]
     if latest is None:
@@ -352,6 +403,7 @@ def scan_parquet_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_file_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Converted files still to be loaded, with their row counts."""
     pending = unprocessed(
         read_table(spark, sf_dir, "converted_events"), read_table(spark, sf_dir, "load_ledger"), "converted_file"
     )
@@ -361,6 +413,7 @@ def load_file_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stamp_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Converted rows with source file and load time, date folders dropped."""
     return jobs.stamp_lineage(read_table(spark, sf_dir, "converted_events"), SNAPSHOT)
 
 
@@ -383,6 +436,7 @@ def append_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_converted_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows one load run appends to the raw table."""
     return append_raw(spark, sf_dir)
 
 
@@ -391,6 +445,7 @@ def load_converted_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_ed_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Full rebuild of staging, history and facts, with the checks; the attendance fact."""
     work = new_work_dir(spark, "marts")
     return jobs.build_ed_marts(_raw(spark, sf_dir), f"{work}/marts", SNAPSHOT)["fact_ed_attendances"]
 
@@ -419,18 +474,21 @@ def _read_converted_folder(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def scheduled_ed_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One cycle: convert, load, rebuild, check; the attendance fact."""
     work = new_work_dir(spark, "refresh")
     raw = _cycle(spark, sf_dir, work, stop_before_commit=False)
     return jobs.build_ed_marts(raw, f"{work}/marts", SNAPSHOT)["fact_ed_attendances"]
 
 
 def resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Staged events after a cycle stopped before its ledger commits and restarted."""
     work = new_work_dir(spark, "resume")
     raw = _cycle(spark, sf_dir, work, stop_before_commit=True)
     return models.stg_ed_events(raw)
 
 
 def incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The attendance fact after merging unloaded converted rows into built marts."""
     work = new_work_dir(spark, "merge")
     root = f"{work}/marts"
     publish_marts(spark, root, jobs.ed_marts(_raw(spark, sf_dir)))

@@ -127,7 +127,13 @@ def merge_events(marts: dict[str, DataFrame], new_raw: DataFrame) -> dict[str, D
     )
     staged_visits = _semi(staged_new, visits, "attendance_id")
     visit_patients = staged_visits.select("patient_key").distinct()
-    recomputed = models.fact_ed_attendances(staged_visits, _semi(dim_new, visit_patients, "patient_key"))
+    # An arrival is an event time of its attendance, so versions ending before the
+    # earliest event of the recomputed attendances can never be matched.
+    earliest = staged_visits.agg(F.min("event_ts")).first()[0]
+    versions = _semi(dim_new, visit_patients, "patient_key")
+    if earliest is not None:
+        versions = versions.where(F.coalesce(F.col("to_dttm"), ntz_literal(OPEN_END)) >= ntz_literal(str(earliest)))
+    recomputed = models.fact_ed_attendances(staged_visits, versions)
     attendances_new = _anti(attendances, visits, "attendance_id").unionByName(recomputed)
 
     return {

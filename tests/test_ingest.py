@@ -232,3 +232,20 @@ def test_replay_writes_recovered_rows_as_clean_and_keeps_the_rest(spark, work):
     jobs.apply_replay(replayed, f"{work}/clean", f"{work}/quarantine", "r1", "2026-10-01")
     assert spark.read.parquet(f"{work}/clean").count() == 1
     assert spark.read.parquet(f"{work}/quarantine").count() == 1
+
+
+def test_rebuilds_publish_identical_versions(spark, work):
+    from tests.conftest import normalize
+    from wardline.schemas import RAW_SCHEMA
+    from wardline.sources.versions import current_version, read_version
+
+    t = dt.datetime(2026, 2, 1)
+    raw = spark.createDataFrame([("e1", "A1", "P1", "ARRIVAL", t, t, "SYS", "Ann", "f", t)], RAW_SCHEMA)
+    jobs.build_ed_marts(raw, f"{work}/marts", "2026-10-01 00:00:00")
+    jobs.build_ed_marts(raw, f"{work}/marts", "2026-10-01 00:00:00")
+    assert current_version(spark, f"{work}/marts") == 2
+    tables = jobs.MART_TABLES + ["check_report"]
+    first = read_version(spark, f"{work}/marts", tables, 1)
+    second = read_version(spark, f"{work}/marts", tables)
+    for name in tables:
+        assert normalize(first[name].collect()) == normalize(second[name].collect())

@@ -26,18 +26,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql import types as T
-
-from wardline.functions.timestamps import OPEN_END, ntz_literal, utc_now
+from wardline.functions.timestamps import OPEN_END, ntz_literal
 from wardline.operators.latest import latest_per_key
 from wardline.plans import models
 from wardline.plans.jobs import MART_TABLES, materialize
 from wardline.schemas import DIM_PATIENT_FIELDS, STAGED_FIELDS
-from wardline.sources.sinks import read_or_empty
+from wardline.sources import versions
 
-_PUBLISHED = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("published_ts", T.TimestampNTZType())]
-)
 
 
 def _semi(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
@@ -169,28 +164,20 @@ def _reclose_last(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
 def current_version(spark: SparkSession, root: str) -> int | None:
     """Highest published mart version under ``root``, or None if none was published."""
-    row = read_or_empty(spark, f"{root}/_published", _PUBLISHED).agg(F.max("version")).first()
-    return None if row is None or row[0] is None else int(row[0])
+    return versions.current_version(spark, root)
 
 
 def read_marts(spark: SparkSession, root: str, version: int | None = None) -> dict[str, DataFrame]:
     """The four marts of ``version`` (default: the current one)."""
-    v = current_version(spark, root) if version is None else version
-    if v is None:
-        raise ValueError(f"no mart version has been published under {root}")
-    return {t: spark.read.parquet(f"{root}/{t}/version={v}") for t in MART_TABLES}
+    return versions.read_version(spark, root, MART_TABLES, version)
 
 
 def publish_marts(spark: SparkSession, root: str, marts: dict[str, DataFrame]) -> int:
     """Write a complete new version of the marts, then record it; returns the version."""
-    current = current_version(spark, root)
-    version = 1 if current is None else current + 1
+    version = versions.next_version(spark, root)
     for t in MART_TABLES:
-        marts[t].write.mode("overwrite").parquet(f"{root}/{t}/version={version}")
-    log = spark.range(1).select(
-        F.lit(version).cast("bigint").alias("version"), utc_now().alias("published_ts")
-    )
-    log.write.mode("append").parquet(f"{root}/_published")
+        versions.write_version(marts[t], root, t, version)
+    versions.record_version(spark, root, version)
     return version
 
 

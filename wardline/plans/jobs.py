@@ -24,7 +24,8 @@ from wardline.plans import models
 from wardline.plans.checks import check_report
 from wardline.schemas import DATE_PARTS, EVENT_FIELDS, EVENT_SCHEMA, LANDING_LINE_SCHEMA, RAW_FIELDS
 from wardline.sources.landing import list_files, read_landing
-from wardline.sources.sinks import RUN, commit_ledger, write_run, write_table
+from wardline.sources import versions
+from wardline.sources.sinks import RUN, commit_ledger, write_run
 
 
 CONVERTED_SCHEMA = T.StructType(
@@ -269,32 +270,33 @@ def build_ed_marts(
 ) -> dict[str, DataFrame]:
     """Rebuild staging, the dimension and both facts in full, then run the 35 checks.
 
-    Tables are written under ``out_root/<name>`` and read back; the check report
-    is written as ``out_root/check_report``. Failures are reported, not raised,
-    unless ``strict``.
+    All tables and the check report are written as a new version under
+    ``out_root`` (see :mod:`wardline.sources.versions`) and published together
+    once every write succeeded, so readers never see a half-built set. Each
+    table is read back from its written files before the next one uses it.
+    Failures are reported, not raised, unless ``strict``; a strict build that
+    fails is written but not published.
     """
     spark = raw.sparkSession
+    v = versions.next_version(spark, out_root)
     written: dict[str, DataFrame] = {"ed_raw": raw}
-    staged = models.stg_ed_events(raw)
-    write_table(staged, f"{out_root}/stg_ed_events")
-    written["stg_ed_events"] = spark.read.parquet(f"{out_root}/stg_ed_events")
-    write_table(models.dim_patient(written["stg_ed_events"]), f"{out_root}/dim_patient")
-    written["dim_patient"] = spark.read.parquet(f"{out_root}/dim_patient")
-    write_table(
-        models.fact_ed_events(written["stg_ed_events"], written["dim_patient"]),
-        f"{out_root}/fact_ed_events",
+    written["stg_ed_events"] = versions.write_version(models.stg_ed_events(raw), out_root, "stg_ed_events", v)
+    written["dim_patient"] = versions.write_version(
+        models.dim_patient(written["stg_ed_events"]), out_root, "dim_patient", v
     )
-    write_table(
+    written["fact_ed_events"] = versions.write_version(
+        models.fact_ed_events(written["stg_ed_events"], written["dim_patient"]), out_root, "fact_ed_events", v
+    )
+    written["fact_ed_attendances"] = versions.write_version(
         models.fact_ed_attendances(written["stg_ed_events"], written["dim_patient"]),
-        f"{out_root}/fact_ed_attendances",
+        out_root,
+        "fact_ed_attendances",
+        v,
     )
-    for name in ("fact_ed_events", "fact_ed_attendances"):
-        written[name] = spark.read.parquet(f"{out_root}/{name}")
-    report = check_report(written, as_of)
-    write_table(report, f"{out_root}/check_report")
-    written["check_report"] = spark.read.parquet(f"{out_root}/check_report")
+    written["check_report"] = versions.write_version(check_report(written, as_of), out_root, "check_report", v)
     if strict:
         raise_on_failures(written["check_report"])
+    versions.record_version(spark, out_root, v)
     return written
 
 

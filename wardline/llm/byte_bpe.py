@@ -30,38 +30,63 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-class Merges(dict):
-    """Token ids by piece, merged when first asked for.
-
-    Holds at most ``REMEMBERED`` pieces and then starts afresh, so its memory is bounded.
-    """
+class PairRanks:
+    """The rank of the token that two adjacent tokens join to."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[piece] = self._merge(piece.encode("utf-8", "replace"))
-        return ids
-
-    def _merge(self, raw: bytes) -> tuple[int, ...]:
-        """Join the adjacent pair of lowest rank, the leftmost of equals, until none is in the ranks."""
-        ranks = self.ranks
-        if raw in ranks:
-            return (ranks[raw],)
-        none = len(ranks)
-        cuts = list(range(len(raw) + 1))
-        joined = [ranks.get(raw[i : i + 2], none) for i in range(len(raw) - 1)]
-        while joined and (lowest := min(joined)) < none:
-            i = joined.index(lowest)
-            del cuts[i + 1], joined[i]
-            if i < len(joined):
-                joined[i] = ranks.get(raw[cuts[i] : cuts[i + 2]], none)
-            if i:
-                joined[i - 1] = ranks.get(raw[cuts[i - 1] : cuts[i + 1]], none)
-        return tuple(ranks[raw[a:b]] for a, b in zip(cuts, cuts[1:], strict=False))
+        self.none = max(ranks.values()) + 1
+        pairs = {
+            ranks[left] * self.none + ranks[right]: rank
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if (left := token[:i]) in ranks and (right := token[i:]) in ranks
+        }
+        self.keys = np.array(sorted(pairs), dtype=np.int64)
+        self.ranks = np.array([pairs[key] for key in self.keys.tolist()], dtype=np.int64)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left * self.none + right
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.ranks[at], self.none)
+
+
+def merge_pieces(pieces: list[bytes], byte_ids: np.ndarray, pair_ranks: PairRanks) -> list[bytes]:
+    """The token ids of each piece, as bytes of 32-bit numbers.
+
+    All pieces are merged side by side: each round joins, in every piece that
+    still has a known pair, the pair of lowest rank, the leftmost of equals.
+    """
+    sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
+    first = np.cumsum(sizes) - sizes
+    ids = byte_ids[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
+    end, begin = np.repeat(first + sizes, sizes), np.repeat(first, sizes)
+    # Tokens are linked, so that joining two moves no others.
+    following, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids))
+    alive = np.ones(len(ids), dtype=bool)
+
+    def ranks_at(places: np.ndarray) -> np.ndarray:
+        others = following[places]
+        inside = others < end[places]
+        return np.where(inside, pair_ranks(ids[places], ids[np.where(inside, others, places)]), pair_ranks.none)
+
+    places, counts = np.arange(len(ids)), sizes
+    ranks = ranks_at(places)
+    while len(places):
+        best = np.minimum.reduceat((ranks[places] << 32) | places, np.cumsum(counts) - counts)
+        joins = (best >> 32) < pair_ranks.none
+        at = best[joins] & 0xFFFFFFFF
+        gone = following[at]
+        ids[at], alive[gone] = best[joins] >> 32, False
+        following[at] = following[gone]
+        before[following[gone]] = at
+        ranks[at] = ranks_at(at)
+        earlier = before[at[at > begin[at]]]
+        ranks[earlier] = ranks_at(earlier)
+        places = places[np.repeat(joins, counts) & alive[places]]
+        counts = counts[joins] - 1
+    bounds = np.append(0, np.cumsum(np.add.reduceat(alive, first, dtype=np.int64)) * 4).tolist()
+    merged = ids[alive].astype(np.int32).tobytes()
+    return [merged[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
 class Vocabulary:
@@ -70,7 +95,9 @@ class Vocabulary:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.merges = Merges(ranks)
+        self.pair_ranks = PairRanks(ranks)
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.merged: dict[str, bytes] = {}
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
@@ -81,8 +108,19 @@ class Vocabulary:
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         for part in in_chunks(texts):
-            for pieces in split_texts(part):
-                yield np.fromiter(chain.from_iterable(map(self.merges.__getitem__, pieces)), dtype=np.int32)
+            split = split_texts(part)
+            self._remember(set(chain.from_iterable(split)))
+            for pieces in split:
+                yield np.frombuffer(b"".join(map(self.merged.__getitem__, pieces)), dtype=np.int32)
+
+    def _remember(self, pieces: set[str]) -> None:
+        """Merge pieces not seen yet. Past ``REMEMBERED`` of them the memory starts afresh."""
+        if len(self.merged) > REMEMBERED:
+            self.merged.clear()
+        new = [piece for piece in pieces if piece not in self.merged]
+        if new:
+            raw = [piece.encode("utf-8", "replace") for piece in new]
+            self.merged.update(zip(new, merge_pieces(raw, self.byte_ids, self.pair_ranks), strict=True))
 
     def offsets(self, ids: np.ndarray) -> np.ndarray:
         """The byte of the text at which each token begins."""

@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import byte_bpe, packing, quality, secrets, toxicity
+from wardline.llm import (
+    byte_bpe,
+    license_spans,
+    near_duplicates,
+    packing,
+    quality,
+    reply_trees,
+    secrets,
+    top_k,
+    toxicity,
+    url_reputation,
+)
 from wardline.session import checkpoint_root
 from wardline.sources.tables import read_table
 
@@ -76,3 +87,67 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted")
     )
+
+
+ALLOWED = ("com/", "www.example.com/en/")
+BLOCKED = ("example.com/en/", "net/es/", "net/fr/")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to crawl each page's url, by rules and the reputation of its host.
+
+    A page's url ends in the number of the document taken from it, and that
+    document's quality label is the page's outcome.
+    """
+    checkpoint_root(spark)
+    pages = read_table(spark, folder, "pages").select(
+        "page_id", "url", F.try_to_number(F.regexp_extract("url", r"/(\d{1,18})(?:[^/\d][^/]*|/)?$", 1), F.lit("9" * 18)).cast("bigint").alias("doc_id")
+    )
+    labels = read_table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    judged = url_reputation.judge_urls(pages.join(labels, "doc_id", "left"), ALLOWED, BLOCKED)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bound")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses named in every document, with the places of the short phrases."""
+    found = license_spans.find_notices(read_table(spark, folder, "documents"))
+    phrases = F.filter("spans", lambda s: s["phrase"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    starts = F.transform(phrases, lambda s: s["first_word"])
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["covered"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of every formatted conversation, read back from the output."""
+    checkpoint_root(conversations.sparkSession)
+    formatted = reply_trees.format_conversations(reply_trees.thread_messages(conversations))
+    turns, learnt = reply_trees.read_turns("formatted"), reply_trees.read_loss("formatted", "loss")
+    return formatted.select(F.col("tree").alias("conv_id"), "formatted", turns.alias("turns"), learnt.alias("learnt")).select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("bigint").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    checkpoint_root(spark)
+    return near_duplicates.duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best vectors by inner product for every fiftieth vector, in steps of 1/256."""
+    scaled = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_table(spark, folder, "embeddings").where(finite).select(F.col("vec_id").alias("id"), scaled.alias("vector"))
+    found = top_k.top_k(vectors, vectors.where("id % 50 = 0"), k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, normalize
-from wardline.operators.sequence import MAX_ROWS_PER_KEY_CONF
 from wardline.plans import jobs
 from wardline.plans.incremental import current_version, merge_events, publish_marts, read_marts
 from wardline.schemas import RAW_SCHEMA
@@ -88,17 +87,7 @@ def _random_history(seed: int):
     return rows, new
 
 
-@pytest.mark.parametrize("split_above", [None, "10"])
-def test_random_merges_equal_full_rebuilds(spark, split_above):
-    if split_above:
-        spark.conf.set(MAX_ROWS_PER_KEY_CONF, split_above)
-    try:
-        _random_merges(spark)
-    finally:
-        spark.conf.unset(MAX_ROWS_PER_KEY_CONF)
-
-
-def _random_merges(spark):
+def test_random_merges_equal_full_rebuilds(spark):
     for seed in (1, 2, 3):
         rows, new = _random_history(seed)
         old = spark.createDataFrame(rows, RAW_SCHEMA)

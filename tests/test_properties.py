@@ -21,15 +21,14 @@ def test_marts_ignore_order_split_and_copies(spark):
         assert normalize(other[t].collect()) == normalize(base[t].collect()), t
 
 
-def test_splitting_every_key_changes_nothing(spark):
-    from wardline.operators.sequence import MAX_ROWS_PER_KEY_CONF
-
+def test_number_of_segments_changes_nothing(spark):
     raw = read_table(spark, data_dir("sf0.001"), "ed_raw")
     base = jobs.ed_marts(raw)
-    spark.conf.set(MAX_ROWS_PER_KEY_CONF, "1")
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "61")
     try:
         split = jobs.ed_marts(raw)
         for t in TABLES:
             assert normalize(split[t].collect()) == normalize(base[t].collect()), t
     finally:
-        spark.conf.unset(MAX_ROWS_PER_KEY_CONF)
+        spark.conf.set("spark.sql.shuffle.partitions", width)

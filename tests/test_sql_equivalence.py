@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from wardline.operators.sequence import MAX_ROWS_PER_KEY_CONF
 from wardline.plans import queries as q
 from wardline.plans import sql as ref
 from tests.conftest import assert_same_rows, data_dir, duck
@@ -68,20 +67,9 @@ PAIRS = {
 }
 
 
-# On the odd sample every key above 20 rows is split into range segments, so
-# the skew-safe scans are checked against the same SQL as the plain windows.
-SPLIT_LIMIT = {"sf0.01": None, "odd": "20"}
-
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
 def test_query_matches_equivalent_sql(spark, name, sample):
     query, sql = PAIRS[name]
-    limit = SPLIT_LIMIT[sample]
-    if limit:
-        spark.conf.set(MAX_ROWS_PER_KEY_CONF, limit)
-    try:
-        df = query(spark, data_dir(sample))
-        assert_same_rows(df, duck(sample).execute(sql).fetchall())
-    finally:
-        spark.conf.unset(MAX_ROWS_PER_KEY_CONF)
+    assert_same_rows(query(spark, data_dir(sample)), duck(sample).execute(sql).fetchall())

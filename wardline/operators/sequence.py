@@ -10,12 +10,8 @@ each segment from a small per-segment summary (one row per key and segment).
 The segment number must be identical for every consumer of the segmented
 rows, so :func:`segment` materializes them with a reliable checkpoint into the
 session's shared checkpoint directory; recomputing a lost partition then
-re-reads the checkpoint rather than re-sampling new range bounds.
-
-Splitting costs a range shuffle and a checkpoint, so :func:`segment` first
-measures the largest key (one partial-aggregated count). When no key exceeds
-``wardline.scan.maxRowsPerKey`` rows (default 2,000,000, a few hundred MB per
-task) the rows are left as they are and the scans run as one plain window.
+re-reads the checkpoint rather than re-sampling new range bounds. Rows are
+always cut this way, whatever their number, so plans are the same at every size.
 """
 
 from __future__ import annotations
@@ -31,12 +27,10 @@ SEGMENT = "_segment"
 # The scanned key as one struct column: a struct is never null, and struct
 # equality treats null fields as equal, so joins on it are null-safe.
 _KEY = "_scan_key"
-MAX_ROWS_PER_KEY_CONF = "wardline.scan.maxRowsPerKey"
-DEFAULT_MAX_ROWS_PER_KEY = 2_000_000
 
 
-def _order(order: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in order]
+def _order(order: Sequence[str], forward: bool = True) -> list[Column]:
+    return [F.col(c).asc_nulls_first() if forward else F.col(c).desc_nulls_last() for c in order]
 
 
 def segment(
@@ -45,20 +39,10 @@ def segment(
     """Tag rows with the number of the contiguous ``(keys, order)`` range they fall in.
 
     Each segment holds about ``1/segments`` of the rows however the keys are
-    distributed. Without ``segments``, rows whose largest key is small enough
-    to scan in one task are returned unchanged (no segment column); otherwise
-    the count is the larger of ``spark.sql.shuffle.partitions`` and the number
-    of ``wardline.scan.maxRowsPerKey``-row segments the rows fill.
+    distributed; there are ``spark.sql.shuffle.partitions`` of them by default.
     """
     spark = df.sparkSession
-    limit = int(spark.conf.get(MAX_ROWS_PER_KEY_CONF, str(DEFAULT_MAX_ROWS_PER_KEY)))
-    n = segments
-    if n is None:
-        largest, total = key_sizes(df, keys)
-        if largest <= limit:
-            return df
-        # Enough segments that none holds more than the per-task row bound.
-        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // limit))
+    n = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
     tagged = df.repartitionByRange(n, *_order(list(keys) + list(order))).withColumn(
         SEGMENT, F.spark_partition_id()
@@ -66,13 +50,6 @@ def segment(
     return tagged.checkpoint(eager=True)
 
 
-def key_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
-    """Row count of the most frequent key and of all rows, from one aggregate."""
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    row = per_key.agg(F.max("n"), F.sum("n")).first()
-    return int(row[0] or 0), int(row[1] or 0)
-
-
 def _join_carry(df: DataFrame, carry: DataFrame) -> DataFrame:
     # Plain equality on the struct-wrapped key is null-safe and matches the
     # window's partitioning, so the large side is not shuffled again.
@@ -124,41 +101,24 @@ def _scan(
     boxed = F.struct(value.alias("v"))
     if ignore_nulls:
         boxed = F.when(value.isNotNull(), boxed)
-    split = SEGMENT in segmented.columns
-    df = segmented.withColumn("_box", boxed)
-    if not split:
-        within = Window.partitionBy(*keys).orderBy(*_order(order))
-    else:
-        df = df.withColumn(_KEY, F.struct(*keys))
-        within = Window.partitionBy(_KEY, SEGMENT).orderBy(*_order(order))
-    if forward:
-        frame = within.rowsBetween(Window.unboundedPreceding, -1)
-        near = F.last("_box", ignorenulls=True).over(frame)
-        edge = F.max_by("_box", F.when(F.col("_box").isNotNull(), F.struct(*order)))
-    else:
-        frame = within.rowsBetween(1, Window.unboundedFollowing)
-        near = F.first("_box", ignorenulls=True).over(frame)
-        edge = F.min_by("_box", F.when(F.col("_box").isNotNull(), F.struct(*order)))
-    df = df.withColumn("_near", near)
-    if not split:
-        return df.withColumn(name, F.col("_near").getField("v")).drop("_box", "_near")
-
-    # One row per (key, segment): the last (or first) boxed value inside it.
+    # A later row is an earlier one in reversed order. Frames that begin at the
+    # first row grow by one row at a time, so both directions take linear time.
+    df = segmented.withColumn("_box", boxed).withColumn(_KEY, F.struct(*keys))
+    earlier = (Window.unboundedPreceding, -1)
+    within = Window.partitionBy(_KEY, SEGMENT).orderBy(*_order(order, forward)).rowsBetween(*earlier)
+    df = df.withColumn("_near", F.last("_box", ignorenulls=True).over(within))
+
+    # One row per (key, segment): the last boxed value inside it, or the first for later rows.
+    outermost = F.max_by if forward else F.min_by
+    edge = outermost("_box", F.when(F.col("_box").isNotNull(), F.struct(*order)))
     summary = (
         segmented.withColumn("_box", boxed)
         .withColumn(_KEY, F.struct(*keys))
         .groupBy(_KEY, SEGMENT)
         .agg(edge.alias("_edge"))
     )
-    across = Window.partitionBy(_KEY).orderBy(SEGMENT)
-    if forward:
-        carry_in = F.last("_edge", ignorenulls=True).over(
-            across.rowsBetween(Window.unboundedPreceding, -1)
-        )
-    else:
-        carry_in = F.first("_edge", ignorenulls=True).over(
-            across.rowsBetween(1, Window.unboundedFollowing)
-        )
+    across = Window.partitionBy(_KEY).orderBy(*_order([SEGMENT], forward)).rowsBetween(*earlier)
+    carry_in = F.last("_edge", ignorenulls=True).over(across)
     carry = summary.select(
         F.col(_KEY).alias(f"_c{_KEY}"),
         F.col(SEGMENT).alias(f"_c{SEGMENT}"),

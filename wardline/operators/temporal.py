@@ -114,6 +114,7 @@ def as_of_join(
         F.coalesce(F.col(end), open_end).alias("_tb"),
         marker.alias("_m"),
         F.lit(None).cast(facts.select(F.struct(*fact_cols).alias("p")).schema["p"].dataType).alias("_p"),
+        F.lit(None).cast("bigint").alias("_spread"),
     )
     probes = facts.select(
         F.col(fact_key).alias("_k"),
@@ -122,8 +123,10 @@ def as_of_join(
         F.lit(None).cast("timestamp_ntz").alias("_tb"),
         F.lit(None).cast(versions.select(marker.alias("m")).schema["m"].dataType).alias("_m"),
         F.struct(*fact_cols).alias("_p"),
+        # Facts without a probe time match nothing; a hash lets ranges cut them, too.
+        F.when(F.col(probe).isNull(), F.xxhash64(*fact_cols)).alias("_spread"),
     )
-    order = ["_t", "_kind", "_tb"]
+    order = ["_t", "_kind", "_tb", "_spread"]
     seg = segment(markers.unionByName(probes), ["_k"], order, segments)
     scanned = previous_value(seg, ["_k"], order, F.col("_m"), "_in_force", ignore_nulls=True)
     found = F.col("_in_force")

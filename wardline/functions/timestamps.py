@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 # optional 1-6 digit fraction, then optionally 'Z' or a +hh:mm / -hh:mm offset.
 ISO_DATETIME = (
     r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)"
-    r"(Z|([+-])(\d{2}):(\d{2}))?$"
+    r"(Z|([+-])(\d{2}):(\d{2}))?\z"
 )
 
 # Day-first text written by some wards, 'DD/MM/YYYY hh:mm', read as UTC.
-DAY_FIRST_MINUTE = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+DAY_FIRST_MINUTE = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z"
 
 _ORIGIN = "timestamp_ntz'0001-01-01 00:00:00'"
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"

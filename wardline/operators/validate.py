@@ -20,14 +20,13 @@ from wardline.functions.timestamps import parse_event_time
 from wardline.schemas import EVENT_FIELDS, EVENT_TEXT_SCHEMA, EVENT_TYPES, TEXT_FIELDS, TIME_FIELDS
 
 MALFORMED = "malformed_json"
-_CORRUPT = "_corrupt_line"
-_PARSE_SCHEMA = T.StructType(
-    EVENT_TEXT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType(), True)]
-)
+# A line is parsed as the first of two elements. Anything after its object would
+# then change the number of elements or hide the last, or isn't JSON at all.
+_END = ',{"event_id":"end"}]'
+_PARSE_SCHEMA = T.ArrayType(EVENT_TEXT_SCHEMA)
 # Strict JSON: no single quotes and no NaN/Infinity, which plain JSON forbids.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
@@ -42,18 +41,16 @@ def parse_event_json(line: Column | str) -> tuple[Column, Column]:
     true when the line is not one complete JSON object.
     """
     text = F.col(line) if isinstance(line, str) else line
-    trimmed = F.trim(text)
-    # from_json gives a null struct for null or blank text, which field access
-    # then trips over; such lines are malformed anyway, so parse an empty object.
-    safe = F.when(text.isNull() | (trimmed == ""), F.lit("{}")).otherwise(text)
-    parsed = F.from_json(safe, _PARSE_SCHEMA, _JSON_OPTIONS)
-    malformed = (
-        text.isNull()
-        | parsed.isNull()
-        | parsed.getField(_CORRUPT).isNotNull()
-        | ~(trimmed.startswith("{") & trimmed.endswith("}"))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(_END)), _PARSE_SCHEMA, _JSON_OPTIONS)
+    first, last = F.get(parsed, F.lit(0)), F.get(parsed, F.lit(1))
+    complete = (
+        text.rlike(r"^[ \t\r\n]*\{")
+        & (F.size(parsed) == 2)
+        & first.isNotNull()
+        & last.getField("event_id").eqNullSafe("end")
     )
-    fields = F.struct(*[parsed.getField(c).alias(c) for c in EVENT_FIELDS])
+    malformed = ~F.coalesce(complete, F.lit(False))
+    fields = F.struct(*[first.getField(c).alias(c) for c in EVENT_FIELDS])
     return fields, malformed
 
 

@@ -19,7 +19,7 @@ def _explode_lines(files: DataFrame) -> DataFrame:
     # A trailing newline ends the last line; it does not start an empty one. A
     # blank line inside a file is kept (and later quarantined as malformed);
     # an empty file has no lines.
-    body = F.regexp_replace("value", r"\r?\n$", "")
+    body = F.regexp_replace("value", r"\r?\n\z", "")
     parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
         F.split(body, r"\r?\n")
     )
@@ -92,7 +92,9 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(root).select(
-        F.col("path").alias("file_path"),
+        # As readers name the file, with blanks and other signs encoded.
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_ts"),
         F.col("length").alias("size"),
     )

@@ -8,10 +8,10 @@ so a hot group never collects its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.timestamps import hour_floor, hours_spanned, minutes_between, seconds_between
+from wardline.functions.timestamps import hour_floor, hours_spanned, minutes_between, ntz_literal, seconds_between
 from wardline.plans.checks import check_discharge_order
 from wardline.schemas import MILESTONES
 
@@ -240,27 +240,49 @@ def attendance_length_of_stay(attendances: DataFrame, departures: DataFrame) ->
     )
 
 
-def hourly_occupancy(attendances: DataFrame, departures: DataFrame) -> DataFrame:
+def hourly_occupancy(attendances: DataFrame, departures: DataFrame, snapshot: str) -> DataFrame:
     """Per UTC hour and system: attendances present, arriving and leaving in that hour.
 
-    An attendance is present in every hour from its arrival hour to its
-    leaving hour, both included, counting every way of leaving. Attendances
-    that never left, or left before they arrived, are not counted present.
-    Each attendance contributes one row per hour it spans, a narrow explode
-    followed by a partially aggregated count.
+    An attendance is present from its arrival hour to its leaving hour, both
+    included, whatever way it left. One that hasn't left by ``snapshot`` is
+    present until then, and one recorded as leaving before it arrived only in
+    its arrival hour. Arrivals after ``snapshot`` don't count. Hours with nobody
+    present have no row.
+
+    Each attendance gives three changes, not a row for every hour of its stay;
+    their sums by hour are added up along a calendar of hours.
     """
-    stays = _stays(attendances, departures)
-    present = stays.select(
+    now = ntz_literal(snapshot)
+    came = attendances.where(F.col("arrival_ts") <= now).select("attendance_id", "source_system", "arrival_ts")
+    left = departures.where(F.col("discharge_ts") <= now).select("attendance_id", F.col("discharge_ts").alias("left_ts"))
+    hours = came.join(left, "attendance_id", "left").select(
         "source_system",
-        F.explode(hours_spanned("arrival_ts", "left_ts")).alias("hour_start"),
-        hour_floor("arrival_ts").alias("_arrival_hour"),
-        hour_floor("left_ts").alias("_left_hour"),
+        hour_floor("arrival_ts").alias("first"),
+        hour_floor(F.greatest("arrival_ts", "left_ts")).alias("last"),
+        F.col("left_ts").isNotNull().alias("gone"),
     )
-    return present.groupBy("hour_start", "source_system").agg(
-        F.count(F.lit(1)).alias("present"),
-        F.count_if(F.col("_arrival_hour") == F.col("hour_start")).alias("arrivals"),
-        F.count_if(F.col("_left_hour") == F.col("hour_start")).alias("departures"),
+
+    def change(hour: Column, present: int, arrivals: int, departures: int) -> Column:
+        values = {"present": present, "arrivals": arrivals, "departures": departures}
+        return F.struct(hour.alias("hour_start"), *[F.lit(v).alias(k) for k, v in values.items()])
+
+    came_in = change(F.col("first"), 1, 1, 0)
+    went_out = F.array(
+        change(F.col("last"), 0, 0, 1), change(F.col("last") + F.expr("INTERVAL 1 HOUR"), -1, 0, 0)
     )
+    changes = hours.select(
+        "source_system",
+        F.inline(F.concat(F.array(came_in), F.when(F.col("gone"), went_out).otherwise(F.slice(went_out, 1, 0)))),
+    ).groupBy("source_system", "hour_start").agg(*[F.sum(c).alias(c) for c in ("present", "arrivals", "departures")])
+    calendar = hours.groupBy("source_system").agg(F.min("first").alias("first")).select(
+        "source_system", F.explode(hours_spanned(F.col("first"), now)).alias("hour_start")
+    )
+    so_far = Window.partitionBy("source_system").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+    counts = calendar.join(changes, ["source_system", "hour_start"], "left").na.fill(0)
+    return counts.select(
+        "hour_start", "source_system", F.sum("present").over(so_far).alias("present"), "arrivals", "departures"
+    ).where("present > 0")
+
 
 
 def patient_version_attendances(dim: DataFrame, attendances: DataFrame) -> DataFrame:

@@ -620,17 +620,23 @@ where f.arrival_ts is not null
 """
 
 HOURLY_OCCUPANCY_SQL = f"""
-with s as ({ATTENDANCE_STAYS_SQL}),
+with fa as ({FACT_ED_ATTENDANCES_SQL}), gone as ({DISCHARGE_ANY_METHOD_SQL}),
+s as (
+    select fa.source_system, date_trunc('hour', fa.arrival_ts) as arrival_hour,
+           date_trunc('hour', greatest(fa.arrival_ts, gone.discharge_ts)) as left_hour,
+           gone.discharge_ts is not null as has_left
+    from fa left join gone on gone.attendance_id = fa.attendance_id
+                          and gone.discharge_ts <= timestamp '2026-10-01 00:00:00'
+    where fa.arrival_ts <= timestamp '2026-10-01 00:00:00'
+),
 h as (
-    select source_system, date_trunc('hour', arrival_ts) as arrival_hour,
-           date_trunc('hour', left_ts) as left_hour,
-           unnest(generate_series(date_trunc('hour', arrival_ts), date_trunc('hour', left_ts),
-                                  interval 1 hour)) as hour_start
-    from s where date_trunc('hour', left_ts) >= date_trunc('hour', arrival_ts)
+    select *, unnest(generate_series(arrival_hour, case when has_left then left_hour
+                                     else timestamp '2026-10-01 00:00:00' end, interval 1 hour)) as hour_start
+    from s
 )
 select hour_start, source_system, count(*) as present,
        count(*) filter (where arrival_hour = hour_start) as arrivals,
-       count(*) filter (where left_hour = hour_start) as departures
+       count(*) filter (where has_left and left_hour = hour_start) as departures
 from h group by all
 """
 

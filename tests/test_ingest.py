@@ -221,17 +221,60 @@ def test_strict_build_raises_on_failed_checks(spark, work):
         jobs.build_ed_marts(raw, f"{work}/marts2", "2026-10-01 00:00:00", strict=True)
 
 
-def test_replay_writes_recovered_rows_as_clean_and_keeps_the_rest(spark, work):
-    quarantine = spark.createDataFrame(
-        [("landing/x.jsonl", event(1, event_ts="31/12/2025 14:05")), ("landing/x.jsonl", "{broken")],
-        "source_filename string, raw_line string",
-    )
-    replayed = jobs.materialize(jobs.replay_quarantine(quarantine))
-    assert sorted(r.valid for r in replayed.collect()) == [False, True]
-    assert replayed.where("valid").first().event_ts == dt.datetime(2025, 12, 31, 14, 5)
-    jobs.apply_replay(replayed, f"{work}/clean", f"{work}/quarantine", "r1", "2026-10-01")
-    assert spark.read.parquet(f"{work}/clean").count() == 1
-    assert spark.read.parquet(f"{work}/quarantine").count() == 1
+def test_replay_adds_recovered_lines_once_and_leaves_bad_ones(spark, work):
+    lines = lines_df(spark, [("landing/x.jsonl", 1, event(1, event_ts="31/12/2025 14:05")), ("landing/x.jsonl", 2, "{broken")])
+    jobs.convert_landing_files(lines, ledger_df(spark), f"{work}/clean", f"{work}/q", f"{work}/l", "2026-10-01")
+    for recovered in (1, 0):
+        held = jobs.quarantined(spark, f"{work}/q", f"{work}/replayed")
+        replayed = jobs.materialize(jobs.replay_quarantine(held, ("line_id",)))
+        assert jobs.apply_replay(replayed, f"{work}/clean", f"{work}/replayed", "2026-10-02") == recovered
+    assert [r.event_ts for r in spark.read.parquet(f"{work}/clean").collect()] == [dt.datetime(2025, 12, 31, 14, 5)]
+    assert [r.raw_line for r in jobs.quarantined(spark, f"{work}/q", f"{work}/replayed").collect()] == ["{broken"]
+
+
+def test_restart_with_more_files_keeps_every_line_once(spark, work):
+    first = [("landing/a.jsonl", 1, event(1)), ("landing/a.jsonl", 2, "{broken")]
+    more = [("landing/b.jsonl", 1, event(2)), ("landing/b.jsonl", 2, "[]")]
+    roots = f"{work}/clean", f"{work}/q", f"{work}/l"
+    jobs.convert_landing_files(lines_df(spark, first), ledger_df(spark), *roots, "2026-10-01", commit=False)
+    jobs.convert_landing_files(lines_df(spark, first + more), ledger_df(spark), *roots, "2026-10-02")
+    assert sorted(r.event_id for r in spark.read.parquet(roots[0]).collect()) == ["id-1", "id-2"]
+    assert sorted(r.raw_line for r in spark.read.parquet(roots[1]).collect()) == ["[]", "{broken"]
+    converted = jobs.pending_converted(spark, roots[0], ledger_df(spark))
+    one = converted.where("event_id = 'id-1'")
+    jobs.load_converted_files(one, ledger_df(spark), f"{work}/raw", f"{work}/ll", "2026-10-02 00:00:00", commit=False)
+    jobs.load_converted_files(converted, ledger_df(spark), f"{work}/raw", f"{work}/ll", "2026-10-02 00:00:00")
+    assert sorted(r.event_id for r in spark.read.parquet(f"{work}/raw").collect()) == ["id-1", "id-2"]
+
+
+@pytest.mark.parametrize(
+    "line, malformed",
+    [
+        ('{"event_id": "a"}', False), ('{"event_id": "a"}\t', False), (' {"event_id": "a"}\r', False), ("{}", False),
+        ('{"event_id": "a"}{"event_id": "b"}', True), ('{"event_id": "a"},{"event_id": "b"}', True),
+        ('{"event_id": "a"} b}', True), ('{"event_id": "a"}]', True), ('{"event_id": "a"}] [{}', True),
+        ('{"event_id": "a"', True), ("[]", True), ("1", True), ("null", True), ("", True), (" ", True), (None, True),
+    ],
+)
+def test_a_line_is_one_complete_object(spark, line, malformed):
+    from wardline.operators.validate import scan_json_lines
+
+    lines = spark.createDataFrame([("f", 1, line)], "file_path string, line_no int, line string")
+    row = scan_json_lines(lines).first()
+    assert (row.malformed, row.event_id) == (malformed, None if malformed or line == "{}" else "a")
+
+
+def test_a_last_blank_line_counts_and_names_may_have_blanks(spark, work):
+    folder = f"{work}/odd names"
+    os.makedirs(folder)
+    with open(f"{folder}/f 1.jsonl", "w", encoding="utf-8") as fh:
+        fh.write("a\n\n")
+    from wardline.sources.landing import read_landing_split
+
+    assert read_landing(spark, folder).count() == read_landing_split(spark, folder).count() == 2
+    pending = jobs.pending_landing(spark, folder, ledger_df(spark))
+    seen = pending.select(F.col("file_path").alias("filepath")).distinct()
+    assert pending.count() == 2 and jobs.pending_landing(spark, folder, seen).count() == 0
 
 
 def test_rebuilds_publish_identical_versions(spark, work):

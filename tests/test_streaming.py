@@ -13,6 +13,7 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import normalize
@@ -20,7 +21,7 @@ from wardline.plans import jobs, models
 from wardline.plans.incremental import publish_marts, read_marts
 from wardline.schemas import LEDGER_SCHEMA, RAW_SCHEMA
 from wardline.sources.landing import read_landing, stream_landing
-from wardline.sources.sinks import read_raw
+from wardline.sources.sinks import read_ledger, read_raw
 from wardline.streaming import refresh
 from wardline.streaming.ingest import run_ingest
 
@@ -110,3 +111,65 @@ def test_streamed_milestones_and_dedup_equal_batch(spark):
     )
     query.awaitTermination()
     assert normalize(refresh.staged_with_updates(empty, f"{work}/updates").collect()) == normalize(staged.collect())
+
+
+class Stopped(Exception):
+    """Raised by the tests where a run is to end early."""
+
+
+def _hook_that_stops_once(hook):
+    calls = []
+
+    def on_batch(rows, name):
+        calls.append(name)
+        if len(calls) == 1:
+            raise Stopped
+        hook(rows, name)
+
+    return on_batch
+
+
+def test_restart_after_a_stop_in_the_hook_refreshes_the_marts(spark):
+    work = tempfile.mkdtemp(prefix="wardline-stream-")
+    land(f"{work}/landing")
+    publish_marts(spark, f"{work}/marts", jobs.ed_marts(spark.createDataFrame([], RAW_SCHEMA)))
+    hook = _hook_that_stops_once(refresh.mart_refresher(f"{work}/marts"))
+
+    def ingest():
+        run_ingest(
+            stream_landing(spark, f"{work}/landing"), read_ledger(spark, f"{work}/ledger"), f"{work}/raw",
+            f"{work}/quarantine", f"{work}/ledger", f"{work}/checkpoint", run_date="2026-10-01", on_batch=hook,
+        )
+
+    with pytest.raises(Exception, match="Stopped"):
+        ingest()
+    ingest()
+    full = jobs.ed_marts(read_raw(spark, f"{work}/raw"))
+    assert full["stg_ed_events"].count() > 0
+    for name, table in read_marts(spark, f"{work}/marts").items():
+        assert normalize(table.collect()) == normalize(full[name].collect())
+
+
+def test_milestones_follow_an_event_that_moves_although_the_refresh_stopped(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="wardline-stream-")
+    t = dt.datetime(2026, 9, 1, 10)
+
+    def delivery(attendance, recorded):
+        return spark.createDataFrame([("e1", attendance, "P1", "ARRIVAL", t, recorded, "SYS", "Ann", "f", t)], RAW_SCHEMA)
+
+    roots = f"{work}/staged", f"{work}/milestones"
+    refresh.seed_milestones(models.stg_ed_events(delivery("A", t)), *roots)
+    moved = delivery("B", t + dt.timedelta(hours=1))
+    write = refresh.write_run
+
+    def stop_before_milestones(rows, root, *args):
+        if root == roots[1]:
+            raise Stopped
+        write(rows, root, *args)
+
+    monkeypatch.setattr(refresh, "write_run", stop_before_milestones)
+    with pytest.raises(Stopped):
+        refresh.milestone_refresher(*roots)(moved, "stream-1")
+    monkeypatch.setattr(refresh, "write_run", write)
+    refresh.milestone_refresher(*roots)(moved, "stream-1")
+    assert [r.attendance_id for r in refresh.current_milestones(spark, roots[1]).collect()] == ["B"]

@@ -42,7 +42,8 @@ def run_fingerprint(files: DataFrame, path_col: str = "file_path") -> str | None
     if row is None or row["n"] == 0:
         return None
     text = f"{row['n']}:{row['h1']}:{row['h2']}"
-    return hashlib.sha256(text.encode()).hexdigest()[:24]
+    # Begins with a letter, so that a folder of this name never reads as a number.
+    return "r" + hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
 def ledger_after(ledger: DataFrame, finished: DataFrame, path_col: str = "file_path") -> DataFrame:

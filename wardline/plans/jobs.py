@@ -1,10 +1,10 @@
 """Batch runs of the pipeline: convert landed files, load converted files, build the marts.
 
-Each run is restartable. Data is written first, under a partition named by
-the run's file fingerprint, and the run's files are recorded in the ledger
-only after every write succeeded. A run stopped between the two therefore
-repeats on the same files, under the same name, and overwrites its partial
-output: no event is lost and none is doubled.
+Each run is restartable. It notes its files, writes their data under a partition
+of its own name, and records the files in the ledger only after every write
+succeeded. A run stopped in between is repeated with the same files under the same
+name, and overwrites its partial output: no event is lost and none is doubled,
+also if more files have arrived meanwhile.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardline.functions.timestamps import date_parts, ntz_literal, parse_day_first_minute, parse_event_time, utc_now
-from wardline.operators.ledger import new_files, run_fingerprint, unprocessed
+from wardline.operators.ledger import unprocessed
 from wardline.operators.quality import raise_on_failures
 from wardline.operators.validate import validate_lines
 from wardline.plans import models
@@ -25,7 +25,7 @@ from wardline.plans.checks import check_report
 from wardline.schemas import DATE_PARTS, EVENT_FIELDS, EVENT_SCHEMA, LANDING_LINE_SCHEMA, RAW_FIELDS
 from wardline.sources.landing import list_files, read_landing
 from wardline.sources import versions
-from wardline.sources.sinks import RUN, commit_ledger, write_run
+from wardline.sources.sinks import RUN, commit_ledger, open_runs, read_ledger, write_run
 
 
 CONVERTED_SCHEMA = T.StructType(
@@ -60,7 +60,7 @@ def quarantine_rows(validated: DataFrame, run_date: str, keep: tuple[str, ...] =
 
 @dataclass
 class ConversionRun:
-    """What a conversion run did: its name (None when idle) and its batch counts."""
+    """What a conversion did: the name of its last run (None when idle) and counts of all its runs."""
 
     run_id: str | None
     new_files: int
@@ -88,30 +88,31 @@ def convert_landing_files(
     or a run without valid rows, after writing its quarantine.
     """
     pending = unprocessed(lines, convert_ledger, "file_path")
-    run_id = run_fingerprint(pending, "file_path")
-    if run_id is None:
-        if strict:
-            raise ValueError("no new landed files to convert")
-        return ConversionRun(None, 0, 0, 0)
-
-    validated = validate_lines(pending, max_bytes=max_bytes).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = validated.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if("valid").alias("valid"),
-            F.count_distinct("file_path").alias("files"),
-        ).first()
-        if counts["valid"] > 0:
-            write_run(clean_rows(validated, run_date), clean_root, run_id, DATE_PARTS)
-        if counts["rows"] > counts["valid"]:
-            write_run(quarantine_rows(validated, run_date), quarantine_root, run_id, DATE_PARTS)
-        if commit:
-            commit_ledger(pending.select("file_path"), ledger_root, run_id)
-    finally:
-        validated.unpersist()
-    if strict and counts["valid"] == 0:
+    done = ConversionRun(None, 0, 0, 0)
+    for run_id, date, rows in open_runs(pending, "file_path", ledger_root, run_date):
+        validated = validate_lines(rows, max_bytes=max_bytes).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            counts = validated.agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if("valid").alias("valid"),
+                F.count_distinct("file_path").alias("files"),
+            ).first()
+            if counts["valid"] > 0:
+                write_run(clean_rows(validated, date), clean_root, run_id, DATE_PARTS)
+            if counts["rows"] > counts["valid"]:
+                write_run(quarantine_rows(validated, date), quarantine_root, run_id, DATE_PARTS)
+            if commit:
+                commit_ledger(validated.select("file_path"), ledger_root, run_id)
+        finally:
+            validated.unpersist()
+        done = ConversionRun(
+            run_id, done.new_files + counts["files"], done.rows + counts["rows"], done.valid_rows + counts["valid"]
+        )
+    if strict and done.run_id is None:
+        raise ValueError("no new landed files to convert")
+    if strict and done.valid_rows == 0:
         raise ValueError("no valid rows in the new landed files")
-    return ConversionRun(run_id, counts["files"], counts["rows"], counts["valid"])
+    return done
 
 
 def batch_guards(lines: DataFrame, convert_ledger: DataFrame) -> DataFrame:
@@ -142,8 +143,9 @@ def batch_guards(lines: DataFrame, convert_ledger: DataFrame) -> DataFrame:
 
 
 def new_paths(listing: DataFrame, ledger: DataFrame) -> list[str]:
-    """Paths of listed files absent from the ledger (the driver receives only file names)."""
-    return [r.file_path for r in new_files(listing, ledger).collect()]
+    """Where the listed files absent from the ledger lie (the driver receives only their paths)."""
+    done = ledger.select(F.col("filepath").alias("file_path"))
+    return [r.path for r in listing.join(done, "file_path", "left_anti").select("path").collect()]
 
 
 def pending_landing(spark: SparkSession, landing_root: str, convert_ledger: DataFrame) -> DataFrame:
@@ -201,14 +203,14 @@ def load_converted_files(
     from it are loaded again. ``commit=False`` stops before the ledger update.
     """
     pending = unprocessed(converted, load_ledger, "converted_file")
-    run_id = run_fingerprint(pending, "converted_file")
-    if run_id is None:
-        return LoadRun(None, 0)
-    write_run(stamp_lineage(pending, ingestion_ts), raw_root, run_id)
-    if commit:
-        commit_ledger(pending.select("converted_file"), ledger_root, run_id, "converted_file")
-    rows = converted.sparkSession.read.parquet(raw_root).where(F.col(RUN) == run_id).count()
-    return LoadRun(run_id, rows)
+    done = LoadRun(None, 0)
+    for run_id, _, files in open_runs(pending, "converted_file", ledger_root):
+        write_run(stamp_lineage(files, ingestion_ts), raw_root, run_id)
+        if commit:
+            commit_ledger(files.select("converted_file"), ledger_root, run_id, "converted_file")
+        rows = converted.sparkSession.read.parquet(raw_root).where(F.col(RUN) == run_id).count()
+        done = LoadRun(run_id, done.rows + rows)
+    return done
 
 
 # ---------------------------------------------------------------------------
@@ -322,15 +324,31 @@ def replay_quarantine(quarantine: DataFrame, keep: tuple[str, ...] = ("source_fi
     return validated.select(*keep, "raw_line", *EVENT_FIELDS, "valid", "reasons")
 
 
-def apply_replay(
-    replayed: DataFrame, clean_root: str, quarantine_root: str, run_id: str, run_date: str
-) -> None:
-    """Append recovered rows as clean; keep the still-bad rows in quarantine under the run."""
-    parts = date_parts(ntz_literal(f"{run_date} 00:00:00"))
-    recovered = replayed.where("valid").select(*EVENT_FIELDS, *[parts[p].alias(p) for p in DATE_PARTS])
-    write_run(recovered, clean_root, f"replay-{run_id}", DATE_PARTS)
-    still_bad = replayed.where(~F.col("valid")).withColumns({p: parts[p] for p in DATE_PARTS})
-    write_run(still_bad, quarantine_root, f"replay-{run_id}", DATE_PARTS)
+def quarantined(spark: SparkSession, quarantine_root: str, replay_ledger: str) -> DataFrame:
+    """Lines still in quarantine: those that conversion wrote there and no replay has recovered.
+
+    ``line_id`` names each line by its file and number.
+    """
+    rows = spark.read.parquet(quarantine_root)
+    rows = rows.withColumn("line_id", F.concat_ws("#", "file_path", "line_no"))
+    return unprocessed(rows, read_ledger(spark, replay_ledger), "line_id")
+
+
+def apply_replay(replayed: DataFrame, clean_root: str, replay_ledger: str, run_date: str) -> int:
+    """Append recovered lines as clean rows and record them; return their number.
+
+    ``replayed`` comes from :func:`quarantined` by :func:`replay_quarantine`
+    with ``line_id`` kept. Quarantine itself isn't rewritten: a line leaves it by
+    being recorded, so replaying twice adds nothing and bad lines stay.
+    """
+    count = 0
+    for run_id, date, lines in open_runs(replayed.where("valid"), "line_id", replay_ledger, run_date):
+        parts = date_parts(ntz_literal(f"{date} 00:00:00"))
+        clean = lines.select(*EVENT_FIELDS, *[parts[p].alias(p) for p in DATE_PARTS])
+        write_run(clean, clean_root, f"replay-{run_id}", DATE_PARTS)
+        commit_ledger(lines.select("line_id"), replay_ledger, run_id, "line_id")
+        count += lines.count()
+    return count
 
 
 __all__ = [
@@ -348,6 +366,7 @@ __all__ = [
     "pending_converted",
     "pending_landing",
     "quarantine_rows",
+    "quarantined",
     "register_views",
     "replay_quarantine",
     "stamp_lineage",

@@ -234,7 +234,7 @@ def patient_version_attendances(spark: SparkSession, sf_dir: str) -> DataFrame:
 def hourly_occupancy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per hour and system: attendances present, arriving and leaving."""
     m = _marts(spark, sf_dir)
-    return analytics.hourly_occupancy(m["fact_ed_attendances"], _departures(m))
+    return analytics.hourly_occupancy(m["fact_ed_attendances"], _departures(m), SNAPSHOT)
 
 
 def distinct_patients_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -316,10 +316,12 @@ def check_batch_guards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def replay_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantined lines re-validated after repairing day-first event times."""
-    replayed = jobs.materialize(jobs.replay_quarantine(read_table(spark, sf_dir, "quarantine_rows")))
     work = new_work_dir(spark, "replay")
-    jobs.apply_replay(replayed, f"{work}/clean", f"{work}/quarantine", "quarantine", RUN_DATE)
-    return replayed
+    # The table has no line numbers, so a line is named by its place in it.
+    rows = read_table(spark, sf_dir, "quarantine_rows").withColumn("line_id", F.monotonically_increasing_id().cast("string"))
+    replayed = jobs.materialize(jobs.replay_quarantine(rows, ("source_filename", "line_id")))
+    jobs.apply_replay(replayed, f"{work}/clean", f"{work}/replayed", RUN_DATE)
+    return replayed.drop("line_id")
 
 
 # ---------------------------------------------------------------------------

@@ -8,13 +8,14 @@ doubling it. Readers drop the run column again so tables keep their schema.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline.operators.ledger import run_fingerprint
 from wardline.schemas import LEDGER_SCHEMA, RAW_FIELDS, RAW_SCHEMA
 
 RUN = "run"
@@ -54,6 +55,31 @@ def commit_ledger(files: DataFrame, root: str, run_id: str, path_col: str = "fil
     write_run(files.select(F.col(path_col).alias("filepath")).distinct(), root, run_id)
 
 
+def open_runs(pending: DataFrame, path_col: str, ledger_root: str, date: str = "") -> Iterator[tuple[str, str, DataFrame]]:
+    """The runs to do for ``pending`` rows: name, date and rows of each.
+
+    A run notes its files beside the ledger before it writes anything. Files
+    noted but still pending belong to a run that was stopped: it is done again
+    first, with its own name, date and files, so it replaces its partial output
+    even if more files have landed since. All other rows form one new run.
+    ``pending`` must hold every row of all files that the ledger lacks.
+    """
+    notes_root = ledger_root.rstrip("/") + "_started"
+    notes = read_or_empty(pending.sparkSession, notes_root, "filepath string, date string, run string").select(
+        F.col("filepath").alias(path_col), "date", RUN
+    )
+    # One row for each stopped run.
+    stopped = pending.select(path_col).distinct().join(notes, path_col).select(RUN, "date").distinct().collect()
+    for run, date_then in sorted(tuple(row) for row in stopped):
+        yield run, date_then, pending.join(notes.where(F.col(RUN) == run).select(path_col), path_col, "left_semi")
+    rest = pending.join(notes.select(path_col), path_col, "left_anti") if stopped else pending
+    new = run_fingerprint(rest, path_col)
+    if new is not None:
+        files = rest.select(F.col(path_col).alias("filepath"), F.lit(date).alias("date")).distinct()
+        write_run(files, notes_root, new)
+        yield new, date, rest
+
+
 def read_converted(spark: SparkSession, root: str) -> DataFrame:
     """Converted rows with the file each came from as ``converted_file``."""
     df = spark.read.parquet(root)

@@ -55,7 +55,7 @@ def make_batch_writer(
     run_date: str | None = None,
     on_batch: BatchHook | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function: write raw and quarantine, then the ledger, then ``on_batch``."""
+    """The ``foreachBatch`` function: write raw and quarantine, call ``on_batch``, then the ledger."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -71,10 +71,11 @@ def make_batch_writer(
             rows = raw_rows(batch, now)
             write_run(rows, raw_root, name)
             write_run(quarantine_rows(batch, day), quarantine_root, name, ["year", "month", "day"])
-            commit_ledger(batch.select("file_path"), ledger_root, name)
             if on_batch is not None:
                 written = batch.sparkSession.read.parquet(raw_root).where(F.col("run") == name)
                 on_batch(written.select(*RAW_FIELDS), name)
+            # Last: a restart skips the files in the ledger, so all their work must be done.
+            commit_ledger(batch.select("file_path"), ledger_root, name)
         finally:
             batch.unpersist()
 

@@ -83,9 +83,7 @@ def start_dedup(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("event_id", "_best.*").select(*STAGED_FIELDS)
-        if not rows.isEmpty():
-            write_run(rows, updates_root, f"batch-{batch_id:09d}")
+        write_run(batch.select("event_id", "_best.*").select(*STAGED_FIELDS), updates_root, f"batch-{batch_id:09d}")
 
     return (
         latest.writeStream.foreachBatch(write_batch)
@@ -114,13 +112,17 @@ def current_rows(
     keys: Sequence[str],
     schema: T.StructType,
     only: DataFrame | None = None,
+    without: str | None = None,
 ) -> DataFrame:
     """The latest update per key across the ``run`` partitions of an update log.
 
     ``schema`` is the log's row layout (without ``run``); ``only`` (a frame of
-    key values) restricts the work to those keys before anything is aggregated.
+    key values) restricts the work to those keys before anything is aggregated;
+    ``without`` names a run to leave out.
     """
     df = read_or_empty(spark, root, _with_run(schema))
+    if without is not None:
+        df = df.where(F.col(RUN) != without)
     if only is not None:
         df = df.join(only.select(*keys).distinct(), list(keys), "left_semi")
     cols = [c for c in df.columns if c != RUN]
@@ -154,8 +156,11 @@ def milestone_refresher(staged_root: str, milestones_root: str) -> Callable[[Dat
         spark = new_raw.sparkSession
         delivered = models.normalize_events(new_raw)
         ids = delivered.select("event_id").distinct()
-        # Materialized now: the log is about to gain this batch's rows.
-        before = materialize(current_rows(spark, staged_root, ["event_id"], STAGED_SCHEMA, only=ids))
+        # Materialized now: the log is about to gain this batch's rows. After a
+        # stop it may already hold them, which doesn't make them earlier ones.
+        before = materialize(
+            current_rows(spark, staged_root, ["event_id"], STAGED_SCHEMA, only=ids, without=run_name)
+        )
         after = materialize(
             latest_per_key(before.unionByName(delivered), ["event_id"], _DELIVERY_ORDER, STAGED_FIELDS)
         )

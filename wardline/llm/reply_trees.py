@@ -56,12 +56,13 @@ def best_branches(messages: DataFrame) -> DataFrame:
     parents, total = step.select("tree", F.col("above").alias("message")).distinct(), step.count()
     steps, reach = [], 1
     while reach <= total and not step.where("above is not null").isEmpty():
-        steps.append(step.where("above is not null").select("tree", "message", "above"))
+        going = step.where("above is not null")
+        steps.append(going.select("tree", "message", "above"))
         upper = step.select("tree", F.col("message").alias("above"), F.col("above").alias("next"), F.col("sum").alias("more"), F.col("length").alias("longer"))
-        step = step.join(upper, ["tree", "above"], "left").select(
-            "tree", "message", F.col("next").alias("above"),
-            (F.col("sum") + F.coalesce("more", F.lit(0.0))).alias("sum"), (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length"),
-        ).checkpoint()
+        further = going.join(upper, ["tree", "above"]).select(
+            "tree", "message", F.col("next").alias("above"), (F.col("sum") + F.col("more")).alias("sum"), (F.col("length") + F.col("longer")).alias("length")
+        )
+        step = step.where("above is null").union(further).checkpoint()
         reach *= 2
     leaves = step.where("above is null").join(parents, ["tree", "message"], "left_anti")
     best = leaves.groupBy("tree").agg(

@@ -62,7 +62,7 @@ def best_branches(messages: DataFrame) -> DataFrame:
         further = going.join(upper, ["tree", "above"]).select(
             "tree", "message", F.col("next").alias("above"), (F.col("sum") + F.col("more")).alias("sum"), (F.col("length") + F.col("longer")).alias("length")
         )
-        step = step.where("above is null").union(further).checkpoint()
+        step = step.where("above is null").unionByName(further).checkpoint()
         reach *= 2
     leaves = step.where("above is null").join(parents, ["tree", "message"], "left_anti")
     best = leaves.groupBy("tree").agg(

@@ -62,6 +62,7 @@ PAIRS = {
     "check_report": (q.check_report, ref.CHECK_REPORT_SQL),
     "error_log": (q.error_log, ref.ERROR_LOG_SQL),
     "daily_attendance_summary": (q.daily_attendance_summary, ref.DAILY_ATTENDANCE_SUMMARY_SQL),
+    "union_batches": (q.union_batches, ref.UNION_BATCHES_SQL),
     "hourly_occupancy": (q.hourly_occupancy, ref.HOURLY_OCCUPANCY_SQL),
     "patient_version_attendances": (q.patient_version_attendances, ref.PATIENT_VERSION_ATTENDANCES_SQL),
 }

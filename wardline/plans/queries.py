@@ -28,6 +28,7 @@ from wardline.plans.incremental import merge_events, publish_marts, read_marts
 from wardline.plans.publish import build_envelopes, publish_json_lines, read_published
 from wardline.schemas import DATE_PARTS, EVENT_FIELDS, EVENT_SCHEMA
 from wardline.session import new_work_dir
+from wardline.sources import sinks
 from wardline.sources.sinks import RUN, read_converted, read_ledger, read_raw
 from wardline.sources.tables import read_table
 
@@ -430,6 +431,13 @@ def _load(spark: SparkSession, sf_dir: str, work: str, converted: DataFrame | No
     )
 
 
+def union_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw and converted events in one table, matched by column name, every row kept."""
+    return sinks.union_batches(_raw(spark, sf_dir), read_table(spark, sf_dir, "converted_events")).select(
+        *EVENT_FIELDS, "source_filename", "ingestion_ts", *DATE_PARTS, "converted_file"
+    )
+
+
 def append_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows one load run appends; an idle run appends, and so returns, nothing."""
     work = new_work_dir(spark, "load")

@@ -610,6 +610,12 @@ from ({FACT_ED_ATTENDANCES_SQL}) where arrival_ts is not null
 group by all
 """
 
+UNION_BATCHES_SQL = """
+select event_id, attendance_id, patient_id, event_type, event_ts, recorded_ts, source_system, patient_name,
+       source_filename, ingestion_ts, year, month, day, converted_file
+from (select * from ed_raw union all by name select * from converted_events)
+"""
+
 ATTENDANCE_STAYS_SQL = f"""
 select f.attendance_id, f.source_system, f.arrival_ts, d.discharge_ts as left_ts,
        d.discharge_method as left_by,

@@ -33,7 +33,8 @@ LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32,}={0,2}")
-SIGNED = re.compile(r"([A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]{2,})\.[A-Za-z0-9_-]*")
+#: Tried only where a part begins, so that a long token without dots is read once.
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(?=(([A-Za-z0-9_-]{10,}+)\.[A-Za-z0-9_-]{2,}+\.[A-Za-z0-9_-]*))")
 PEM = re.compile(r"-----BEGIN ([A-Z ]{0,20})PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
 OPENSSH = b"openssh-key-v1\0"
 
@@ -60,8 +61,8 @@ def _in_token(token: str) -> Iterator[Span]:
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             yield ("private_key", *m.span())
     for m in SIGNED.finditer(token):
-        if is_token_header(_decode(m[1])):
-            yield ("signed_token", *m.span())
+        if is_token_header(_decode(m[2])):
+            yield ("signed_token", *m.span(1))
     for m in ENCODED.finditer(token):
         if is_private_key(_decode(m[0])):
             yield ("private_key", *m.span())

@@ -6,6 +6,10 @@ compared with a leader, the member that shares buckets with most others: copies
 one text resemble it more than each other, and that text meets most company. Work
 grows with the members of a bucket, not with its pairs. Every candidate link is
 verified on the whole texts, and links join documents to classes.
+
+Two members may resemble each other but not the leader. Buckets that still hold
+several classes are therefore split by a second band, and each part is compared
+with a member of its rarest class.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from wardline.llm.dart_minhash import mix, signatures
 
 WORDS = 5
 BANDS, ROWS = 25, 5
+#: How many bands after its own a bucket of several classes is split by.
+SPLITS = 4
 REMEMBERED = 400_000
 
 
@@ -125,6 +131,48 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return members.join(leaders, "bucket").select("a", F.col("id").alias("b")).where("a != b").distinct()
 
 
+def outsider_pairs(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of different classes that share two bands.
+
+    ``texts`` has ``id`` and ``bands``, ``classes`` has ``node`` and ``component``.
+    Each part of a bucket has one leader, so there are at most ``BANDS * SPLITS``
+    pairs for each text.
+    """
+    known = texts.join(classes, texts["id"] == classes["node"], "left").select(
+        "id", F.coalesce("component", "id").alias("class"), "bands"
+    )
+    members = known.select("id", "class", "bands", F.posexplode("bands").alias("band", "bucket"))
+    mixed = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    mixed = mixed.where("low != high").select("bucket").checkpoint()
+    later = [F.get("bands", (F.col("band") + i) % BANDS) for i in range(1, SPLITS + 1)]
+    parts = (
+        members.join(mixed, "bucket", "left_semi")
+        .select("id", "class", F.explode(F.array(*[F.xxhash64("bucket", other) for other in later])).alias("part"))
+        .checkpoint()
+    )
+    chosen = F.min(F.struct(F.xxhash64("part", "id").alias("order"), "id")).alias("chosen")
+    leaders = (
+        parts.groupBy("part", "class").agg(F.count("*").alias("size"), chosen)
+        .groupBy("part").agg(F.min(F.struct("size", "chosen", "class")).alias("leader"), F.count("*").alias("classes"))
+        .where("classes > 1")
+        .select("part", F.col("leader.chosen.id").alias("a"), F.col("leader.class").alias("other"))
+        .checkpoint()
+    )
+    return parts.join(leaders, "part").where("class != other").select("a", F.col("id").alias("b")).distinct()
+
+
+def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` whose texts are alike; ``texts`` has ``id`` and ``text``."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    whole = texts.join(wanted, "id", "left_semi")
+    return (
+        pairs.join(whole.toDF("a", "text_a"), "a")
+        .join(whole.toDF("b", "text_b"), "b")
+        .where(alike("text_a", "text_b", threshold))
+        .select("a", "b")
+    )
+
+
 def duplicate_classes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8
 ) -> DataFrame:
@@ -140,16 +188,9 @@ def duplicate_classes(
         sketches.groupBy("copy").agg(F.min("id").alias("first"), F.first("bands").alias("bands")).checkpoint()
     )
     firsts = copies.where("first is not null").select(F.col("first").alias("id"), "bands")
-    pairs = candidate_pairs(firsts).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    whole = texts.join(wanted, "id", "left_semi")
-    links = (
-        pairs.join(whole.toDF("a", "text_a"), "a")
-        .join(whole.toDF("b", "text_b"), "b")
-        .where(alike("text_a", "text_b", threshold))
-        .select("a", "b")
-    )
-    classes = connected_components(links).checkpoint()
+    classes = connected_components(verified(candidate_pairs(firsts).checkpoint(), texts, threshold)).checkpoint()
+    missed = verified(outsider_pairs(firsts, classes).checkpoint(), texts, threshold)
+    classes = connected_components(classes.toDF("a", "b").union(missed)).checkpoint()
     members = sketches.select("id", "copy").join(copies.select("copy", "first"), "copy")
     return members.join(classes, members["first"] == classes["node"], "left").select(
         F.col("id").alias(id_col), F.coalesce("component", "first").alias("class_id")

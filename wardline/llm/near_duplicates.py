@@ -111,15 +111,19 @@ def alike(one: str, other: str, threshold: float) -> Column:
     return arrow_udf(compare, returnType="boolean")(one, other)
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of each bucket's leader with its other members.
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``bucket``, ``id`` and ``size`` for the members of buckets that hold more than one text.
 
     ``texts`` has ``id`` and ``bands``. Counts are written out before they are
     joined back, so that the join can split large buckets.
     """
     members = texts.select("id", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").checkpoint()
-    members = members.join(sizes, "bucket").checkpoint()
+    return members.join(sizes, "bucket").checkpoint()
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of each bucket's leader with its other members."""
     company = members.groupBy("id").agg(F.sum("size").alias("company"))
     leaders = (
         members.join(company, "id")
@@ -131,22 +135,22 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return members.join(leaders, "bucket").select("a", F.col("id").alias("b")).where("a != b").distinct()
 
 
-def outsider_pairs(texts: DataFrame, classes: DataFrame) -> DataFrame:
+def outsider_pairs(texts: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) of different classes that share two bands.
 
-    ``texts`` has ``id`` and ``bands``, ``classes`` has ``node`` and ``component``.
-    Each part of a bucket has one leader, so there are at most ``BANDS * SPLITS``
-    pairs for each text.
+    ``texts`` has ``id`` and ``bands``, ``members`` their shared buckets, and
+    ``classes`` has ``node`` and ``component``. Each part of a bucket has one
+    leader, so there are at most ``BANDS * SPLITS`` pairs for each text.
     """
-    known = texts.join(classes, texts["id"] == classes["node"], "left").select(
-        "id", F.coalesce("component", "id").alias("class"), "bands"
+    known = members.join(classes, members["id"] == classes["node"], "left").select(
+        "id", "bucket", F.coalesce("component", "id").alias("class")
     )
-    members = known.select("id", "class", "bands", F.posexplode("bands").alias("band", "bucket"))
-    mixed = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    mixed = known.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
     mixed = mixed.where("low != high").select("bucket").checkpoint()
-    later = [F.get("bands", (F.col("band") + i) % BANDS) for i in range(1, SPLITS + 1)]
+    band = F.array_position("bands", F.col("bucket")).cast("int") - 1
+    later = [F.get("bands", (band + i) % BANDS) for i in range(1, SPLITS + 1)]
     parts = (
-        members.join(mixed, "bucket", "left_semi")
+        known.join(mixed, "bucket", "left_semi").join(texts.select("id", "bands"), "id")
         .select("id", "class", F.explode(F.array(*[F.xxhash64("bucket", other) for other in later])).alias("part"))
         .checkpoint()
     )
@@ -188,8 +192,9 @@ def duplicate_classes(
         sketches.groupBy("copy").agg(F.min("id").alias("first"), F.first("bands").alias("bands")).checkpoint()
     )
     firsts = copies.where("first is not null").select(F.col("first").alias("id"), "bands")
-    classes = connected_components(verified(candidate_pairs(firsts).checkpoint(), texts, threshold)).checkpoint()
-    missed = verified(outsider_pairs(firsts, classes).checkpoint(), texts, threshold)
+    shared = shared_buckets(firsts)
+    classes = connected_components(verified(candidate_pairs(shared).checkpoint(), texts, threshold)).checkpoint()
+    missed = verified(outsider_pairs(firsts, shared, classes).checkpoint(), texts, threshold)
     classes = connected_components(classes.toDF("a", "b").union(missed)).checkpoint()
     members = sketches.select("id", "copy").join(copies.select("copy", "first"), "copy")
     return members.join(classes, members["first"] == classes["node"], "left").select(

@@ -7,14 +7,17 @@ one text resemble it more than each other, and that text meets most company. Wor
 grows with the members of a bucket, not with its pairs. Every candidate link is
 verified on the whole texts, and links join documents to classes.
 
-Two members may resemble each other but not the leader. Buckets that still hold
-several classes are therefore split by a second band, and each part is compared
-with a member of its rarest class.
+Two members may resemble each other but not the leader. The members of buckets that
+still hold several classes are therefore searched for every remaining pair. Texts that
+are alike must share one of their rarest runs, so only texts that do are compared;
+that spares texts with a long template in common most comparisons, and loses no pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import chain
+from math import floor, log
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +32,10 @@ from wardline.llm.dart_minhash import mix, signatures
 
 WORDS = 5
 BANDS, ROWS = 25, 5
-#: How many bands after its own a bucket of several classes is split by.
-SPLITS = 4
+#: Runs are counted in so many slots; runs that share one only seem more frequent.
+SLOTS = 1 << 20
+#: How much larger texts of one size class are than those of the class before.
+STEP = 1.05
 REMEMBERED = 400_000
 
 
@@ -135,34 +140,98 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     return members.join(leaders, "bucket").select("a", F.col("id").alias("b")).where("a != b").distinct()
 
 
-def outsider_pairs(texts: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of different classes that share two bands.
+def slot_counts(texts: DataFrame) -> np.ndarray:
+    """How many runs of all ``text`` fall into each slot."""
 
-    ``texts`` has ``id`` and ``bands``, ``members`` their shared buckets, and
-    ``classes`` has ``node`` and ``component``. Each part of a bucket has one
-    leader, so there are at most ``BANDS * SPLITS`` pairs for each text.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, dtype=np.int64)
+        for batch in batches:
+            for part in in_chunks([t or "" for t in batch.column(0).to_pylist()]):
+                total += np.bincount((shingles(part)[0] % SLOTS).astype(np.int64), minlength=SLOTS)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+
+    found = texts.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, dtype=np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rare_keys(runs: np.ndarray, counts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and sides of a text's rarest runs; a text at least ``threshold`` alike has one on the opposite side.
+
+    ``runs`` are distinct. Texts of a and b runs that are alike have at least
+    (a + b) * threshold / (1 + threshold) in common. In an order that holds for all
+    texts, the first common run has all others behind it, so it can't come late.
+    How late depends on the other's size, so there are keys for each pair of size
+    classes, whose sides are -1 and 1, or both 0 within one class.
+    """
+    size = len(runs)
+    if not size:
+        return runs, runs.astype(np.int8)
+    often = counts[(runs % SLOTS).astype(np.int64)]
+    order = np.lexsort((runs, often))
+    runs, often = runs[order], often[order]
+    own = floor(log(size, STEP))
+    keys, sides = [], []
+    for other in range(floor(log(size * threshold, STEP) - 1e-9), floor(log(size / threshold, STEP) + 1e-9) + 1):
+        common = (size + STEP**other) * threshold / (1 + threshold)
+        places = max(floor(size - common * (1 - 1e-9)) + 1, 0)
+        # A run that was counted once is in no other text.
+        rare = runs[:places][often[:places] > 1]
+        keys.append(mix(rare + np.uint64((min(own, other) + 100) * 10_000 + max(own, other) + 100)))
+        sides.append(np.full(len(rare), np.sign(own - other), dtype=np.int8))
+    return np.concatenate(keys), np.concatenate(sides)
+
+
+def keyed(text_col: str, counts: np.ndarray, threshold: float) -> Column:
+    """Column function: the :func:`rare_keys` of each text."""
+
+    def find(texts: pa.Array) -> pa.Array:
+        found = []
+        for part in in_chunks([t or "" for t in texts.to_pylist()]):
+            runs, owners = shingles(part)
+            for own in np.split(runs, np.searchsorted(owners, np.arange(1, len(part)))):
+                found.append(rare_keys(np.unique(own), counts, threshold))
+        ends = np.cumsum([0, *(len(keys) for keys, _ in found)], dtype=np.int32)
+        flat = [np.concatenate(part) for part in zip(*found, strict=True)] or [np.empty(0), np.empty(0)]
+        fields = [pa.array(flat[0].astype(np.int64)), pa.array(flat[1].astype(np.int8))]
+        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(fields, names=["key", "side"]))
+
+    find.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return arrow_udf(find, returnType="array<struct<key:bigint,side:tinyint>>")(text_col)
+
+
+def outsider_pairs(texts: DataFrame, members: DataFrame, classes: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Pairs (``a``, ``b``) of different classes that may be alike, from buckets of several classes.
+
+    ``texts`` has ``id`` and ``text``, ``members`` their shared buckets, and
+    ``classes`` has ``node`` and ``component``. No pair that is alike is missing.
     """
     known = members.join(classes, members["id"] == classes["node"], "left").select(
         "id", "bucket", F.coalesce("component", "id").alias("class")
     )
     mixed = known.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
     mixed = mixed.where("low != high").select("bucket").checkpoint()
-    band = F.array_position("bands", F.col("bucket")).cast("int") - 1
-    later = [F.get("bands", (band + i) % BANDS) for i in range(1, SPLITS + 1)]
-    parts = (
-        known.join(mixed, "bucket", "left_semi").join(texts.select("id", "bands"), "id")
-        .select("id", "class", F.explode(F.array(*[F.xxhash64("bucket", other) for other in later])).alias("part"))
+    searched = known.join(mixed, "bucket", "left_semi").select("id", "class").distinct().checkpoint()
+    whole = texts.select("id", "text").join(searched, "id").checkpoint()
+    keys = whole.select("id", "class", F.inline(keyed("text", slot_counts(whole), threshold))).checkpoint()
+    # Members of a key's largest class needn't meet each other, only the outsiders.
+    largest = (
+        keys.groupBy("key", "class").agg(F.count("*").alias("size"), F.min("side").alias("low"), F.max("side").alias("high"))
+        .groupBy("key").agg(
+            F.max(F.struct("size", "class")).alias("largest"), F.count("*").alias("classes"),
+            F.min("low").alias("low"), F.max("high").alias("high"),
+        )
+        .where("classes > 1 and low = -high").select("key", F.col("largest.class").alias("largest"))
         .checkpoint()
     )
-    chosen = F.min(F.struct(F.xxhash64("part", "id").alias("order"), "id")).alias("chosen")
-    leaders = (
-        parts.groupBy("part", "class").agg(F.count("*").alias("size"), chosen)
-        .groupBy("part").agg(F.min(F.struct("size", "chosen", "class")).alias("leader"), F.count("*").alias("classes"))
-        .where("classes > 1")
-        .select("part", F.col("leader.chosen.id").alias("a"), F.col("leader.class").alias("other"))
-        .checkpoint()
+    shared = keys.join(largest, "key").checkpoint()
+    outsiders = shared.where("class != largest").select(
+        "key", F.negative("side").cast("tinyint").alias("side"), F.col("id").alias("a"), F.col("class").alias("other")
     )
-    return parts.join(leaders, "part").where("class != other").select("a", F.col("id").alias("b")).distinct()
+    once = (F.col("class") == F.col("largest")) | (F.col("a") < F.col("id"))
+    return outsiders.join(shared, ["key", "side"]).where((F.col("class") != F.col("other")) & once).select("a", F.col("id").alias("b")).distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -194,7 +263,7 @@ def duplicate_classes(
     firsts = copies.where("first is not null").select(F.col("first").alias("id"), "bands")
     shared = shared_buckets(firsts)
     classes = connected_components(verified(candidate_pairs(shared).checkpoint(), texts, threshold)).checkpoint()
-    missed = verified(outsider_pairs(firsts, shared, classes).checkpoint(), texts, threshold)
+    missed = verified(outsider_pairs(texts, shared, classes, threshold).checkpoint(), texts, threshold)
     classes = connected_components(classes.toDF("a", "b").union(missed)).checkpoint()
     members = sketches.select("id", "copy").join(copies.select("copy", "first"), "copy")
     return members.join(classes, members["first"] == classes["node"], "left").select(

@@ -32,10 +32,19 @@ ASSIGN = re.compile(
 LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+HEX_OF_ANY_CASE = re.compile(r"[0-9A-Fa-f]{24,}")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32,}={0,2}")
 #: Tried only where a part begins, so that a long token without dots is read once.
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(?=(([A-Za-z0-9_-]{10,}+)\.[A-Za-z0-9_-]{2,}+\.[A-Za-z0-9_-]*))")
-PEM = re.compile(r"-----BEGIN ([A-Z ]{0,20})PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
+#: Line breaks may be written as escapes, and header lines may come first.
+PEM = re.compile(
+    r"-----BEGIN ([A-Z ]{0,20})PRIVATE KEY-----(?:\s|\\+[nrt])*+"
+    r"((?:[A-Za-z-]{1,40}:\x20?[A-Za-z0-9,-]{1,200}+(?:\s|\\+[nrt])++){0,8})"
+    r"([A-Za-z0-9+/=\s\\]++)-----END \1PRIVATE KEY-----"
+)
+ESCAPES = re.compile(r"\\+[nrt]|[\s\\]+")
+#: Object ids of password-based encryption begin with these bytes (PKCS #5 and #12).
+BY_PASSWORD = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 OPENSSH = b"openssh-key-v1\0"
 
 Span = tuple[str, int, int]
@@ -50,7 +59,7 @@ def find_spans(text: str) -> list[Span]:
         for kind, start, end in _in_token(token[0]):
             found.add((kind, token.start() + start, token.start() + end))
     if "PRIVATE KEY-----" in text:
-        found.update(("private_key", *m.span()) for m in PEM.finditer(text) if is_private_key(_decode("".join(m[2].split()))))
+        found.update(("private_key", *m.span()) for m in PEM.finditer(text) if _holds_key(m[2], m[3]))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
@@ -60,6 +69,9 @@ def _in_token(token: str) -> Iterator[Span]:
         yield ("hex", *m.span())
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             yield ("private_key", *m.span())
+    for m in HEX_OF_ANY_CASE.finditer(token):
+        if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
+            yield ("private_key", *m.span())
     for m in SIGNED.finditer(token):
         if is_token_header(_decode(m[2])):
             yield ("signed_token", *m.span(1))
@@ -68,6 +80,12 @@ def _in_token(token: str) -> Iterator[Span]:
             yield ("private_key", *m.span())
 
 
+def _holds_key(headers: str, body: str) -> bool:
+    """Whether a PEM body is a key; one encrypted as its headers say is only known to be whole blocks."""
+    raw = _decode(ESCAPES.sub("", body))
+    return is_private_key(raw) or ("ENCRYPTED" in headers and len(raw) >= 16 and len(raw) % 8 == 0)
+
+
 def _decode(text: str) -> bytes:
     """Bytes of a base64 text of either alphabet, padded or not; empty if it is none."""
     plain = text.rstrip("=").replace("-", "+").replace("_", "/")
@@ -92,8 +110,9 @@ def is_private_key(raw: bytes) -> bool:
     """Whether the bytes are a DER or OpenSSH private key, by their nested lengths.
 
     A DER private key is one sequence of elements that fill it exactly, the
-    first being a small version number; an OpenSSH one begins with its name and
-    four fields, each after its length.
+    first being a small version number, or if it is encrypted, the password-based
+    method before the encrypted bytes; an OpenSSH one begins with its name and four
+    fields, each after its length.
     """
     if raw.startswith(OPENSSH):
         at = len(OPENSSH)
@@ -104,6 +123,9 @@ def is_private_key(raw: bytes) -> bool:
     if outer is None or len(outer) != 1 or outer[0][0] != 0x30:
         return False
     inner = _elements(outer[0][1])
+    if inner and [tag for tag, _ in inner] == [0x30, 0x04]:
+        method = _elements(inner[0][1])
+        return bool(method) and method[0][0] == 0x06 and method[0][1].startswith(BY_PASSWORD)
     return bool(inner) and len(inner) >= 3 and inner[0][0] == 0x02 and inner[0][1] in (b"\0", b"\1")
 
 

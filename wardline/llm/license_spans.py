@@ -4,8 +4,8 @@ Every run of three words of a text is hashed and joined to the places where the
 known notices have the same run. A copied notice yields many hits whose distance,
 place in the text minus place in the notice, is equal: they lie on one diagonal.
 Added or missing words move it a little, so neighbouring diagonals are merged.
-What remains is verified: a phrase must stand in the text word by word, a longer
-notice must be covered for the most part.
+What remains is verified: a phrase must stand in the text word by word; of a longer
+notice most words must be there in order, and those that tell its version all.
 """
 
 from __future__ import annotations
@@ -22,11 +22,15 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 @dataclass(frozen=True)
 class Notice:
-    """A license text of 3 to 60 words in lower case; a ``phrase`` must be found word by word."""
+    """A license text of 3 to 60 words in lower case; a ``phrase`` must be found word by word.
+
+    ``needed`` is a part of other notices' texts that must be found so, because it tells versions apart.
+    """
 
     label: str
     text: str
     phrase: bool = False
+    needed: str = ""
 
 
 #: Short phrases, and the opening words of common license notices.
@@ -34,13 +38,13 @@ NOTICES = (
     Notice("mit", "under the mit license", phrase=True),
     Notice("apache-2", "apache license version 2", phrase=True),
     Notice("cc-by-nc", "cc by nc", phrase=True),
-    Notice("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    Notice("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", needed="version 2"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     Notice("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    Notice("gpl-3", "licensed under the gnu general public license version 3"),
+    Notice("gpl-3", "licensed under the gnu general public license version 3", needed="version 3"),
     Notice("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    Notice("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    Notice("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", needed="2 0"),
 )
 
 
@@ -59,14 +63,21 @@ def word_runs(words: str) -> Column:
     return F.transform(starts, lambda word, i: F.xxhash64(word, *[F.get(F.col(words), i + j) for j in range(1, RUN)]))
 
 
+def _lettered(words: Column, notice_words: Column) -> Column:
+    """A letter for each word: its first place in the notice, or 0 for other words."""
+    return F.array_join(F.transform(words, lambda w: F.char(F.array_position(notice_words, w) + ord("0"))), "")
+
+
 def _places(spark: SparkSession, notices: tuple[Notice, ...]) -> DataFrame:
     """Where each notice has which run: a few hundred rows for any corpus."""
-    rows = [(i, n.label, n.text, n.phrase) for i, n in enumerate(notices)]
-    known = spark.createDataFrame(rows, "notice int, label string, notice_text string, phrase boolean")
+    rows = [(i, n.label, n.text, n.phrase, n.needed) for i, n in enumerate(notices)]
+    known = spark.createDataFrame(rows, "notice int, label string, notice_text string, phrase boolean, needed string")
     return (
         known.withColumn("notice_words", F.split("notice_text", " "))
         .withColumn("runs", F.size("notice_words") - (RUN - 1))
-        .select("notice", "label", "phrase", "notice_words", "runs", F.posexplode(word_runs("notice_words")).alias("place", "run"))
+        .withColumn("letters", _lettered(F.col("notice_words"), F.col("notice_words")))
+        .withColumn("needed", _lettered(F.array_remove(F.split("needed", " "), ""), F.col("notice_words")))
+        .select("notice", "label", "phrase", "notice_words", "runs", "letters", "needed", F.posexplode(word_runs("notice_words")).alias("place", "run"))
     )
 
 
@@ -80,7 +91,7 @@ def find_notices(
     """One row per input row: its id, ``n_words`` and ``spans``.
 
     Each span has ``first_word`` and ``last_word`` (counted from 0), ``label``,
-    ``phrase`` and ``covered``, the share of the notice that was found. Null and
+    ``phrase`` and ``covered``, the share of the notice's words that are unchanged. Null and
     short texts have no spans. Repeated rows stay repeated, an empty table gives
     no rows, and other columns are ignored.
     """
@@ -90,25 +101,43 @@ def find_notices(
         *[F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias(name) for seed, name in enumerate(("k1", "k2"))],
     )
     row, diagonal = ["k1", "k2"], F.col("at") - F.col("place")
+    notice = ["notice", "label", "phrase", "runs", "letters", "needed"]
+    length = F.col("runs") + (RUN - 1)
+    # So many words may be changed, added or missing; the small number makes up for rounding.
+    changes = F.floor(length * (1 - coverage) + 1e-9).cast("int")
+    # The text from where the notice would begin, with room for added words.
+    begin = F.greatest(diagonal, F.lit(0))
+    room = F.slice("words", begin + 1, F.least(diagonal, F.lit(0)) + length + changes)
     runs = texts.select("k1", "k2", "words", F.posexplode(word_runs("words")).alias("at", "run"))
     hits = runs.join(F.broadcast(_places(docs.sparkSession, notices)), "run").select(
-        *row, "notice", "label", "phrase", "runs", diagonal.alias("diagonal"), "at", "place",
+        *row, *notice, diagonal.alias("diagonal"), "at", "place",
+        F.when(~F.col("phrase"), _lettered(room, F.col("notice_words"))).alias("near"),
         (F.slice("words", F.greatest(diagonal, F.lit(0)) + 1, F.size("notice_words")) == F.col("notice_words")).alias("exact"),
     )
     # A bit for each run of the notice: counting a hit twice changes nothing.
-    lines = hits.groupBy(*row, "notice", "label", "phrase", "runs", "diagonal").agg(
+    lines = hits.groupBy(*row, *notice, "diagonal").agg(
+        F.first("near").alias("near"),
         F.bit_or(F.expr("shiftleft(1L, place)")).alias("found"),
         F.min("at").alias("first"), F.max("at").alias("last"), F.max("exact").alias("exact"),
     )
     # Phrases stay apart; other diagonals join the one before if it is at most three words away.
     along = Window.partitionBy(*row, "notice").orderBy("diagonal")
     apart = F.coalesce(F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(along) > 3), F.lit(True))
+    # From the begin by the first hit's diagonal to the end by the last one's.
+    passage = F.substr("near", F.lit(1), length + F.col("last_diagonal") - F.greatest("first_diagonal", F.lit(0)))
+    unchanged = 1 - F.levenshtein("passage", "letters") / length
     merged = (
         lines.withColumn("apart", apart.cast("int")).withColumn("line", F.sum("apart").over(along))
-        .groupBy(*row, "notice", "label", "phrase", "runs", "line")
-        .agg(F.bit_or("found").alias("found"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("exact").alias("exact"))
-        .withColumn("covered", F.bit_count("found") / F.col("runs"))
-        .where(F.when(F.col("phrase"), F.col("exact")).otherwise(F.col("covered") >= coverage))
+        .groupBy(*row, *notice, "line")
+        .agg(
+            F.min_by("near", "first").alias("near"), F.min_by("diagonal", "first").alias("first_diagonal"),
+            F.max_by("diagonal", "last").alias("last_diagonal"), F.bit_or("found").alias("found"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("exact").alias("exact"),
+        )
+        # A changed word breaks three runs at most, so fewer hits can't be enough.
+        .where(F.when(F.col("phrase"), F.col("exact")).otherwise(F.bit_count("found") >= F.col("runs") - RUN * changes))
+        .withColumn("passage", passage)
+        .withColumn("covered", F.when(F.col("phrase"), 1.0).otherwise(unchanged))
+        .where(F.col("phrase") | ((F.col("covered") >= coverage - 1e-9) & F.col("passage").contains(F.col("needed"))))
     )
     span = F.struct(
         F.col("first").cast("bigint").alias("first_word"), (F.col("last") + RUN - 1).cast("bigint").alias("last_word"),

@@ -16,6 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Common suffixes of several parts under which domains are registered.
+SUFFIXES = tuple(
+    f"{kind}.{country}" for country, kinds in {
+        "uk": "ac co gov ltd me net nhs org plc sch", "au": "asn com edu gov id net org", "nz": "ac co geek govt net org school",
+        "jp": "ac ad co ed go gr lg ne or", "kr": "ac co go ne or re", "in": "ac co edu firm gen gov ind net org res",
+        "br": "com edu gov net org", "za": "ac co gov net org web", "cn": "ac com edu gov net org", "tw": "com edu gov idv net org",
+        "hk": "com edu gov idv net org", "sg": "com edu gov net org", "my": "com edu gov net org", "mx": "com edu gob net org",
+        "ar": "com edu gob net org", "co": "com edu gov net org", "tr": "com edu gov net org", "ua": "com edu gov net org",
+        "il": "ac co gov net org", "id": "ac co go or web", "th": "ac co go in or", "pl": "com edu gov net org",
+    }.items() for kind in kinds.split()
+)
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -39,6 +50,16 @@ def fitting_rule(rules: Sequence[str], host: str, path: str) -> Column:
     return found
 
 
+def registered(host: str, suffixes: Sequence[str] = SUFFIXES) -> tuple[Column, Column]:
+    """Registered domain and suffix of a host: the longest of ``suffixes`` that fits, else the last part, and one part more."""
+    domain, suffix = F.substring_index(host, ".", -2), F.substring_index(host, ".", -1)
+    for parts in sorted({s.count(".") + 1 for s in suffixes}):
+        last = F.substring_index(host, ".", -parts)
+        fits = last.isin([s for s in suffixes if s.count(".") + 1 == parts])
+        domain, suffix = F.when(fits, F.substring_index(host, ".", -parts - 1)).otherwise(domain), F.when(fits, last).otherwise(suffix)
+    return domain, suffix
+
+
 def _shrunk(groups: DataFrame, parent: str) -> DataFrame:
     """Replace each group's counts by its posterior: ``good`` and ``bad`` with the prior added, and ``share``.
 
@@ -59,19 +80,20 @@ def _shrunk(groups: DataFrame, parent: str) -> DataFrame:
     )
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """``host`` and ``bound``, the lower bound of its good share, from rows of ``host`` and ``good``.
 
     ``good`` is a boolean, or null for pages without an outcome: their hosts get
-    the bound that their domain, suffix or all pages suggest. The registered
-    domain is taken to be the last two parts of a host and the suffix the last.
+    the bound that their domain, suffix or all pages suggest.
+    ``suffixes`` are those of several parts, such as ``co.uk``.
     """
+    domain, suffix = registered("host", suffixes)
     total = [F.sum("good").alias("good"), F.sum("bad").alias("bad")]
     hosts = (
         outcomes.groupBy("host")
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-        .withColumn("domain", F.substring_index("host", ".", -2))
-        .withColumn("suffix", F.substring_index("host", ".", -1))
+        .withColumn("domain", domain)
+        .withColumn("suffix", suffix)
         .checkpoint()
     )
     every = hosts.agg(*total).first()
@@ -93,6 +115,7 @@ def judge_urls(
     url_col: str = "url",
     good_col: str = "good",
     threshold: float = 0.5,
+    suffixes: Sequence[str] = SUFFIXES,
 ) -> DataFrame:
     """One row per page: its id, ``host``, ``path``, ``rule``, ``bound`` and ``verdict``.
 
@@ -106,7 +129,7 @@ def judge_urls(
         F.col(good_col).cast("boolean").alias("good"),
     )
     # Written out, so that the join can split the pages of a large host.
-    known = host_reputation(parsed.select("host", "good")).checkpoint()
+    known = host_reputation(parsed.select("host", "good"), suffixes).checkpoint()
     verdict = F.when(F.col("rule").isin(*allow), "allow") if allow else F.when(F.lit(False), "allow")
     verdict = verdict.when(F.col("rule").isNotNull(), "block").when(F.col("bound") >= threshold, "allow")
     return (

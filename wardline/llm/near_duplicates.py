@@ -274,8 +274,11 @@ def duplicate_classes(
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """One document of each class, the one with the smallest id, with all its columns.
 
-    Ids must be unique; a row without an id is dropped if its text has another row.
+    Ids may be null, which come last, or repeated: rows are told apart by a number of their own.
     """
-    classes = duplicate_classes(docs, id_col, text_col, threshold)
-    kept = classes.where(F.col(id_col) == F.col("class_id")).select(id_col).checkpoint()
-    return docs.join(kept, id_col, "left_semi").select(docs.columns)
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    classes = duplicate_classes(rows, "_row", text_col, threshold)
+    order = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    first = rows.select("_row", id_col).join(classes, "_row").groupBy("class_id").agg(F.min(order).alias("first"))
+    kept = first.select(F.col("first.row").alias("_row")).checkpoint()
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

@@ -36,3 +36,11 @@ def test_conversations_are_read_back_whole(spark):
     row = formatted.select(read_turns("formatted").alias("turns"), read_loss("formatted", "loss").alias("loss")).first()
     assert [tuple(t) for t in row.turns] == [("assistant", "\n\n")] and row.loss == "\n\n"
     assert queries.conversation_digests(df.limit(0)).count() == 0
+
+
+def test_turns_without_a_conversation_form_one(spark):
+    # Made up for the test.
+    turns = [(None, 0, "user", "hello"), (None, 1, "assistant", "good day"), (1, 0, "user", "hi")]
+    df = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+    got = {r.conv_id: tuple(r)[1:5] for r in queries.conversation_digests(df).collect()}
+    assert got == {c: plain.turns([t[1:] for t in turns if t[0] == c]) for c in (None, 1)}

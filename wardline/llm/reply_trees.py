@@ -48,8 +48,10 @@ def best_branches(messages: DataFrame) -> DataFrame:
     A branch runs from a root to a message without replies; the mean score
     decides, then the length, then the smaller leaf number. A parent that isn't
     in the tree counts as none. Messages that reply to each other in a circle
-    have no root and are left out.
+    have no root and are left out. Messages without a tree form one of their own.
     """
+    # Unlike a plain null, a struct that holds one is equal to its like in joins.
+    messages = messages.withColumn("tree", F.struct("tree"))
     step = messages.select("tree", "message", F.col("parent").alias("above"), F.coalesce("score", F.lit(0.0)).alias("sum"), F.lit(1).alias("length"))
     known = messages.select("tree", F.col("message").alias("above"), F.lit(True).alias("known"))
     step = step.join(known, ["tree", "above"], "left").withColumn("above", F.when(F.col("known"), F.col("above"))).drop("known").checkpoint()
@@ -73,7 +75,7 @@ def best_branches(messages: DataFrame) -> DataFrame:
     for power, jump in enumerate(steps):
         further = branch.join(jump, ["tree", "message"]).select("tree", F.col("above").alias("message"), (F.col("distance") + 2**power).alias("distance"))
         branch = branch.union(further).checkpoint()
-    return branch
+    return branch.withColumn("tree", F.col("tree.tree"))
 
 
 def format_conversations(messages: DataFrame) -> DataFrame:
@@ -82,8 +84,10 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     ``messages`` has tree, message (unique in a tree), parent, score, role and
     text. Spans hold the texts of assistant turns as code points of the output,
     the end exclusive. Null roles and texts are empty, line breaks in roles become
-    blanks, and an empty table gives no rows.
+    blanks, and an empty table gives no rows. Messages without a tree form one
+    conversation.
     """
+    messages = messages.withColumn("tree", F.struct("tree"))
     role = F.translate(escaped(F.coalesce("role", F.lit(""))), "\n", " ")
     turns = messages.join(best_branches(messages), ["tree", "message"]).select(
         "tree", "distance", (F.col("role") == "assistant").alias("learnt"),
@@ -96,7 +100,7 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     turns = turns.withColumn("span", F.when(F.col("learnt"), span))
     parts = F.sort_array(F.collect_list(F.struct(F.negative("distance").alias("place"), "turn", "span")))
     return turns.groupBy("tree").agg(parts.alias("parts")).select(
-        "tree",
+        "tree.tree",
         F.array_join("parts.turn", "").alias("formatted"),
         F.filter("parts.span", lambda s: s.isNotNull()).alias("loss"),
     )

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from wardline.llm import (
     byte_bpe,
+    conversation_trie,
+    hard_negatives,
     license_spans,
     near_duplicates,
     packing,
@@ -18,10 +20,12 @@ from wardline.llm import (
     reply_trees,
     secrets,
     top_k,
+    token_store,
     toxicity,
     url_reputation,
 )
-from wardline.session import checkpoint_root
+from wardline.llm.digests import list_digests
+from wardline.session import checkpoint_root, new_work_dir
 from wardline.sources.tables import read_table
 
 
@@ -144,10 +148,43 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.duplicate_classes(read_table(spark, folder, "documents"))
 
 
+def in_steps(embeddings: DataFrame) -> DataFrame:
+    """Rows whose vector is whole and finite, with ``id`` and ``vector``, which is in steps of 1/256."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    scaled = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    return embeddings.where(finite).withColumns({"id": F.col("vec_id"), "vector": scaled})
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best vectors by inner product for every fiftieth vector, in steps of 1/256."""
-    scaled = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = read_table(spark, folder, "embeddings").where(finite).select(F.col("vec_id").alias("id"), scaled.alias("vector"))
+    vectors = in_steps(read_table(spark, folder, "embeddings"))
     found = top_k.top_k(vectors, vectors.where("id % 50 = 0"), k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and a checksum of its ids, as read back from binary files by its key."""
+    store = new_work_dir(spark, "tokens")
+    docs = read_table(spark, folder, "documents")
+    token_store.write_tokens(docs, store)
+    return token_store.read_tokens(docs, store).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every node of the trie of ``conversations``, with a digest of those that end there."""
+    checkpoint_root(turns.sparkSession)
+    trie = conversation_trie.build_trie(turns, conversations)
+    ends = list_digests(trie.ends.select(F.col("node").alias("key"), F.col("conv").alias("value")))
+    return trie.nodes.join(ends.withColumnRenamed("key", "node"), "node", "left").select(
+        F.col("conv").alias("conv_id"), "depth", F.col("parent_conv").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves",
+        "saved_tokens", F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def misleading_vectors(embeddings: DataFrame) -> DataFrame:
+    """The hardest negatives of every hundredth vector, for each of its five positives."""
+    checkpoint_root(embeddings.sparkSession)
+    vectors = in_steps(embeddings)
+    return hard_negatives.mine_negatives(vectors, vectors.where("id % 100 = 0"))

@@ -16,7 +16,7 @@ always cut this way, whatever their number, so plans are the same at every size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -128,3 +128,33 @@ def _scan(
     return out.withColumn(name, F.coalesce("_near", "_carry").getField("v")).drop(
         "_box", "_near", "_carry", _KEY
     )
+
+
+# How a running total aggregates values, and how it joins two partial results.
+SUM = (F.sum, lambda a, b: a + b)
+XOR = (F.bit_xor, lambda a, b: a.bitwiseXOR(b))
+
+
+def running_totals(
+    segmented: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, tuple[tuple, Column]]
+) -> DataFrame:
+    """Add, for each name in ``totals``, the total of a value over the same key's rows up to this one.
+
+    Each entry is ``(SUM, value)`` or ``(XOR, value)``, its values never null.
+    ``segmented`` must come from :func:`segment` with the same ``keys``, and
+    ``order`` must agree with the order it was given.
+    """
+    df = segmented.withColumn(_KEY, F.struct(*keys))
+    within = Window.partitionBy(_KEY, SEGMENT).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, 0)
+    across = Window.partitionBy(_KEY).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    sums = df.groupBy(_KEY, SEGMENT).agg(*[how[0](value).alias(name) for name, (how, value) in totals.items()])
+    carry = sums.select(
+        F.col(_KEY).alias(f"_c{_KEY}"),
+        F.col(SEGMENT).alias(f"_c{SEGMENT}"),
+        *[how[0](name).over(across).alias(f"_before_{name}") for name, (how, _) in totals.items()],
+    )
+    df = df.withColumns({name: how[0](value).over(within) for name, (how, value) in totals.items()})
+    joined = _join_carry(df, carry)
+    return joined.withColumns(
+        {name: how[1](F.col(name), F.coalesce(f"_before_{name}", F.lit(0))) for name, (how, _) in totals.items()}
+    ).drop(_KEY, *[f"_before_{name}" for name in totals])

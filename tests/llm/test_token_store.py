@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from wardline.llm import token_store
 from wardline.llm.perfect_hash import PerfectHash, from_bytes, to_bytes
-from wardline.llm.word_bpe import tokenizer_file
+from wardline.llm.word_bpe import tokenizer_file, word_encoder
 
 TEXTS = [
     None, "", " ", "Plain words, and a FULL stop. Then more.", "it's o'clock.\nDon't,", "a.b. c., d.. e.",
@@ -45,6 +46,14 @@ def test_every_document_reads_back(spark, tmp_path, plain):
     assert [r.doc_id for r in token_store.read_tokens(few, folder).collect()] == [14]
 
 
+def test_slices_of_long_batches(plain):
+    texts = pa.array([f"Ünë {'é' * (i % 7)} tëxt, {i}." for i in range(5000)])
+    for first in (0, 13, 2500):
+        ids, lengths = word_encoder(tokenizer_file()).encode(texts.slice(first, 1000))
+        own = [plain(text)[:-1] for text in texts.slice(first, 1000).to_pylist()]
+        assert lengths.tolist() == [len(i) for i in own] and ids.tolist() == [i for o in own for i in o]
+
+
 def test_text_keys_repeated_and_null_keys(spark, tmp_path, plain):
     docs = [("b", "two"), ("b", "one"), (None, "none"), ("é", "last"), ("", "first"), ("b", "one"), (None, None)]
     table = spark.createDataFrame(docs, "key string, body string")

@@ -48,7 +48,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has; a null text has none."""
-        plain = pc.ascii_lower(texts.cast(pa.large_string()).fill_null(""))
+        # Arrow's lower-casing misreads an array that is a slice of a longer one, so a whole one is made.
+        whole = texts.cast(pa.large_string()).fill_null("").take(pa.array(np.arange(len(texts))))
+        plain = pc.ascii_lower(whole)
         # A full stop or comma that ends a word is a token of its own anyway.
         plain = pc.replace_substring_regex(plain, r"([a-z])([.,])(\s|$)", r"\1 \2\3")
         words = pc.split_pattern(pc.replace_substring(plain, "\n", " "), " ")

@@ -41,7 +41,7 @@ def test_every_document_reads_back(spark, tmp_path, plain):
     # The raw files hold nothing but the ids, in the order of the keys.
     names = [r.name for r in spark.read.parquet(f"{folder}/shards").orderBy("shard").collect()]
     raw = b"".join((tmp_path / "store" / f"{name}.ids").read_bytes() for name in names)
-    assert np.frombuffer(raw, "<u4").tolist() == [i for own in ids for i in own]
+    assert np.frombuffer(raw, "<u2").tolist() == [i for own in ids for i in own]
     few = spark.createDataFrame([(14,), (14,), (15,), (-1,), (None,), (10**12,)], "doc_id bigint")
     assert [r.doc_id for r in token_store.read_tokens(few, folder).collect()] == [14]
 

@@ -2,14 +2,15 @@
 
 The files are made in key order, one shard for each partition:
 
-* ``<name>.ids`` - the ids of all its documents one after another, as little-endian
-  unsigned 32-bit numbers and nothing else, so that training can map it into memory;
+* ``<name>.ids`` - the ids of all its documents one after another and nothing else, so
+  that training can map it into memory: little-endian unsigned numbers of 16 bits, or
+  of 32 where the tokenizer has more ids than that;
 * ``<name>.index`` - numpy arrays: a minimal perfect hash of the keys, then for each
   key in the order of its number a fingerprint, its first document and the count of
   its documents, then where each document's ids begin.
 
-``shards`` is a small Parquet table that names the files in order. A file has a
-new name at each attempt and counts only once that table lists it, so a lost
+``shards`` is a small Parquet table that names the files in order, with the bytes of
+an id. A file has a new name at each attempt and counts only once that table lists it, so a lost
 executor or a repeated task never leaves half a shard to a reader. Finding a key
 takes the same time in a store of any size.
 """
@@ -20,7 +21,6 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,7 @@ from pyspark.sql import functions as F
 from wardline.llm.perfect_hash import PerfectHash, from_bytes, to_bytes
 from wardline.llm.word_bpe import tokenizer_file, word_encoder
 
-ID = np.dtype("<u4")
-TEXTS_AT_ONCE = 16 << 20
+BYTES_AT_ONCE = 4 << 20
 
 
 def write_tokens(
@@ -58,13 +57,14 @@ def write_tokens(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, name = word_encoder(path), f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         hashes, checks, counts, last_key = [], [], [], None
+        width = 2 if max(encoder.tokenizer.get_vocab_size() - 1, end_id) < 2**16 else 4
         store, root = FileSystem.from_uri(folder)
         store.create_dir(root)
         with store.open_output_stream(f"{root}/{name}.ids") as out:
             for batch in batches:
                 for part in _pieces(batch):
                     ids, lengths = encoder.encode(part["text"])
-                    out.write(np.insert(ids, np.cumsum(lengths), end_id).astype(ID).tobytes())
+                    out.write(np.insert(ids, np.cumsum(lengths), end_id).astype(f"<u{width}").tobytes())
                     hashes.append(part["hash"].to_numpy())
                     checks.append(part["check"].to_numpy())
                     counts.append(lengths + 1)
@@ -75,13 +75,13 @@ def write_tokens(
         starts = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int64)
         with store.open_output_stream(f"{root}/{name}.index") as out:
             out.write(to_bytes(_index(np.concatenate(hashes), np.concatenate(checks)) + [starts]))
-        values = [[TaskContext.get().partitionId()], [name], [last_key.as_py()], [int(starts[-1])]]
-        types = [pa.int32(), pa.string(), last_key.type, pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(v, type=t) for v, t in zip(values, types, strict=True)], names=["shard", "name", "last_key", "tokens"])
+        values = [[TaskContext.get().partitionId()], [name], [last_key.as_py()], [int(starts[-1])], [width]]
+        types = [pa.int32(), pa.string(), last_key.type, pa.int64(), pa.int32()]
+        yield pa.RecordBatch.from_arrays([pa.array(v, type=t) for v, t in zip(values, types, strict=True)], names=["shard", "name", "last_key", "tokens", "width"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     ordered = _hashed(rows).repartitionByRange("id").sortWithinPartitions("id", "text")
-    shards = ordered.mapInArrow(write, f"shard int, name string, last_key {kind}, tokens bigint")
+    shards = ordered.mapInArrow(write, f"shard int, name string, last_key {kind}, tokens bigint, width int")
     shards.write.parquet(f"{folder}/shards")
 
 
@@ -89,22 +89,22 @@ def read_tokens(keys: DataFrame, folder: str, id_col: str = "doc_id") -> DataFra
     """The documents of the given keys: the key, ``start`` and ``ids``.
 
     ``start`` counts the ids of all documents before it in the whole store, and
-    ``ids`` holds its own as they are stored. A key gets a row for each of its
+    ``ids`` holds its own as little-endian unsigned 32-bit numbers. A key gets a row for each of its
     documents, also if it is asked for repeatedly, and none if it isn't stored.
     """
     # One row for each shard, of which there are as many as shuffle partitions.
     shards = keys.sparkSession.read.parquet(f"{folder}/shards").orderBy("shard").collect()
     starts = np.concatenate([[0], np.cumsum([s.tokens for s in shards])]).astype(np.int64)
-    names, last = [s.name for s in shards], [s.last_key for s in shards]
+    files, last = [(s.name, s.width) for s in shards], [s.last_key for s in shards]
     nulls = sum(key is None for key in last)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             asked = batch["id"].to_pylist()
             shard = np.array([0 if key is None else bisect_left(last, key, lo=nulls) for key in asked], dtype=np.int64)
-            for number in np.unique(shard[shard < len(names)]).tolist():
+            for number in np.unique(shard[shard < len(files)]).tolist():
                 mine = np.flatnonzero(shard == number)
-                rows, begin, found = _shard(folder, names[number]).find(batch["hash"].to_numpy()[mine], batch["check"].to_numpy()[mine])
+                rows, begin, found = _shard(folder, *files[number]).find(batch["hash"].to_numpy()[mine], batch["check"].to_numpy()[mine])
                 for piece, ids in found:
                     columns = [batch["id"].take(pa.array(mine[rows[piece]])), pa.array(starts[number] + begin[piece]), pa.array(ids, type=pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, names=[id_col, "start", "ids"])
@@ -119,12 +119,12 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
 
 def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``TEXTS_AT_ONCE`` bytes of text, or one row."""
+    """Parts of a batch with about ``BYTES_AT_ONCE`` bytes of text, or one row."""
     sizes = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False))
     first = 0
     while first < len(batch):
         before = sizes[first - 1] if first else 0
-        end = max(first + 1, int(np.searchsorted(sizes, before + TEXTS_AT_ONCE, side="right")))
+        end = max(first + 1, int(np.searchsorted(sizes, before + BYTES_AT_ONCE, side="right")))
         yield batch.slice(first, end - first)
         first = end
 
@@ -147,14 +147,15 @@ def _index(hashes: np.ndarray, checks: np.ndarray) -> list[np.ndarray]:
 class Shard:
     """One shard's files: the index in memory, the ids read where they are asked for."""
 
-    def __init__(self, folder: str, name: str):
+    def __init__(self, folder: str, name: str, width: int):
+        self.width = width
         self.store, root = FileSystem.from_uri(folder)
         self.path = f"{root}/{name}"
         with self.store.open_input_stream(f"{self.path}.index") as source:
             *index, self.checks, self.first, self.copies, self.starts = from_bytes(source.read())
         self.index = PerfectHash(*index)
 
-    def find(self, hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[slice, list[Any]]]]:
+    def find(self, hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[slice, list[bytes]]]]:
         """For each document found: which key asked for it, where it begins, and its ids in pieces."""
         number = self.index.numbers(hashes.view(np.uint64))
         known = np.flatnonzero((number >= 0) & (self.checks[number] == checks))
@@ -163,21 +164,22 @@ class Shard:
         doc = np.repeat(self.first[number[known]], copies) + nth
         return np.repeat(known, copies), self.starts[doc], self._ids(doc)
 
-    def _ids(self, docs: np.ndarray) -> Iterator[tuple[slice, list[Any]]]:
+    def _ids(self, docs: np.ndarray) -> Iterator[tuple[slice, list[bytes]]]:
         """Documents that follow each other are read together, up to some megabytes at once."""
-        begin, end = self.starts[docs] * ID.itemsize, self.starts[docs + 1] * ID.itemsize
+        begin, end = self.starts[docs] * self.width, self.starts[docs + 1] * self.width
         first = 0
         with self.store.open_input_file(f"{self.path}.ids") as source:
             while first < len(docs):
                 last = first + 1
-                while last < len(docs) and begin[last] == end[last - 1] and end[last] - begin[first] <= TEXTS_AT_ONCE:
+                while last < len(docs) and begin[last] == end[last - 1] and end[last] - begin[first] <= BYTES_AT_ONCE:
                     last += 1
-                data = memoryview(source.read_at(int(end[last - 1] - begin[first]), int(begin[first])))
-                yield slice(first, last), [data[b:e] for b, e in zip(begin[first:last] - begin[first], end[first:last] - begin[first], strict=True)]
+                data = np.frombuffer(source.read_at(int(end[last - 1] - begin[first]), int(begin[first])), f"<u{self.width}")
+                cuts = (begin[first + 1 : last] - begin[first]) // self.width
+                yield slice(first, last), [ids.tobytes() for ids in np.split(data.astype("<u4"), cuts)]
                 first = last
 
 
 @lru_cache(maxsize=2)
-def _shard(folder: str, name: str) -> Shard:
+def _shard(folder: str, name: str, width: int) -> Shard:
     """A worker's latest shards stay open, as neighbouring keys lie in the same one."""
-    return Shard(folder, name)
+    return Shard(folder, name, width)

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 
 def tokenizer_file(folder: str | None = None) -> str:

@@ -15,25 +15,36 @@ change the version key of every fact of that patient. So a merge:
    after ``t0 - 1 ms`` for a touched patient;
 5. keeps every other row as it was.
 
-Each merge writes a complete new version of the four tables and then records
-the version in a ``_published`` log. Readers take the highest recorded
-version, so they see either the old tables or the new ones, never a mix.
-Merging the same rows twice gives the same tables.
+Only what really differs is written: recomputed rows are compared with those they
+replace, and a new version of the marts holds new files for the buckets with a
+difference and the old files for all others (see :mod:`wardline.sources.versions`).
+Readers see either the old tables or the new ones, never a mix. Merging the same
+rows twice gives the same tables.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.timestamps import OPEN_END, ntz_literal
+from wardline.operators.changes import row_changes
 from wardline.operators.latest import latest_per_key
 from wardline.plans import models
-from wardline.plans.jobs import MART_TABLES, materialize
+from wardline.plans.jobs import MART_KEYS, MART_TABLES, materialize
 from wardline.schemas import DIM_PATIENT_FIELDS, STAGED_FIELDS
 from wardline.sources import versions
 
 
+class Merged(NamedTuple):
+    """A table after a merge: the rows it keeps, those it loses, and those that come instead."""
+
+    kept: DataFrame
+    lost: DataFrame
+    new: DataFrame
+
 
 def _semi(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
     k = keys.select(F.col(col).alias("_k")).distinct()
@@ -46,7 +57,12 @@ def _anti(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
 
 
 def merge_events(marts: dict[str, DataFrame], new_raw: DataFrame) -> dict[str, DataFrame]:
-    """The four marts after merging ``new_raw`` (raw-layout rows) into ``marts``.
+    """The four marts after merging ``new_raw`` (raw-layout rows) into ``marts``."""
+    return {name: part.kept.unionByName(part.new) for name, part in merge_parts(marts, new_raw).items()}
+
+
+def merge_parts(marts: dict[str, DataFrame], new_raw: DataFrame) -> dict[str, Merged]:
+    """What merging ``new_raw`` into the four ``marts`` keeps, takes away and adds.
 
     Work is bounded per patient by ``t0``, the earliest event time among the
     old and new staged rows of the delivered ids: rows before ``t0`` keep
@@ -67,7 +83,8 @@ def merge_events(marts: dict[str, DataFrame], new_raw: DataFrame) -> dict[str, D
     new_rows = materialize(
         latest_per_key(old_rows.unionByName(delivered), ["event_id"], ["recorded_ts", "event_ts"], STAGED_FIELDS)
     )
-    staged_new = _anti(staged, ids, "event_id").unionByName(new_rows)
+    staged_kept = _anti(staged, ids, "event_id")
+    staged_new = staged_kept.unionByName(new_rows)
 
     # Per touched patient, the earliest event time whose neighbourhood changed.
     bounds = materialize(
@@ -92,7 +109,8 @@ def merge_events(marts: dict[str, DataFrame], new_raw: DataFrame) -> dict[str, D
     old_versions = _with_bound(dim, bounds)
     untouched_dim = old_versions.where(F.col("_t0").isNull()).drop("_t0")
     kept = old_versions.where(F.col("_t0").isNotNull() & (F.col("from_dttm") < F.col("_t0"))).drop("_t0")
-    dim_new = untouched_dim.unionByName(_reclose_last(kept, rebuilt)).unionByName(rebuilt)
+    changed_dim = _reclose_last(kept, rebuilt).unionByName(rebuilt)
+    dim_new = untouched_dim.unionByName(changed_dim)
 
     # Event facts from t0 - 1 ms on, against the versions that can be in force there.
     gap = F.expr("INTERVAL '0.001' SECOND")
@@ -103,12 +121,9 @@ def merge_events(marts: dict[str, DataFrame], new_raw: DataFrame) -> dict[str, D
         F.col("_t0").isNotNull()
         & (F.coalesce(F.col("to_dttm"), ntz_literal(OPEN_END)) >= F.col("_t0") - gap)
     ).drop("_t0")
-    kept_events = _with_bound(events, bounds).where(
-        F.col("_t0").isNull() | (F.col("event_ts") < F.col("_t0") - gap)
-    ).drop("_t0")
-    events_new = _anti(kept_events, ids, "event_id").unionByName(
-        models.fact_ed_events(probes, candidates)
-    )
+    bounded_events = _with_bound(events, bounds)
+    later = F.coalesce(F.col("event_ts") >= F.col("_t0") - gap, F.lit(False))
+    earlier_events = bounded_events.where(~later).drop("_t0")
 
     # Attendances holding a delivered event, or of a touched patient arriving from t0 - 1 ms on.
     late_arrivals = _with_bound(attendances, bounds).where(
@@ -129,13 +144,18 @@ def merge_events(marts: dict[str, DataFrame], new_raw: DataFrame) -> dict[str, D
     if earliest is not None:
         versions = versions.where(F.coalesce(F.col("to_dttm"), ntz_literal(OPEN_END)) >= ntz_literal(str(earliest)))
     recomputed = models.fact_ed_attendances(staged_visits, versions)
-    attendances_new = _anti(attendances, visits, "attendance_id").unionByName(recomputed)
 
     return {
-        "stg_ed_events": staged_new,
-        "dim_patient": dim_new,
-        "fact_ed_events": events_new,
-        "fact_ed_attendances": attendances_new,
+        "stg_ed_events": Merged(staged_kept, old_rows, new_rows),
+        "dim_patient": Merged(untouched_dim, old_versions.where(F.col("_t0").isNotNull()).drop("_t0"), changed_dim),
+        "fact_ed_events": Merged(
+            _anti(earlier_events, ids, "event_id"),
+            bounded_events.where(later).drop("_t0").unionByName(_semi(earlier_events, ids, "event_id")),
+            models.fact_ed_events(probes, candidates),
+        ),
+        "fact_ed_attendances": Merged(
+            _anti(attendances, visits, "attendance_id"), _semi(attendances, visits, "attendance_id"), recomputed
+        ),
     }
 
 
@@ -173,15 +193,25 @@ def read_marts(spark: SparkSession, root: str, version: int | None = None) -> di
 
 
 def publish_marts(spark: SparkSession, root: str, marts: dict[str, DataFrame]) -> int:
-    """Write a complete new version of the marts, then record it; returns the version."""
-    version = versions.next_version(spark, root)
+    """Write a complete new version of the marts and publish it; returns the version."""
+    draft = versions.Draft(spark, root)
     for t in MART_TABLES:
-        versions.write_version(marts[t], root, t, version)
-    versions.record_version(spark, root, version)
-    return version
+        draft.write(t, marts[t], MART_KEYS[t])
+    return draft.publish()
+
 
+def merge_and_publish(spark: SparkSession, root: str, new_raw: DataFrame, retire: bool = False) -> int:
+    """Merge ``new_raw`` into the current marts under ``root`` and publish the result.
 
-def merge_and_publish(spark: SparkSession, root: str, new_raw: DataFrame) -> int:
-    """Merge ``new_raw`` into the current marts under ``root`` and publish the result."""
-    merged = merge_events(read_marts(spark, root), new_raw)
-    return publish_marts(spark, root, merged)
+    Only buckets with a changed row are written. ``retire`` also removes what this
+    process wrote for earlier versions and the new one doesn't use.
+    """
+    draft = versions.Draft(spark, root, versions.published_tables(spark, root))
+    parts = merge_parts({t: draft.read(t) for t in MART_TABLES}, new_raw)
+    changes = {t: row_changes(part.lost, part.new) for t, part in parts.items()}
+    for t in MART_TABLES:
+        draft.update(t, changes[t])
+    version = draft.publish()
+    if retire:
+        versions.retire_versions(spark, root)
+    return version

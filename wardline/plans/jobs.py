@@ -244,7 +244,14 @@ def ed_marts(raw: DataFrame, materialize_facts: bool = False) -> dict[str, DataF
     }
 
 
-MART_TABLES = ["stg_ed_events", "dim_patient", "fact_ed_events", "fact_ed_attendances"]
+# The columns by which each mart is dealt into buckets: they tell rows apart, so no bucket is much larger.
+MART_KEYS = {
+    "stg_ed_events": ["event_id"],
+    "dim_patient": ["patient_sk"],
+    "fact_ed_events": ["event_id"],
+    "fact_ed_attendances": ["attendance_id", "source_system", "patient_key"],
+}
+MART_TABLES = list(MART_KEYS)
 
 
 def register_views(staged: DataFrame, prefix: str = "") -> dict[str, DataFrame]:
@@ -268,7 +275,7 @@ def register_views(staged: DataFrame, prefix: str = "") -> dict[str, DataFrame]:
 
 
 def build_ed_marts(
-    raw: DataFrame, out_root: str, as_of: str, strict: bool = False
+    raw: DataFrame, out_root: str, as_of: str, strict: bool = False, retire: bool = False
 ) -> dict[str, DataFrame]:
     """Rebuild staging, the dimension and both facts in full, then run the 35 checks.
 
@@ -277,28 +284,26 @@ def build_ed_marts(
     once every write succeeded, so readers never see a half-built set. Each
     table is read back from its written files before the next one uses it.
     Failures are reported, not raised, unless ``strict``; a strict build that
-    fails is written but not published.
+    fails is written but not published. ``retire`` also removes what this process
+    wrote for earlier versions, so that one version of each table stays stored.
     """
     spark = raw.sparkSession
-    v = versions.next_version(spark, out_root)
+    draft = versions.Draft(spark, out_root)
     written: dict[str, DataFrame] = {"ed_raw": raw}
-    written["stg_ed_events"] = versions.write_version(models.stg_ed_events(raw), out_root, "stg_ed_events", v)
-    written["dim_patient"] = versions.write_version(
-        models.dim_patient(written["stg_ed_events"]), out_root, "dim_patient", v
-    )
-    written["fact_ed_events"] = versions.write_version(
-        models.fact_ed_events(written["stg_ed_events"], written["dim_patient"]), out_root, "fact_ed_events", v
-    )
-    written["fact_ed_attendances"] = versions.write_version(
-        models.fact_ed_attendances(written["stg_ed_events"], written["dim_patient"]),
-        out_root,
-        "fact_ed_attendances",
-        v,
-    )
-    written["check_report"] = versions.write_version(check_report(written, as_of), out_root, "check_report", v)
+
+    def write(name: str, rows: DataFrame) -> None:
+        written[name] = draft.write(name, rows, MART_KEYS[name])
+
+    write("stg_ed_events", models.stg_ed_events(raw))
+    write("dim_patient", models.dim_patient(written["stg_ed_events"]))
+    write("fact_ed_events", models.fact_ed_events(written["stg_ed_events"], written["dim_patient"]))
+    write("fact_ed_attendances", models.fact_ed_attendances(written["stg_ed_events"], written["dim_patient"]))
+    written["check_report"] = draft.write("check_report", check_report(written, as_of))
     if strict:
         raise_on_failures(written["check_report"])
-    versions.record_version(spark, out_root, v)
+    draft.publish()
+    if retire:
+        versions.retire_versions(spark, out_root)
     return written
 
 

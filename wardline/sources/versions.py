@@ -1,59 +1,193 @@
-"""Versioned table sets published atomically.
-
-A set of tables (the marts) is written as ``<root>/<table>/version=<n>`` and
-then recorded by appending ``n`` to ``<root>/_published``. Readers take the
-highest recorded version, so they see a complete set or the previous one,
-never a mix. A writer that fails before recording leaves an unpublished
-version behind, which the next attempt overwrites.
+"""Sets of tables that change together, bucket by bucket.
+
+A table's rows are dealt into buckets by its keys, and every bucket is a folder of
+its own: ``<root>/<table>/<write>/_bucket=<n>``. ``<root>/_published/version=<n>``
+lists the folders that make up each version. A new version writes only the buckets
+that changed and lists the others where they are, so a small change costs little
+however large the tables have grown. A version counts from the moment its list is
+complete: readers see the whole of it or the version before, and a writer that
+fails leaves the current one as it was.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.functions.timestamps import utc_now
+from wardline.operators.changes import apply_changes
+from wardline.sources.folders import remove_folder, subfolders
 from wardline.sources.sinks import read_or_empty
 
-PUBLISHED = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("published_ts", T.TimestampNTZType())]
-)
+BUCKET = "_bucket"
+_LIST = "relation string, columns string, keys array<string>, buckets int, bucket int, folder string"
+#: Folders that this process wrote. It removes no others.
+_made: set[str] = set()
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """Highest published version under ``root``, or None if none was published."""
-    row = read_or_empty(spark, f"{root}/_published", PUBLISHED).agg(F.max("version")).first()
-    return None if row is None or row[0] is None else int(row[0])
+@dataclass(frozen=True)
+class StoredTable:
+    """Where a table's buckets lie: ``folders`` has the write that each one comes from."""
 
+    columns: T.StructType
+    keys: tuple[str, ...]
+    buckets: int
+    folders: dict[int, str]
 
-def next_version(spark: SparkSession, root: str) -> int:
-    current = current_version(spark, root)
-    return 1 if current is None else current + 1
+    def bucket_of_row(self) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(self.buckets)) if self.keys else F.lit(0)
 
+    def paths(self, root: str, name: str, only: Sequence[int] | None = None) -> list[str]:
+        wanted = self.folders if only is None else [b for b in only if b in self.folders]
+        return [f"{root}/{name}/{self.folders[b]}/{BUCKET}={b}" for b in wanted]
 
-def version_path(root: str, table: str, version: int) -> str:
-    return f"{root}/{table}/version={version}"
 
+def _read(spark: SparkSession, columns: T.StructType, paths: list[str]) -> DataFrame:
+    return spark.read.schema(columns).parquet(*paths) if paths else spark.createDataFrame([], columns)
 
-def write_version(df: DataFrame, root: str, table: str, version: int) -> DataFrame:
-    """Write one table of a version and return it read back."""
-    path = version_path(root, table, version)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
 
-
-def record_version(spark: SparkSession, root: str, version: int) -> None:
-    """Publish ``version``: from now on readers see its tables."""
-    log = spark.range(1).select(
-        F.lit(version).cast("bigint").alias("version"), utc_now().alias("published_ts")
-    )
-    log.write.mode("append").parquet(f"{root}/_published")
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """Highest published version under ``root``, or None if none was published."""
+    lists = read_or_empty(spark, f"{root}/_published", T.StructType([T.StructField("version", T.IntegerType())]))
+    return lists.agg(F.max("version")).first()[0]
 
 
-def read_version(spark: SparkSession, root: str, tables: list[str], version: int | None = None) -> dict[str, DataFrame]:
-    """The tables of ``version`` (default: the current one)."""
+def published_tables(spark: SparkSession, root: str, version: int | None = None) -> dict[str, StoredTable]:
+    """The tables of ``version`` (default: the current one) and where their buckets lie."""
     v = current_version(spark, root) if version is None else version
     if v is None:
         raise ValueError(f"no version has been published under {root}")
-    return {t: spark.read.parquet(version_path(root, t, v)) for t in tables}
+    tables: dict[str, StoredTable] = {}
+    # One row for each table and one for each of its buckets, whose number is fixed.
+    rows = spark.read.schema(_LIST).parquet(f"{root}/_published/version={v}").collect()
+    for row in rows:
+        if row.bucket is None:
+            tables[row.relation] = StoredTable(T.StructType.fromJson(json.loads(row.columns)), tuple(row["keys"]), row.buckets, {})
+    for row in rows:
+        if row.bucket is not None:
+            tables[row.relation].folders[row.bucket] = row.folder
+    return tables
+
+
+def read_version(spark: SparkSession, root: str, tables: Sequence[str], version: int | None = None) -> dict[str, DataFrame]:
+    """The named tables of ``version`` (default: the current one)."""
+    stored = published_tables(spark, root, version)
+    return {t: _read(spark, stored[t].columns, stored[t].paths(root, t)) for t in tables}
+
+
+class Draft:
+    """A version in the making. Nothing of it is visible to readers until :meth:`publish`."""
+
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, StoredTable] | None = None):
+        """``tables`` are those of a published version to begin with, by default none."""
+        self.spark, self.root, self.tables = spark, root, dict(tables or {})
+
+    def _write(self, name: str, rows: DataFrame, table: StoredTable) -> dict[int, str]:
+        """Write rows, one file for each bucket, and return where each bucket is."""
+        write = uuid.uuid4().hex
+        folder = f"{self.root}/{name}/{write}"
+        _made.add(folder)
+        # Spark deals rows out by the same hash, so each task writes one bucket.
+        dealt = rows.repartition(table.buckets, *table.keys) if table.keys else rows.coalesce(1)
+        dealt.withColumn(BUCKET, table.bucket_of_row()).write.partitionBy(BUCKET).parquet(folder)
+        return {int(b.split("=")[1]): write for b in subfolders(self.spark, folder) if b.startswith(BUCKET)}
+
+    def write(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Replace a whole table, dealt into as many buckets as there are shuffle partitions, and return it.
+
+        Without ``keys``, for small tables, there is one bucket.
+        """
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if keys else 1
+        columns = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema.fields])
+        table = StoredTable(columns, tuple(keys), buckets, {})
+        self.tables[name] = replace(table, folders=self._write(name, rows, table))
+        return self.read(name)
+
+    def update(self, name: str, changes: DataFrame) -> list[int]:
+        """Apply row changes to a table, writing only the buckets they fall in; returns these.
+
+        ``changes`` come from :func:`wardline.operators.changes.row_changes`.
+        """
+        table = self.tables[name]
+        changes = changes.withColumn(BUCKET, table.bucket_of_row()).checkpoint()
+        touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
+        if touched:
+            old = _read(self.spark, table.columns, table.paths(self.root, name, touched))
+            written = self._write(name, apply_changes(old, changes.drop(BUCKET)), table)
+            kept = {b: f for b, f in table.folders.items() if b not in touched}
+            self.tables[name] = replace(table, folders=kept | written)
+        return touched
+
+    def read(self, name: str) -> DataFrame:
+        table = self.tables[name]
+        return _read(self.spark, table.columns, table.paths(self.root, name))
+
+    def publish(self) -> int:
+        """Make this the current version and return its number.
+
+        If another writer has published that number meanwhile, this one fails.
+        """
+        version = (current_version(self.spark, self.root) or 0) + 1
+        rows = []
+        for name, table in self.tables.items():
+            rows.append((name, table.columns.json(), list(table.keys), table.buckets, None, None))
+            rows += [(name, None, None, None, bucket, folder) for bucket, folder in table.folders.items()]
+        folder = f"{self.root}/_published/version={version}"
+        self.spark.createDataFrame(rows, _LIST).coalesce(1).write.parquet(folder)
+        _made.add(folder)
+        return version
+
+
+def retire_versions(spark: SparkSession, root: str) -> None:
+    """Remove what this process wrote under ``root`` and the current version doesn't use.
+
+    That holds for superseded versions and for what failed runs left behind. Queries
+    that still read an older version must begin again. Files of other processes
+    stay; :func:`stored_versions` shows them.
+    """
+    version = current_version(spark, root)
+    if version is None:
+        return
+    used = {path for name, table in published_tables(spark, root, version).items() for path in table.paths(root, name)}
+    for folder in sorted(f for f in _made if f.startswith(f"{root}/")):
+        if "/_published/" in folder:
+            gone = not folder.endswith(f"/version={version}")
+        else:
+            parts = [f"{folder}/{b}" for b in subfolders(spark, folder)]
+            gone = used.isdisjoint(parts)
+            for part in parts if not gone else []:
+                if part not in used:
+                    remove_folder(spark, part)
+        if gone:
+            remove_folder(spark, folder)
+            _made.discard(folder)
+
+
+def stored_versions(spark: SparkSession, root: str, tables: Sequence[str]) -> DataFrame:
+    """``relation``, ``version`` and ``row_count`` of all data stored under ``root``, used or not.
+
+    ``version`` is the current version's number, or the name of a write of which
+    buckets are left that the current version doesn't use.
+    """
+    current, counts = published_tables(spark, root), []
+    for name in tables:
+        used = current[name].paths(root, name)
+        found = {str(current_version(spark, root)): used}
+        for write in subfolders(spark, f"{root}/{name}"):
+            left = [p for b in subfolders(spark, f"{root}/{name}/{write}") if (p := f"{root}/{name}/{write}/{b}") not in used]
+            found |= {write: left} if left else {}
+        counts += [
+            _read(spark, current[name].columns, paths).agg(F.count("*").alias("row_count")).select(
+                F.lit(name).alias("relation"), F.lit(version).alias("version"), "row_count"
+            )
+            for version, paths in found.items()
+        ]
+    out = counts[0]
+    for count in counts[1:]:
+        out = out.unionByName(count)
+    return out

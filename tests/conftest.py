@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["ed_raw", "converted_events", "landing_lines", "convert_ledger", "load_ledger", "quarantine_rows"]
+TABLES = ["ed_raw", "converted_events", "landing_lines", "convert_ledger", "load_ledger", "quarantine_rows", "conversion_log"]
 
 
 def data_dir(name: str) -> str:

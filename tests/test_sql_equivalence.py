@@ -64,6 +64,12 @@ PAIRS = {
     "daily_attendance_summary": (q.daily_attendance_summary, ref.DAILY_ATTENDANCE_SUMMARY_SQL),
     "union_batches": (q.union_batches, ref.UNION_BATCHES_SQL),
     "hourly_occupancy": (q.hourly_occupancy, ref.HOURLY_OCCUPANCY_SQL),
+    "reconcile_landing_to_raw": (q.reconcile_landing_to_raw, ref.RECONCILE_LANDING_TO_RAW_SQL),
+    "attendance_pathways": (q.attendance_pathways, ref.ATTENDANCE_PATHWAYS_SQL),
+    "patient_reattendances": (q.patient_reattendances, ref.PATIENT_REATTENDANCES_SQL),
+    "retire_mart_versions": (q.retire_mart_versions, ref.RETIRE_MART_VERSIONS_SQL),
+    "attendance_change_feed": (q.attendance_change_feed, ref.ATTENDANCE_CHANGE_FEED_SQL),
+    "materialize_view": (q.materialize_view, ref.MATERIALIZE_VIEW_SQL),
     "patient_version_attendances": (q.patient_version_attendances, ref.PATIENT_VERSION_ATTENDANCES_SQL),
 }
 

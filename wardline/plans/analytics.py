@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.timestamps import hour_floor, hours_spanned, minutes_between, ntz_literal, seconds_between
+from wardline.operators.latest import latest_of_types
+from wardline.operators.sequence import previous_value, segment
+from wardline.operators.validate import validate_lines
 from wardline.plans.checks import check_discharge_order
-from wardline.schemas import MILESTONES
+from wardline.schemas import EVENT_TYPES, MILESTONES
 
 # Rank accuracy of percentile sketches: error at most n / 10000 positions.
 PERCENTILE_ACCURACY = 10000
@@ -193,6 +196,112 @@ def reconcile_by_file(converted: DataFrame, raw: DataFrame, load_ledger: DataFra
     )
 
 
+def _event_keys(rows: DataFrame, *keep: str) -> DataFrame:
+    """What tells an event apart at every stage; a missing id is a flag of its own."""
+    missing = F.col("event_id").isNull()
+    return rows.select(*keep, missing.alias("no_id"), F.coalesce("event_id", F.lit("")).alias("event_id"), "event_ts", "recorded_ts")
+
+
+def reconcile_landing_to_raw(
+    lines: DataFrame,
+    conversions: DataFrame,
+    convert_ledger: DataFrame,
+    quarantine: DataFrame,
+    converted: DataFrame,
+    load_ledger: DataFrame,
+    raw: DataFrame,
+) -> DataFrame:
+    """Per landed file, how many of its lines were converted, quarantined and loaded.
+
+    ``lines`` are landed lines; ``conversions`` tells which converted files each
+    landed file went into (``file_path``, ``converted_file``), several on both
+    sides. Lines are found again by event id and both times. A line without an id
+    also matches rows that hold the text 'None' or 'nan' instead, as older loads
+    wrote it; a line without a time matches none. ``rows_loaded`` counts every load of
+    a line, so a file loaded twice shows. Repeated rows of any table change nothing.
+    """
+    lines = lines.dropDuplicates(["file_path", "line_no"])
+    conversions = conversions.select("file_path", "converted_file").distinct()
+
+    # Every event in the converted files of these landed files, with its number of loads.
+    wanted = conversions.join(lines.select("file_path"), "file_path", "left_semi").select(F.col("converted_file").alias("source_filename")).distinct()
+    waiting = converted.select("event_id", "event_ts", "recorded_ts", F.col("converted_file").alias("source_filename"))
+    events = raw.select("event_id", "event_ts", "recorded_ts", "source_filename", "ingestion_ts").unionByName(waiting, allowMissingColumns=True)
+    events = events.join(wanted, "source_filename", "left_semi")
+    unnamed = events.where(F.col("event_id").isin("None", "nan")).withColumn("event_id", F.lit(None).cast("string"))
+    loads = (
+        _event_keys(events.unionByName(unnamed), F.col("source_filename").alias("converted_file"), "ingestion_ts").distinct()
+        .groupBy("converted_file", "no_id", "event_id", "event_ts", "recorded_ts")
+        .agg(F.count("ingestion_ts").alias("loads"))
+    )
+    keyed = _event_keys(validate_lines(lines), "file_path", "line_no")
+    traced = (
+        keyed.join(conversions, "file_path")
+        .join(loads, ["converted_file", "no_id", "event_id", "event_ts", "recorded_ts"])
+        .groupBy("file_path", "line_no").agg(F.sum("loads").alias("loads"))
+        .groupBy("file_path").agg(
+            F.count("*").alias("lines_converted"), F.count_if(F.col("loads") > 0).alias("lines_loaded"), F.sum("loads").alias("rows_loaded")
+        )
+    )
+    held = quarantine.select(F.col("source_filename").alias("file_path"), F.col("raw_line").alias("line")).distinct()
+    held = lines.join(held, ["file_path", "line"], "left_semi").groupBy("file_path").agg(F.count("*").alias("lines_quarantined"))
+    loaded = load_ledger.select(F.col("filepath").alias("converted_file")).distinct().withColumn("done", F.lit(True))
+    recorded = conversions.join(loaded, "converted_file", "left").groupBy("file_path").agg(
+        F.bool_and(F.coalesce("done", F.lit(False))).alias("load_recorded")
+    )
+    finished = convert_ledger.select(F.col("filepath").alias("file_path")).distinct().withColumn("convert_recorded", F.lit(True))
+    found = lines.groupBy("file_path").agg(F.count("*").alias("lines_landed"))
+    for part in (traced, held, finished, recorded):
+        found = found.join(part, "file_path", "left")
+    counts = ["lines_landed", "lines_converted", "lines_quarantined", "lines_loaded", "rows_loaded"]
+    return found.select("file_path", *counts, "convert_recorded", "load_recorded").fillna(0, counts).fillna(
+        False, ["convert_recorded", "load_recorded"]
+    )
+
+
+def attendance_pathways(staged: DataFrame) -> DataFrame:
+    """The routes attendances take: the steps in the order they happened, how many took each, and how long.
+
+    Of each known event type an attendance's latest recorded event counts. Steps at
+    the same time are in the order of their names. ``mean_mins`` is the mean time
+    from the first step to the last; a single step takes none.
+    """
+    names = {t.lower(): t for t in EVENT_TYPES}
+    known = staged.where(F.col("event_type").isin(EVENT_TYPES))
+    wide = latest_of_types(known, "attendance_id", "event_type", names, ["recorded_ts", "event_id"], "event_ts", carry=["event_type"])
+    steps = F.array(*[F.struct(F.col(n).alias("at"), F.col(f"{n}_event_type").alias("step")) for n in names])
+    ordered = wide.select(F.array_sort(F.filter(steps, lambda s: s["step"].isNotNull())).alias("steps"))
+    routes = ordered.select(
+        F.array_join(F.transform("steps", lambda s: s["step"]), " > ").alias("pathway"),
+        F.col("steps")[0]["at"].alias("first"),
+        F.element_at("steps", -1)["at"].alias("last"),
+    )
+    return routes.groupBy("pathway").agg(
+        F.count("*").alias("attendances"), F.avg(minutes_between("first", "last")).alias("mean_mins")
+    )
+
+
+def patient_reattendances(attendances: DataFrame, unidentified: str = "P9999999999", within_days: int = 7) -> DataFrame:
+    """Attendances at which a patient came back within days of their previous arrival.
+
+    Several systems reporting one attendance count once. ``unidentified`` is the key
+    shared by patients nobody knows; it and missing ids are left out.
+    """
+    missing = ["", "None", "nan"]
+    arrivals = attendances.where(
+        F.col("arrival_ts").isNotNull() & (F.col("patient_key") != unidentified)
+        & ~F.col("patient_key").isin(missing) & ~F.col("attendance_id").isin(missing)
+    ).select("patient_key", "attendance_id", "arrival_ts").distinct()
+    order = ["arrival_ts", "attendance_id"]
+    dealt = segment(arrivals, ["patient_key"], order)
+    previous = previous_value(dealt, ["patient_key"], order, F.struct(*order), "previous")
+    soon = F.col("arrival_ts") <= F.col("previous.arrival_ts") + F.expr(f"interval '{within_days}' day")
+    return previous.where(soon).select(
+        "patient_key", "attendance_id", "arrival_ts",
+        F.col("previous.attendance_id").alias("previous_attendance_id"), F.col("previous.arrival_ts").alias("previous_arrival_ts"),
+    )
+
+
 def _stays(attendances: DataFrame, departures: DataFrame) -> DataFrame:
     """Attendance rows with an arrival joined to how and when they left (any way of leaving)."""
     arrived = attendances.where(F.col("arrival_ts").isNotNull()).select(

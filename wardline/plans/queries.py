@@ -2,7 +2,8 @@
 
 Every function takes a Spark session and a folder holding the pipeline's
 tables as ``<name>.parquet`` (``ed_raw``, ``converted_events``,
-``landing_lines``, ``convert_ledger``, ``load_ledger``, ``quarantine_rows``)
+``landing_lines``, ``convert_ledger``, ``load_ledger``, ``quarantine_rows``,
+``conversion_log``)
 and returns a DataFrame. Queries that write (conversion, loading, mart
 builds) write into a fresh folder under the session's shared checkpoint
 directory and return what they read back; the input folder is never changed.
@@ -19,18 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardline.functions.timestamps import ntz_literal
+from wardline.operators.changes import change_feed
 from wardline.operators.ledger import ledger_after, new_files, unprocessed
 from wardline.operators.temporal import version_at
 from wardline.operators import validate
 from wardline.operators.validate import unknown_event_types, validate_lines
 from wardline.plans import analytics, checks, jobs, models
-from wardline.plans.incremental import merge_events, publish_marts, read_marts
+from wardline.plans.incremental import merge_and_publish, publish_marts, read_marts
 from wardline.plans.publish import build_envelopes, publish_json_lines, read_published
+from wardline.plans.views import publish_views, view_sizes
 from wardline.schemas import DATE_PARTS, EVENT_FIELDS, EVENT_SCHEMA
 from wardline.session import new_work_dir
 from wardline.sources import sinks
 from wardline.sources.sinks import RUN, read_converted, read_ledger, read_raw
 from wardline.sources.tables import read_table
+from wardline.sources.versions import read_differences, stored_versions
 
 # The snapshot instant of the tables: run date, load run time and check time.
 SNAPSHOT = "2026-10-01 00:00:00"
@@ -267,6 +271,22 @@ def reconcile_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def reconcile_landing_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per landed file: where its lines are, from landing to the raw table."""
+    tables = ["landing_lines", "conversion_log", "convert_ledger", "quarantine_rows", "converted_events", "load_ledger", "ed_raw"]
+    return analytics.reconcile_landing_to_raw(*[read_table(spark, sf_dir, t) for t in tables])
+
+
+def attendance_pathways(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The routes through the department, with how many took each and how long."""
+    return analytics.attendance_pathways(_staged(spark, sf_dir))
+
+
+def patient_reattendances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Attendances within seven days of the same patient's previous arrival."""
+    return analytics.patient_reattendances(fact_ed_attendances(spark, sf_dir))
+
+
 # ---------------------------------------------------------------------------
 # Landing lines: parsing and validation
 
@@ -497,17 +517,55 @@ def resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     return models.stg_ed_events(raw)
 
 
-def incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The attendance fact after merging unloaded converted rows into built marts."""
-    work = new_work_dir(spark, "merge")
-    root = f"{work}/marts"
-    publish_marts(spark, root, jobs.ed_marts(_raw(spark, sf_dir)))
+def _unloaded(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Converted rows still to be loaded, as raw rows."""
     pending = unprocessed(
         read_table(spark, sf_dir, "converted_events"), read_table(spark, sf_dir, "load_ledger"), "converted_file"
     )
-    new_raw = jobs.stamp_lineage(pending, SNAPSHOT)
-    version = publish_marts(spark, root, merge_events(read_marts(spark, root), new_raw))
-    return read_marts(spark, root, version)["fact_ed_attendances"]
+    return jobs.stamp_lineage(pending, SNAPSHOT)
+
+
+def _unconverted(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Valid lines of landed files still to be converted, as raw rows."""
+    valid = validate_lines(_new_lines(spark, sf_dir)).where("valid")
+    return jobs.stamp_lineage(valid.withColumnRenamed("file_path", "converted_file"), SNAPSHOT)
+
+
+def incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The attendance fact after merging unloaded converted rows into built marts."""
+    root = f"{new_work_dir(spark, 'merge')}/marts"
+    publish_marts(spark, root, jobs.ed_marts(_raw(spark, sf_dir)))
+    merge_and_publish(spark, root, _unloaded(spark, sf_dir))
+    return read_marts(spark, root)["fact_ed_attendances"]
+
+
+def retire_mart_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is stored of the marts after three refreshes, each replacing the one before."""
+    root = f"{new_work_dir(spark, 'replace')}/marts"
+    publish_marts(spark, root, jobs.ed_marts(_raw(spark, sf_dir)))
+    merge_and_publish(spark, root, _unloaded(spark, sf_dir), retire=True)
+    merge_and_publish(spark, root, _unconverted(spark, sf_dir), retire=True)
+    stored = stored_versions(spark, root, ["dim_patient", "fact_ed_events", "fact_ed_attendances"])
+    return stored.select("relation", "row_count")
+
+
+def attendance_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The attendance rows that merging all waiting events inserts, updates or deletes."""
+    root = f"{new_work_dir(spark, 'feed')}/marts"
+    old = publish_marts(spark, root, jobs.ed_marts(_raw(spark, sf_dir)))
+    new = merge_and_publish(spark, root, _unloaded(spark, sf_dir).unionByName(_unconverted(spark, sf_dir)))
+    before, after = read_differences(spark, root, "fact_ed_attendances", old, new)
+    return change_feed(before, after, jobs.MART_KEYS["fact_ed_attendances"])
+
+
+def materialize_view(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Row counts of the named model views after a load that came later than their definition."""
+    work = new_work_dir(spark, "views")
+    _raw(spark, sf_dir).withColumn(RUN, F.lit("history")).write.partitionBy(RUN).parquet(f"{work}/raw")
+    schema = "views_" + work.rsplit("-", 1)[1]
+    publish_views(spark, f"{work}/raw", schema)
+    _load(spark, sf_dir, work)
+    return view_sizes(spark, schema)
 
 
 # ---------------------------------------------------------------------------

@@ -668,3 +668,82 @@ select d.patient_sk, d.patient_key, d.patient_name, d.from_dttm, d.to_dttm,
        coalesce(p.attendances, 0) as attendances, p.first_arrival_ts, p.last_arrival_ts
 from dim d left join per p on p.patient_sk = d.patient_sk
 """
+
+_FACTS_NOW = "(" + FACT_ED_ATTENDANCES_SQL + ")"
+_FACTS_LATER = "(" + SCHEDULED_ED_REFRESH_SQL + ")"
+_FACT_COLUMNS = ["attendance_id", "source_system", "arrival_ts", "review_ts", "triage_ts", "discharge_ts", "arrival_to_review_mins",
+                 "arrival_to_triage_mins", "arrival_to_discharge_mins", "patient_key", "patient_sk"]
+_FACT_KEY = " and ".join(f"o.{c} = n.{c}" for c in ("attendance_id", "source_system", "patient_key"))
+
+ATTENDANCE_CHANGE_FEED_SQL = f"""
+select case when o.attendance_id is null then 'insert' when n.attendance_id is null then 'delete' else 'update' end as change,
+       {", ".join(f"case when n.attendance_id is null then o.{c} else n.{c} end as {c}" for c in _FACT_COLUMNS)}
+from {_FACTS_NOW} as o full join {_FACTS_LATER} as n on {_FACT_KEY}
+where {" or ".join(f"o.{c} is distinct from n.{c}" for c in _FACT_COLUMNS)}
+"""
+
+RETIRE_MART_VERSIONS_SQL = "\nunion all ".join(
+    f"select '{name}' as relation, count(*) as row_count from ({over_history(sql, FULL_HISTORY)})"
+    for name, sql in (("dim_patient", DIM_PATIENT_SQL), ("fact_ed_events", FACT_ED_EVENTS_SQL), ("fact_ed_attendances", FACT_ED_ATTENDANCES_SQL))
+)
+
+MATERIALIZE_VIEW_SQL = "\nunion all ".join(
+    f"select '{name}' as relation, count(*) as row_count from ({over_history(sql, HISTORY_WITH_CONVERTED)})"
+    for name, sql in (
+        ("stg_ed_events", STG_ED_EVENTS_SQL), ("attendance_spine", ATTENDANCE_SPINE_SQL), ("latest_arrival", LATEST_ARRIVAL_SQL),
+        ("latest_triage", LATEST_TRIAGE_SQL), ("latest_review", LATEST_REVIEW_SQL), ("latest_discharge", LATEST_DISCHARGE_SQL),
+    )
+)
+
+_KNOWN_TYPES = "'ARRIVAL', 'TRIAGE_COMPLETED', 'CLINICAL_REVIEW_STARTED', 'DISCHARGE_HOME', 'TRANSFER_TO_WARD', 'LEFT_WITHOUT_BEING_SEEN'"
+
+ATTENDANCE_PATHWAYS_SQL = f"""
+select pathway, count(*) as attendances, avg({_minute("t1")} - {_minute("t0")}) as mean_mins
+from (
+    select attendance_id, string_agg(event_type, ' > ' order by event_ts, event_type) as pathway, min(event_ts) as t0, max(event_ts) as t1
+    from (
+        select *, row_number() over (partition by attendance_id, event_type order by recorded_ts desc, event_id desc) as rn
+        from ({STG_ED_EVENTS_SQL}) where event_type in ({_KNOWN_TYPES})
+    )
+    where rn = 1 group by attendance_id
+)
+group by pathway
+"""
+
+PATIENT_REATTENDANCES_SQL = f"""
+select * from (
+    select patient_key, attendance_id, arrival_ts,
+           lag(attendance_id) over w as previous_attendance_id, lag(arrival_ts) over w as previous_arrival_ts
+    from (
+        select distinct patient_key, attendance_id, arrival_ts from {_FACTS_NOW}
+        where arrival_ts is not null and patient_key not in ('P9999999999', '', 'None', 'nan') and attendance_id not in ('', 'None', 'nan')
+    )
+    window w as (partition by patient_key order by arrival_ts, attendance_id)
+)
+where arrival_ts <= previous_arrival_ts + interval 168 hour
+"""
+
+_SAME_EVENT = """(l.event_id = e.event_id or l.event_id is null and e.event_id in ('None', 'nan'))
+    and l.event_ts = e.event_ts and l.recorded_ts = e.recorded_ts"""
+
+RECONCILE_LANDING_TO_RAW_SQL = f"""
+with l as (select distinct * from ({_coerced(_LINES, _KEEP)})),
+events as (
+    select event_id, event_ts, recorded_ts, source_filename, ingestion_ts from ed_raw
+    union all select event_id, event_ts, recorded_ts, converted_file, null from converted_events
+),
+found as (
+    select l.file_path, l.line_no, count(distinct (e.source_filename, e.ingestion_ts)) filter (e.ingestion_ts is not null) as loads
+    from l join conversion_log as c on c.file_path = l.file_path
+           join events as e on e.source_filename = c.converted_file and {_SAME_EVENT}
+    group by all
+)
+select l.file_path, count(*) as lines_landed, count(f.loads) as lines_converted,
+       count(*) filter ((l.file_path, l.raw_line) in (select (source_filename, raw_line) from quarantine_rows)) as lines_quarantined,
+       count(*) filter (f.loads > 0) as lines_loaded, coalesce(sum(f.loads), 0)::bigint as rows_loaded,
+       l.file_path in (select filepath from convert_ledger) as convert_recorded,
+       coalesce((select bool_and(c.converted_file in (select filepath from load_ledger))
+                 from conversion_log as c where c.file_path = l.file_path), false) as load_recorded
+from l left join found as f on f.file_path = l.file_path and f.line_no = l.line_no
+group by l.file_path
+"""

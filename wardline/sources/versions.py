@@ -80,6 +80,15 @@ def read_version(spark: SparkSession, root: str, tables: Sequence[str], version:
     return {t: _read(spark, stored[t].columns, stored[t].paths(root, t)) for t in tables}
 
 
+def read_differences(spark: SparkSession, root: str, name: str, old: int, new: int) -> tuple[DataFrame, DataFrame]:
+    """A table's rows in two versions, without the buckets that both have in common."""
+    before, after = (published_tables(spark, root, v)[name] for v in (old, new))
+    shared = {b for b, f in before.folders.items() if after.folders.get(b) == f}
+    return tuple(
+        _read(spark, t.columns, t.paths(root, name, [b for b in t.folders if b not in shared])) for t in (before, after)
+    )
+
+
 class Draft:
     """A version in the making. Nothing of it is visible to readers until :meth:`publish`."""
 

@@ -173,3 +173,27 @@ def test_milestones_follow_an_event_that_moves_although_the_refresh_stopped(spar
     monkeypatch.setattr(refresh, "write_run", write)
     refresh.milestone_refresher(*roots)(moved, "stream-1")
     assert [r.attendance_id for r in refresh.current_milestones(spark, roots[1]).collect()] == ["B"]
+
+
+def test_arrivals_are_converted_and_loaded_once(spark, monkeypatch):
+    from wardline.streaming import arrivals
+
+    work = tempfile.mkdtemp(prefix="wardline-arrivals-")
+    land(f"{work}/landing")
+
+    def cycle():
+        arrivals.convert_arrivals(spark, f"{work}/landing", f"{work}/clean", f"{work}/quarantine", f"{work}/converted",
+                                  f"{work}/c1", "2026-10-01", max_files=2)
+        arrivals.load_arrivals(spark, f"{work}/clean", f"{work}/raw", f"{work}/loaded", f"{work}/c2")
+        return read_raw(spark, f"{work}/raw").count(), spark.read.parquet(f"{work}/quarantine").count()
+
+    assert cycle() == cycle() == (7, 2)
+    # A run that stops before it records its files gets them again, and adds them once.
+    with open(f"{work}/landing/late.jsonl", "w", encoding="utf-8") as fh:
+        fh.write(line("e9", "A9", "ARRIVAL", "2026-09-05T10:00:00Z", "2026-09-05T10:00:05+00:00") + "\n")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs, "commit_ledger", lambda *args: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            cycle()
+    assert cycle() == cycle() == (8, 2)
+    assert read_ledger(spark, f"{work}/converted").count() == 4

@@ -143,7 +143,11 @@ def batch_guards(lines: DataFrame, convert_ledger: DataFrame) -> DataFrame:
 
 
 def new_paths(listing: DataFrame, ledger: DataFrame) -> list[str]:
-    """Where the listed files absent from the ledger lie (the driver receives only their paths)."""
+    """Where the listed files absent from the ledger lie.
+
+    The driver receives their paths, which suits a run over some thousand files.
+    :mod:`wardline.streaming.arrivals` finds any number of files without a list.
+    """
     done = ledger.select(F.col("filepath").alias("file_path"))
     return [r.path for r in listing.join(done, "file_path", "left_anti").select("path").collect()]
 

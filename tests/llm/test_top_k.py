@@ -21,3 +21,11 @@ def test_best_vectors_are_exact(spark, tmp_path, monkeypatch):
     single = {r.vec_id: r.embedding for r in spark.read.parquet(f"{tmp_path}/embeddings.parquet").collect()}
     got = queries.nearest_vectors(spark, str(tmp_path)).collect()
     assert {tuple(r) for r in got} == plain.nearest(single, 50, 5) and len(got) == 13 * 5
+
+
+def test_repeated_and_missing_ids(spark):
+    rows = [(1, [1, 2]), (1, [1, 2]), (2, [3, 1]), (2, [3, 1]), (3, [0, 1]), (None, [9, 9]), (4, None)]
+    table = spark.createDataFrame(rows, "id bigint, vector array<bigint>")
+    got = sorted(map(tuple, top_k.top_k(table, table, k=2).collect()))
+    assert got == [(1, 1, 2, 5), (1, 2, 3, 2), (2, 1, 1, 5), (2, 2, 3, 1), (3, 1, 1, 2), (3, 2, 2, 1)]
+    assert top_k.top_k(table.limit(0), table, k=2).count() == top_k.top_k(table, table.limit(0), k=2).count() == 0

@@ -8,6 +8,7 @@ of tokens is decoded by copying bytes to known places.
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -30,6 +31,10 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+#: Longer pieces are merged one by one: side by side, each merge looks at the whole piece.
+LONG_PIECE = 512
+
+
 class PairRanks:
     """The rank of the token that two adjacent tokens join to."""
 
@@ -41,6 +46,7 @@ class PairRanks:
             for i in range(1, len(token))
             if (left := token[:i]) in ranks and (right := token[i:]) in ranks
         }
+        self.pairs = pairs
         self.keys = np.array(sorted(pairs), dtype=np.int64)
         self.ranks = np.array([pairs[key] for key in self.keys.tolist()], dtype=np.int64)
 
@@ -89,6 +95,30 @@ def merge_pieces(pieces: list[bytes], byte_ids: np.ndarray, pair_ranks: PairRank
     return [merged[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
+def merge_long_piece(piece: bytes, byte_ids: np.ndarray, pair_ranks: PairRanks) -> bytes:
+    """As :func:`merge_pieces` for one piece of any length, in near-linear time.
+
+    Known pairs wait in a heap by rank and place. A merge changes only the pairs on
+    both sides; entries whose tokens have changed since are passed over.
+    """
+    ids = byte_ids[np.frombuffer(piece, dtype=np.uint8)].tolist()
+    count, known, none = len(ids), pair_ranks.pairs.get, pair_ranks.none
+    following, before = list(range(1, count + 1)), list(range(-1, count))
+    waiting = [(rank, at) for at in range(count - 1) if (rank := known(ids[at] * none + ids[at + 1])) is not None]
+    heapq.heapify(waiting)
+    while waiting:
+        rank, at = heapq.heappop(waiting)
+        gone = following[at]
+        if ids[at] < 0 or gone >= count or known(ids[at] * none + ids[gone]) != rank:
+            continue
+        ids[at], ids[gone], after = rank, -1, following[gone]
+        following[at], before[after] = after, at
+        for left, right in ((before[at], at), (at, after)):
+            if left >= 0 and right < count and (joined := known(ids[left] * none + ids[right])) is not None:
+                heapq.heappush(waiting, (joined, left))
+    return np.array([i for i in ids if i >= 0], dtype=np.int32).tobytes()
+
+
 class Vocabulary:
     """The ranks of a file, and every token's bytes laid end to end."""
 
@@ -119,8 +149,11 @@ class Vocabulary:
             self.merged.clear()
         new = [piece for piece in pieces if piece not in self.merged]
         if new:
-            raw = [piece.encode("utf-8", "replace") for piece in new]
-            self.merged.update(zip(new, merge_pieces(raw, self.byte_ids, self.pair_ranks), strict=True))
+            raw = {piece: piece.encode("utf-8", "replace") for piece in new}
+            short = [piece for piece in new if len(raw[piece]) <= LONG_PIECE]
+            if short:
+                self.merged.update(zip(short, merge_pieces([raw[p] for p in short], self.byte_ids, self.pair_ranks), strict=True))
+            self.merged.update((p, merge_long_piece(raw[p], self.byte_ids, self.pair_ranks)) for p in new if len(raw[p]) > LONG_PIECE)
 
     def offsets(self, ids: np.ndarray) -> np.ndarray:
         """The byte of the text at which each token begins."""

@@ -16,21 +16,34 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RUN = 3
+#: A text's words are scanned in parts of so many, or more if notices are long.
+PART = 256
 PARTING = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 @dataclass(frozen=True)
 class Notice:
-    """A license text of 3 to 60 words in lower case; a ``phrase`` must be found word by word.
+    """A license text of three words or more in lower case; a ``phrase`` must be found word by word.
 
-    ``needed`` is a part of other notices' texts that must be found so, because it tells versions apart.
+    Of other notices, ``needed`` is a part that must be found so, because it tells versions
+    apart, and ``unwanted`` has words that make it another license's where they are added.
     """
 
     label: str
     text: str
     phrase: bool = False
     needed: str = ""
+    unwanted: str = ""
+
+
+#: Words that narrow what a Creative Commons license allows, as one word, several or initials.
+NONCOMMERCIAL, NODERIVATIVES, SHAREALIKE = "noncommercial non nc", "noderivatives noderivs no nd", "sharealike share sa"
+
+
+def _creative_commons(label: str, terms: str, unwanted: str) -> Notice:
+    text = f"this work is licensed under a creative commons {terms} 4 0 international license"
+    return Notice(label, text, needed=terms, unwanted=unwanted)
 
 
 #: Short phrases, and the opening words of common license notices.
@@ -40,9 +53,25 @@ NOTICES = (
     Notice("cc-by-nc", "cc by nc", phrase=True),
     Notice("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", needed="version 2"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    Notice("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    Notice("gpl-3", "licensed under the gnu general public license version 3", needed="version 3"),
-    Notice("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    _creative_commons("cc-by", "attribution", f"{NONCOMMERCIAL} {NODERIVATIVES} {SHAREALIKE}"),
+    _creative_commons("cc-by-sa", "attribution sharealike", f"{NONCOMMERCIAL} {NODERIVATIVES}"),
+    _creative_commons("cc-by-nd", "attribution noderivatives", f"{NONCOMMERCIAL} {SHAREALIKE}"),
+    _creative_commons("cc-by-nc", "attribution noncommercial", f"{NODERIVATIVES} {SHAREALIKE}"),
+    _creative_commons("cc-by-nc-sa", "attribution noncommercial sharealike", NODERIVATIVES),
+    _creative_commons("cc-by-nc-nd", "attribution noncommercial noderivatives", SHAREALIKE),
+    Notice("gpl-3", "licensed under the gnu general public license version 3", needed="version 3", unwanted="lesser library affero"),
+    Notice("lgpl-3", "licensed under the gnu lesser general public license version 3", needed="lesser general public license version 3"),
+    Notice("agpl-3", "licensed under the gnu affero general public license version 3", needed="affero general public license version 3"),
+    *[
+        Notice(
+            label,
+            f"you can redistribute it and or modify it under the terms of the {name} public license as published by the free software foundation",
+            needed=f"{name} public license", unwanted=unwanted,
+        )
+        for label, name, unwanted in (
+            ("gpl", "gnu general", "lesser library affero"), ("lgpl", "gnu lesser general", ""), ("agpl", "gnu affero general", "")
+        )
+    ],
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     Notice("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", needed="2 0"),
 )
@@ -64,20 +93,16 @@ def word_runs(words: str) -> Column:
 
 
 def _lettered(words: Column, notice_words: Column) -> Column:
-    """A letter for each word: its first place in the notice, or 0 for other words."""
-    return F.array_join(F.transform(words, lambda w: F.char(F.array_position(notice_words, w) + ord("0"))), "")
-
-
-def _places(spark: SparkSession, notices: tuple[Notice, ...]) -> DataFrame:
-    """Where each notice has which run: a few hundred rows for any corpus."""
-    rows = [(i, n.label, n.text, n.phrase, n.needed) for i, n in enumerate(notices)]
-    known = spark.createDataFrame(rows, "notice int, label string, notice_text string, phrase boolean, needed string")
-    return (
-        known.withColumn("notice_words", F.split("notice_text", " "))
-        .withColumn("runs", F.size("notice_words") - (RUN - 1))
-        .withColumn("letters", _lettered(F.col("notice_words"), F.col("notice_words")))
-        .withColumn("needed", _lettered(F.array_remove(F.split("needed", " "), ""), F.col("notice_words")))
-        .select("notice", "label", "phrase", "notice_words", "runs", "letters", "needed", F.posexplode(word_runs("notice_words")).alias("place", "run"))
+    """A letter for each word: one for its first place in the notice, or another for all other words."""
+    # Two bytes from here on are a letter each, enough for notices of 20,000 words.
+    return F.array_join(F.transform(words, lambda w: F.decode(F.unhex(F.hex(F.array_position(notice_words, w) + 0x4E00)), "UTF-16BE")), "")
+
+
+def _known(spark: SparkSession, notices: tuple[Notice, ...]) -> DataFrame:
+    """Each notice with its words: a few rows for any corpus."""
+    rows = [(i, n.label, n.text.split(), n.phrase, n.needed.split(), n.unwanted.split()) for i, n in enumerate(notices)]
+    return spark.createDataFrame(
+        rows, "notice int, label string, notice_words array<string>, phrase boolean, needed array<string>, unwanted array<string>"
     )
 
 
@@ -96,48 +121,67 @@ def find_notices(
     no rows, and other columns are ignored.
     """
     # Rows are told apart by 128 bits of their id and text, so ids may be null or repeated.
+    # The array around the words has them made once, not again for each use below.
     texts = docs.select(
-        F.col(id_col).alias("id"), text_words(text_col).alias("words"),
+        F.col(id_col).alias("id"), F.explode(F.array(text_words(text_col))).alias("words"),
         *[F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias(name) for seed, name in enumerate(("k1", "k2"))],
     )
-    row, diagonal = ["k1", "k2"], F.col("at") - F.col("place")
-    notice = ["notice", "label", "phrase", "runs", "letters", "needed"]
-    length = F.col("runs") + (RUN - 1)
+    known = F.broadcast(_known(docs.sparkSession, notices))
+    places = known.select(
+        "notice", "phrase", F.size("notice_words").alias("length"), F.when(F.col("phrase"), F.col("notice_words")).alias("phrase_words"),
+        F.posexplode(word_runs("notice_words")).alias("place", "run"),
+    )
     # So many words may be changed, added or missing; the small number makes up for rounding.
-    changes = F.floor(length * (1 - coverage) + 1e-9).cast("int")
-    # The text from where the notice would begin, with room for added words.
-    begin = F.greatest(diagonal, F.lit(0))
-    room = F.slice("words", begin + 1, F.least(diagonal, F.lit(0)) + length + changes)
-    runs = texts.select("k1", "k2", "words", F.posexplode(word_runs("words")).alias("at", "run"))
-    hits = runs.join(F.broadcast(_places(docs.sparkSession, notices)), "run").select(
-        *row, *notice, diagonal.alias("diagonal"), "at", "place",
-        F.when(~F.col("phrase"), _lettered(room, F.col("notice_words"))).alias("near"),
-        (F.slice("words", F.greatest(diagonal, F.lit(0)) + 1, F.size("notice_words")) == F.col("notice_words")).alias("exact"),
+    changes = F.floor(F.col("length") * (1 - coverage) + 1e-9).cast("int")
+    # Texts are cut into parts, each with room for a notice on both sides, so that a hit
+    # carries few words however long its text is.
+    room = 2 * max((len(n.text.split()) for n in notices), default=0) + RUN
+    step = max(PART, room)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(step))
+    parts = texts.select("k1", "k2", F.explode(F.transform(starts, lambda i: F.struct(
+        i.alias("start"), F.greatest(i - room, F.lit(0)).alias("from"),
+        F.slice("words", F.greatest(i - room, F.lit(0)) + 1, step + 2 * room).alias("words"),
+        F.slice("words", i + 1, F.lit(step + RUN - 1)).alias("own"),
+    ))).alias("part")).select("k1", "k2", "part.*")
+    row, diagonal = ["k1", "k2"], F.col("at") - F.col("place")
+    begin = F.greatest(diagonal, F.lit(0)) - F.col("from") + 1
+    runs = parts.select("k1", "k2", "start", "from", "words", F.posexplode(word_runs("own")).alias("nth", "run"))
+    hits = runs.withColumn("at", F.col("start") + F.col("nth")).join(F.broadcast(places), "run").select(
+        *row, "notice", "phrase", "length", diagonal.alias("diagonal"), "at",
+        # The text from where the notice would begin, with room for added words.
+        F.when(~F.col("phrase"), F.slice("words", begin, F.least(diagonal, F.lit(0)) + F.col("length") + changes)).alias("near"),
+        (F.slice("words", begin, F.size("phrase_words")) == F.col("phrase_words")).alias("exact"),
     )
-    # A bit for each run of the notice: counting a hit twice changes nothing.
+    notice = ["notice", "phrase", "length"]
     lines = hits.groupBy(*row, *notice, "diagonal").agg(
-        F.first("near").alias("near"),
-        F.bit_or(F.expr("shiftleft(1L, place)")).alias("found"),
+        F.first("near").alias("near"), F.count("*").alias("found"),
         F.min("at").alias("first"), F.max("at").alias("last"), F.max("exact").alias("exact"),
     )
     # Phrases stay apart; other diagonals join the one before if it is at most three words away.
     along = Window.partitionBy(*row, "notice").orderBy("diagonal")
     apart = F.coalesce(F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(along) > 3), F.lit(True))
-    # From the begin by the first hit's diagonal to the end by the last one's.
-    passage = F.substr("near", F.lit(1), length + F.col("last_diagonal") - F.greatest("first_diagonal", F.lit(0)))
-    unchanged = 1 - F.levenshtein("passage", "letters") / length
     merged = (
         lines.withColumn("apart", apart.cast("int")).withColumn("line", F.sum("apart").over(along))
         .groupBy(*row, *notice, "line")
         .agg(
             F.min_by("near", "first").alias("near"), F.min_by("diagonal", "first").alias("first_diagonal"),
-            F.max_by("diagonal", "last").alias("last_diagonal"), F.bit_or("found").alias("found"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("exact").alias("exact"),
+            F.max_by("diagonal", "last").alias("last_diagonal"), F.sum("found").alias("found"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("exact").alias("exact"),
         )
         # A changed word breaks three runs at most, so fewer hits can't be enough.
-        .where(F.when(F.col("phrase"), F.col("exact")).otherwise(F.bit_count("found") >= F.col("runs") - RUN * changes))
-        .withColumn("passage", passage)
+        .where(F.when(F.col("phrase"), F.col("exact")).otherwise(F.col("found") >= F.col("length") - (RUN - 1) - RUN * changes))
+    )
+    # From the begin by the first hit's diagonal to the end by the last one's.
+    size = F.greatest(F.col("length") + F.col("last_diagonal") - F.greatest("first_diagonal", F.lit(0)), F.lit(0))
+    letters = {name: _lettered(F.col(name), F.col("notice_words")) for name in ("passage", "notice_words", "needed")}
+    unchanged = 1 - F.levenshtein(letters["passage"], letters["notice_words"]) / F.col("length")
+    merged = (
+        merged.join(known.drop("phrase"), "notice")
+        .withColumn("passage", F.slice("near", F.lit(1), size))
         .withColumn("covered", F.when(F.col("phrase"), 1.0).otherwise(unchanged))
-        .where(F.col("phrase") | ((F.col("covered") >= coverage - 1e-9) & F.col("passage").contains(F.col("needed"))))
+        .where(F.col("phrase") | (
+            (F.col("covered") >= coverage - 1e-9) & letters["passage"].contains(letters["needed"])
+            & ~F.arrays_overlap("passage", "unwanted")
+        ))
     )
     span = F.struct(
         F.col("first").cast("bigint").alias("first_word"), (F.col("last") + RUN - 1).cast("bigint").alias("last_word"),

@@ -29,6 +29,7 @@ from pyspark.sql.functions import arrow_udf
 from wardline.llm.byte_bpe import in_chunks
 from wardline.llm.components import connected_components
 from wardline.llm.dart_minhash import mix, signatures
+from wardline.llm.texts import unused_name
 
 WORDS = 5
 BANDS, ROWS = 25, 5
@@ -276,9 +277,10 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Ids may be null, which come last, or repeated: rows are told apart by a number of their own.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    classes = duplicate_classes(rows, "_row", text_col, threshold)
-    order = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
-    first = rows.select("_row", id_col).join(classes, "_row").groupBy("class_id").agg(F.min(order).alias("first"))
-    kept = first.select(F.col("first.row").alias("_row")).checkpoint()
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    number = unused_name(docs, "_row")
+    rows = docs.withColumn(number, F.monotonically_increasing_id()).checkpoint()
+    classes = duplicate_classes(rows, number, text_col, threshold)
+    order = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col(number).alias("row"))
+    first = rows.select(number, id_col).join(classes, number).groupBy("class_id").agg(F.min(order).alias("first"))
+    kept = first.select(F.col("first.row").alias(number)).checkpoint()
+    return rows.join(kept, number, "left_semi").drop(number)

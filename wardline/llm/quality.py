@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.label_model import LabelModel, fit_label_model
-from wardline.llm.texts import per_text
+from wardline.llm.texts import per_text, unused_name
 
 BLANKS = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -139,7 +139,7 @@ def keep_good(docs: DataFrame, text_col: str = "text", threshold: float = 0.5) -
     than moving or storing whole texts between the two.
     """
     model = fit_rules(docs.select(text_signals(text_col).alias("signals")))
-    signals = "__quality_signals"
+    signals = unused_name(docs, "_signals")
     return (
         docs.withColumn(signals, text_signals(text_col))
         .where(~base_failed(signals) & (quality_score(model, signals) >= threshold))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf
 
 
@@ -19,3 +19,11 @@ def per_text(function: Callable[[str], Any], arrow_type: pa.DataType, spark_type
     batch.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     # The type's text needs a running session, so the function is made when it is applied.
     return lambda column: arrow_udf(batch, returnType=spark_type)(column)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until the table has no column of that name in any case."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

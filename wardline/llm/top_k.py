@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 4096
-QUERIES = 512
+#: The most queries that one copy of a vector serves, and those compared with a block at once.
+QUERIES, AT_ONCE = 16384, 512
 
 
 def best_in_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> list[np.ndarray]:
@@ -60,8 +61,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables have ``id`` and ``vector``, an array of integers without nulls;
     only vectors of a query's length are compared with it. Ties go to the smaller
     id, a query's own id is left out, and a query gets fewer rows if there are
-    fewer vectors. Empty tables give no rows.
+    fewer vectors. Rows without an id take no part, and of rows that share one the
+    smallest vector counts, once. Empty tables give no rows.
     """
+    vectors, queries = (
+        rows.where("id is not null and vector is not null").groupBy("id").agg(F.min("vector").alias("vector")) for rows in (vectors, queries)
+    )
     blocks = -(-max(vectors.count(), 1) // BLOCK)
     parts = -(-max(queries.count(), 1) // QUERIES)
 
@@ -77,8 +82,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         own, wanted = _matrix(query_rows)
         ids, block = _matrix(vector_rows)
         rows: list[tuple] = []
-        if len(own) and len(ids):
-            for query, vector, near in zip(own, wanted, best_in_block(block, ids, wanted, own, k), strict=True):
+        for start in range(0, len(own) if len(ids) else 0, AT_ONCE):
+            some = slice(start, start + AT_ONCE)
+            for query, vector, near in zip(own[some], wanted[some], best_in_block(block, ids, wanted[some], own[some], k), strict=True):
                 scores = block[near].astype(np.int64) @ vector.astype(np.int64)
                 first = np.lexsort((ids[near], -scores))[:k]
                 rows += zip([query] * len(first), ids[near][first], scores[first], strict=True)

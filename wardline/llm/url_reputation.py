@@ -60,6 +60,11 @@ def registered(host: str, suffixes: Sequence[str] = SUFFIXES) -> tuple[Column, C
     return domain, suffix
 
 
+def without_port(host: str) -> Column:
+    """A host without the user name before it and the port behind it: one site whatever the port."""
+    return F.regexp_replace(host, r"^.*@|:[0-9]*$", "")
+
+
 def _shrunk(groups: DataFrame, parent: str) -> DataFrame:
     """Replace each group's counts by its posterior: ``good`` and ``bad`` with the prior added, and ``share``.
 
@@ -121,7 +126,7 @@ def judge_urls(
 
     ``good_col`` says whether a page turned out good, null if unknown. A null
     url, or one without ``://``, has an empty host and path and is judged as the
-    host of that name. Repeated rows stay repeated, an empty table gives no rows,
+    host of that name. User names and ports stay in ``host`` but don't count for its record. Repeated rows stay repeated, an empty table gives no rows,
     and other columns are ignored.
     """
     parsed = pages.select(
@@ -129,11 +134,11 @@ def judge_urls(
         F.col(good_col).cast("boolean").alias("good"),
     )
     # Written out, so that the join can split the pages of a large host.
-    known = host_reputation(parsed.select("host", "good"), suffixes).checkpoint()
+    known = host_reputation(parsed.select(without_port("host").alias("host"), "good"), suffixes).checkpoint().withColumnRenamed("host", "site")
     verdict = F.when(F.col("rule").isin(*allow), "allow") if allow else F.when(F.lit(False), "allow")
     verdict = verdict.when(F.col("rule").isNotNull(), "block").when(F.col("bound") >= threshold, "allow")
     return (
-        parsed.drop("good").join(known, "host", "left")
+        parsed.drop("good").withColumn("site", without_port("host")).join(known, "site", "left")
         .withColumn("rule", fitting_rule([*allow, *block], "host", "path"))
         .select(id_col, "host", "path", "rule", verdict.otherwise("block").alias("verdict"), "bound")
     )

@@ -69,6 +69,7 @@ PAIRS = {
     "patient_reattendances": (q.patient_reattendances, ref.PATIENT_REATTENDANCES_SQL),
     "retire_mart_versions": (q.retire_mart_versions, ref.RETIRE_MART_VERSIONS_SQL),
     "attendance_change_feed": (q.attendance_change_feed, ref.ATTENDANCE_CHANGE_FEED_SQL),
+    "delivery_effects": (q.delivery_effects, ref.DELIVERY_EFFECTS_SQL),
     "materialize_view": (q.materialize_view, ref.MATERIALIZE_VIEW_SQL),
     "patient_version_attendances": (q.patient_version_attendances, ref.PATIENT_VERSION_ATTENDANCES_SQL),
 }

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir, normalize
 from wardline.operators.changes import apply_changes, change_feed, row_changes
 from wardline.plans import jobs
+from wardline.plans.analytics import reconcile_landing_to_raw
 from wardline.plans.incremental import merge_and_publish, publish_marts, read_marts
 from wardline.schemas import RAW_FIELDS, RAW_SCHEMA
 from wardline.session import checkpoint_root
 from wardline.sources.tables import read_table
-from wardline.sources.versions import Draft, current_version, published_tables, retire_versions, stored_versions
+from wardline.sources.versions import Draft, current_version, published_tables, read_keys, retire_versions, stored_versions
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -70,6 +71,33 @@ def test_a_failed_rebuild_leaves_the_current_marts(spark, tmp_path):
     assert read_marts(spark, root)["fact_ed_attendances"].count() == 1
 
 
+def test_keys_are_read_from_their_buckets_alone(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    draft = Draft(spark, root)
+    draft.write("numbers", spark.range(100).selectExpr("nullif(id % 50, 0) as k", "id"), ["k"])
+    draft.publish()
+    found = read_keys(spark, root, "numbers", spark.createDataFrame([(7,), (7,), (None,), (999,)], "k bigint"))
+    assert sorted(r.id for r in found.collect()) == [0, 7, 50, 57]
+    assert len(found.inputFiles()) <= 3 < len(draft.read("numbers").inputFiles())
+
+
+def test_a_line_is_traced_through_every_stage(spark):
+    """Two landed files went into one converted file, which was loaded twice."""
+    event = '{{"event_id": {}, "attendance_id": "A", "patient_id": "P", "event_type": "ARRIVAL", "event_ts": "2026-03-01T00:00:00Z", "recorded_ts": "2026-03-01T00:00:00Z", "source_system": "S", "patient_name": "N"}}'
+    texts = [("f1", 1, event.format('"e1"')), ("f1", 2, event.format("null")), ("f1", 3, "{broken"), ("f2", 1, event.format('"e2"')), ("f3", 1, event.format('"e1"'))]
+    lines = spark.createDataFrame([(f, n, T0, text) for f, n, text in texts], "file_path string, line_no bigint, landed_ts timestamp_ntz, line string")
+    files = spark.createDataFrame([("f1", "c1"), ("f2", "c1"), ("f2", "c2")], "file_path string, converted_file string")
+    ledger = spark.createDataFrame([("f1",), ("c1",)], "filepath string")
+    held = spark.createDataFrame([("f1", "{broken"), ("f2", "{broken")], "source_filename string, raw_line string")
+    rows = [(e, "A", "P", "ARRIVAL", T0, T0, "S", "N", "c1", T0 + dt.timedelta(days=d)) for e in ("e1", "nan") for d in (1, 2)]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    converted = spark.createDataFrame([("e2", T0, T0, "c2")], "event_id string, event_ts timestamp_ntz, recorded_ts timestamp_ntz, converted_file string")
+    found = reconcile_landing_to_raw(lines, files, ledger, held, converted, ledger, raw)
+    assert sorted(map(tuple, found.collect())) == [
+        ("f1", 3, 2, 1, 2, 4, True, True), ("f2", 1, 1, 0, 0, 0, False, False), ("f3", 1, 0, 0, 0, 0, False, False),
+    ]
+
+
 def test_row_changes_and_feed(spark):
     before = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c"), (None, "n")], "k int, v string")
     after = spark.createDataFrame([(1, "a"), (2, None), (3, "d"), (4, "e"), (4, "e"), (None, None)], "k int, v string")

@@ -16,6 +16,7 @@ from wardline.operators.latest import latest_of_types
 from wardline.operators.sequence import previous_value, segment
 from wardline.operators.validate import validate_lines
 from wardline.plans.checks import check_discharge_order
+from wardline.plans.models import stg_ed_events
 from wardline.schemas import EVENT_TYPES, MILESTONES
 
 # Rank accuracy of percentile sketches: error at most n / 10000 positions.
@@ -302,6 +303,29 @@ def patient_reattendances(attendances: DataFrame, unidentified: str = "P99999999
     )
 
 
+def delivery_effects(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What each delivered event does to the staged events: 'insert', 'update' or 'none'.
+
+    Both tables hold raw rows; ``stored`` needs all of those with a delivered id and
+    no others. The old and new attendance and patient name what must be refreshed;
+    ``raw_files`` counts the loaded files that hold the event already.
+    """
+    before, after = stg_ed_events(stored), stg_ed_events(stored.unionByName(delivered))
+    files = stored.groupBy("event_id").agg(F.count_distinct("source_filename").alias("raw_files"))
+
+    def boxed(staged: DataFrame, name: str) -> DataFrame:
+        rest = [c for c in staged.columns if c != "event_id"]
+        return staged.select("event_id", F.struct(*rest).alias(name))
+
+    both = boxed(after, "new").join(boxed(before, "old"), "event_id", "left").join(files, "event_id", "left")
+    effect = F.when(F.col("old").isNull(), "insert").when(F.col("old") == F.col("new"), "none").otherwise("update")
+    return both.select(
+        "event_id", effect.alias("effect"),
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("old", "new") for c in ("attendance_id", "patient_key")],
+        F.coalesce("raw_files", F.lit(0)).cast("bigint").alias("raw_files"),
+    )
+
+
 def _stays(attendances: DataFrame, departures: DataFrame) -> DataFrame:
     """Attendance rows with an arrival joined to how and when they left (any way of leaving)."""
     arrived = attendances.where(F.col("arrival_ts").isNotNull()).select(

@@ -34,7 +34,7 @@ from wardline.session import new_work_dir
 from wardline.sources import sinks
 from wardline.sources.sinks import RUN, read_converted, read_ledger, read_raw
 from wardline.sources.tables import read_table
-from wardline.sources.versions import read_differences, stored_versions
+from wardline.sources.versions import Draft, read_differences, read_keys, stored_versions
 
 # The snapshot instant of the tables: run date, load run time and check time.
 SNAPSHOT = "2026-10-01 00:00:00"
@@ -558,6 +558,16 @@ def attendance_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return change_feed(before, after, jobs.MART_KEYS["fact_ed_attendances"])
 
 
+def delivery_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each event waiting to be loaded changes, reading only stored files that may hold it."""
+    root = f"{new_work_dir(spark, 'effects')}/stored"
+    draft = Draft(spark, root)
+    draft.write("ed_raw", _raw(spark, sf_dir), ["event_id"])
+    draft.publish()
+    waiting = _unloaded(spark, sf_dir)
+    return analytics.delivery_effects(read_keys(spark, root, "ed_raw", waiting), waiting)
+
+
 def materialize_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts of the named model views after a load that came later than their definition."""
     work = new_work_dir(spark, "views")

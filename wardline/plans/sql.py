@@ -747,3 +747,17 @@ select l.file_path, count(*) as lines_landed, count(f.loads) as lines_converted,
 from l left join found as f on f.file_path = l.file_path and f.line_no = l.line_no
 group by l.file_path
 """
+
+_STAGED_LATER = over_history(STG_ED_EVENTS_SQL, HISTORY_WITH_CONVERTED)
+_STAGED_COLUMNS = ["attendance_id", "patient_key", "event_type", "event_ts", "recorded_ts", "source_system", "patient_name"]
+
+DELIVERY_EFFECTS_SQL = f"""
+select n.event_id,
+       case when o.event_id is null then 'insert'
+            when {" or ".join(f"o.{c} is distinct from n.{c}" for c in _STAGED_COLUMNS)} then 'update' else 'none' end as effect,
+       o.attendance_id as old_attendance_id, o.patient_key as old_patient_key,
+       n.attendance_id as new_attendance_id, n.patient_key as new_patient_key,
+       (select count(distinct source_filename) from ed_raw as r where r.event_id = n.event_id) as raw_files
+from ({_STAGED_LATER}) as n left join ({STG_ED_EVENTS_SQL}) as o on o.event_id = n.event_id
+where n.event_id in (select event_id from {_PENDING})
+"""

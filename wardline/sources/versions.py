@@ -89,6 +89,21 @@ def read_differences(spark: SparkSession, root: str, name: str, old: int, new: i
     )
 
 
+def read_keys(spark: SparkSession, root: str, name: str, keys: DataFrame) -> DataFrame:
+    """The rows of a current table whose keys are among ``keys``, from the buckets that may hold them.
+
+    ``keys`` has the columns by which the table is dealt into buckets; null keys
+    equal each other. All other files stay unread.
+    """
+    table = published_tables(spark, root)[name]
+    keys = keys.select(*table.keys).distinct()
+    # No more numbers than the table has buckets.
+    asked = [r[0] for r in keys.select(table.bucket_of_row().alias(BUCKET)).distinct().collect()]
+    rows = _read(spark, table.columns, table.paths(root, name, asked))
+    wanted = keys.select(F.struct(*table.keys).alias("_wanted"))
+    return rows.join(wanted, F.struct(*[rows[k] for k in table.keys]) == wanted["_wanted"], "left_semi")
+
+
 class Draft:
     """A version in the making. Nothing of it is visible to readers until :meth:`publish`."""
 

@@ -239,7 +239,8 @@ def encode_documents(
     encoded as text. Null and empty texts have no tokens. Repeated rows stay
     repeated, an empty table gives no rows, and other columns are ignored.
     """
-    return docs.select(F.col(id_col), encoded(text_col, rank_file(tokenizer_dir)).alias("tokens"))
+    # Taken out of an array of one, so that Spark keeps the tokens and doesn't encode anew for each use.
+    return docs.select(F.col(id_col), F.explode(F.array(encoded(text_col, rank_file(tokenizer_dir)))).alias("tokens"))
 
 
 def decode_documents(

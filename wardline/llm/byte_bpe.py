@@ -23,7 +23,7 @@ from pyspark.sql.functions import arrow_udf
 from wardline.llm.pretokens import split_texts
 
 CHUNK_CHARS = 1 << 20
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -46,10 +46,14 @@ class PairRanks:
             for i in range(1, len(token))
             if (left := token[:i]) in ranks and (right := token[i:]) in ranks
         }
-        self.pairs = pairs
         self.keys = np.array(sorted(pairs), dtype=np.int64)
         self.ranks = np.array([pairs[key] for key in self.keys.tolist()], dtype=np.int64)
 
+    @cached_property
+    def pairs(self) -> dict[int, int]:
+        """The same for single lookups, made when the first long piece comes."""
+        return dict(zip(self.keys.tolist(), self.ranks.tolist(), strict=True))
+
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         wanted = left * self.none + right
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
@@ -128,6 +132,7 @@ class Vocabulary:
         self.pair_ranks = PairRanks(ranks)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.merged: dict[str, bytes] = {}
+        self.latest: tuple[pa.Array, pa.Array] | None = None
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
@@ -201,10 +206,13 @@ def encoded(text: str, path: str) -> Column:
 
     def encode(texts: pa.Array) -> pa.Array:
         words = vocabulary(path)
-        ids = list(words.encode([t or "" for t in texts.to_pylist()]))
-        return pa.StructArray.from_arrays(
-            [_lists(ids), _lists([words.offsets(i) for i in ids])], names=["ids", "offsets"]
-        )
+        # Where a query uses the tokens several times, Spark asks for each batch as often in a row.
+        if words.latest is None or not words.latest[0].equals(texts):
+            words.latest = None
+            ids = list(words.encode([t or "" for t in texts.to_pylist()]))
+            offsets = _lists([words.offsets(i) for i in ids])
+            words.latest = texts, pa.StructArray.from_arrays([_lists(ids), offsets], names=["ids", "offsets"])
+        return words.latest[1]
 
     return _arrow(encode, "struct<ids:array<int>,offsets:array<int>>")(text)
 
@@ -239,8 +247,7 @@ def encode_documents(
     encoded as text. Null and empty texts have no tokens. Repeated rows stay
     repeated, an empty table gives no rows, and other columns are ignored.
     """
-    # Taken out of an array of one, so that Spark keeps the tokens and doesn't encode anew for each use.
-    return docs.select(F.col(id_col), F.explode(F.array(encoded(text_col, rank_file(tokenizer_dir)))).alias("tokens"))
+    return docs.select(F.col(id_col), encoded(text_col, rank_file(tokenizer_dir)).alias("tokens"))
 
 
 def decode_documents(

@@ -11,7 +11,7 @@ import base64
 import heapq
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np

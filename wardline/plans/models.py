@@ -11,6 +11,8 @@ and point-in-time lookups range-partition by patient and time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,15 +33,15 @@ from wardline.schemas import (
 
 # Winner order for a redelivered event: the latest recorded copy, then the
 # later event time; the remaining columns settle exact ties.
-_DELIVERY_ORDER = ["recorded_ts", "event_ts"]
+DELIVERY_ORDER = ["recorded_ts", "event_ts"]
 # Winner order among an attendance's candidate events for one milestone.
-_MILESTONE_ORDER = ["recorded_ts", "event_id"]
+MILESTONE_ORDER = ["recorded_ts", "event_id"]
 # Event-time order of one patient's events for the type-2 history.
 _HISTORY_TIEBREAK = ["recorded_ts", "event_id"]
 
 
-def normalize_events(raw: DataFrame) -> DataFrame:
-    """Staging's column mapping applied to every raw row, copies kept.
+def normalize_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Staging's column mapping applied to every raw row, copies kept, with the columns ``keep`` as they are.
 
     ``patient_id`` becomes ``patient_key``; type and system are upper-cased and
     the name lower-cased with full Unicode case mapping; nothing is trimmed.
@@ -53,17 +55,18 @@ def normalize_events(raw: DataFrame) -> DataFrame:
         F.col("recorded_ts").cast("timestamp_ntz").alias("recorded_ts"),
         F.upper(F.col("source_system").cast("string")).alias("source_system"),
         F.lower(F.col("patient_name").cast("string")).alias("patient_name"),
+        *keep,
     )
 
 
 def stg_ed_events(raw: DataFrame) -> DataFrame:
     """One normalized row per ``event_id``, the latest recorded delivery winning."""
-    return latest_per_key(normalize_events(raw), ["event_id"], _DELIVERY_ORDER, STAGED_FIELDS)
+    return latest_per_key(normalize_events(raw), ["event_id"], DELIVERY_ORDER, STAGED_FIELDS)
 
 
 def dedup_latest(raw: DataFrame) -> DataFrame:
     """The winning raw row per ``event_id`` with all ten raw columns unchanged."""
-    return latest_per_key(raw.select(*RAW_FIELDS), ["event_id"], _DELIVERY_ORDER, RAW_FIELDS)
+    return latest_per_key(raw.select(*RAW_FIELDS), ["event_id"], DELIVERY_ORDER, RAW_FIELDS)
 
 
 def exclude_test_data(staged: DataFrame, systems: list[str] | None = None) -> DataFrame:
@@ -124,7 +127,7 @@ def milestone_pivot(staged: DataFrame, modified: bool = False) -> DataFrame:
         "attendance_id",
         "event_type",
         MILESTONES,
-        _MILESTONE_ORDER,
+        MILESTONE_ORDER,
         "event_ts",
         carry=["recorded_ts"] if modified else [],
     )
@@ -142,7 +145,7 @@ def latest_milestone(staged: DataFrame, event_type: str, name: str) -> DataFrame
         "attendance_id",
         "event_type",
         {name: event_type},
-        _MILESTONE_ORDER,
+        MILESTONE_ORDER,
         "event_ts",
     )
     return wide.select("attendance_id", name)
@@ -156,7 +159,7 @@ def discharge_any_method(staged: DataFrame, types: list[str] | None = None) -> D
         "attendance_id",
         "event_type",
         {"discharge": wanted},
-        _MILESTONE_ORDER,
+        MILESTONE_ORDER,
         "event_ts",
         carry=["event_type"],
     )

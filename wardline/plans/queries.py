@@ -21,11 +21,12 @@ from pyspark.sql import types as T
 
 from wardline.functions.timestamps import ntz_literal
 from wardline.operators.changes import change_feed
+from wardline.operators.fields import field_inventory
 from wardline.operators.ledger import ledger_after, new_files, unprocessed
 from wardline.operators.temporal import version_at
 from wardline.operators import validate
 from wardline.operators.validate import unknown_event_types, validate_lines
-from wardline.plans import analytics, checks, jobs, models
+from wardline.plans import analytics, checks, history, jobs, models
 from wardline.plans.incremental import merge_and_publish, publish_marts, read_marts
 from wardline.plans.publish import build_envelopes, publish_json_lines, read_published
 from wardline.plans.views import publish_views, view_sizes
@@ -386,6 +387,11 @@ def _read_written(spark: SparkSession, root: str, schema: T.StructType) -> DataF
         raise
 
 
+def landed_field_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every field that producers send in landed lines, with its JSON types and dates."""
+    return field_inventory(read_table(spark, sf_dir, "landing_lines"))
+
+
 def convert_landing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean rows of one conversion run over the new landed files."""
     work = new_work_dir(spark, "convert")
@@ -568,6 +574,22 @@ def delivery_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.delivery_effects(read_keys(spark, root, "ed_raw", waiting), waiting)
 
 
+def attendance_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every state that each attendance's milestones have had since its first load."""
+    return history.attendance_versions(_raw(spark, sf_dir))
+
+
+def arrival_count_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How later loads revised the number of arrivals reported for each day."""
+    return history.arrival_count_revisions(_raw(spark, sf_dir))
+
+
+def latency_target_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Events available within the accepted time, per load date and system, waiting ones included."""
+    waiting = _unloaded(spark, sf_dir).unionByName(_unconverted(spark, sf_dir))
+    return history.latency_target_report(_raw(spark, sf_dir).unionByName(waiting))
+
+
 def materialize_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts of the named model views after a load that came later than their definition."""
     work = new_work_dir(spark, "views")

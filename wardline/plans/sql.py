@@ -761,3 +761,68 @@ select n.event_id,
 from ({_STAGED_LATER}) as n left join ({STG_ED_EVENTS_SQL}) as o on o.event_id = n.event_id
 where n.event_id in (select event_id from {_PENDING})
 """
+
+# Staged events as they stood after each load, or after each day's loads.
+def _staged_at(moment: str) -> str:
+    return f"""
+select * from (
+    select m.moment, event_id, attendance_id, upper(event_type) as event_type, event_ts, recorded_ts,
+           row_number() over (
+               partition by m.moment, event_id
+               order by recorded_ts desc nulls last, event_ts desc nulls last, attendance_id desc nulls last, patient_id desc nulls last,
+                        upper(event_type) desc nulls last, upper(source_system) desc nulls last, lower(patient_name) desc nulls last) as rn
+    from (select distinct {moment} as moment from ed_raw) as m join ed_raw on {moment} <= m.moment
+) where rn = 1
+"""
+
+
+_LATEST_OF = "arg_max(event_ts, (recorded_ts, event_id)) filter (event_type = '{}')"
+
+ATTENDANCE_VERSIONS_SQL = f"""
+with loads as (select ingestion_ts as moment, row_number() over (order by ingestion_ts) as n from (select distinct ingestion_ts from ed_raw)),
+states as (
+    select moment, attendance_id, {_LATEST_OF.format('ARRIVAL')} as arrival_ts, {_LATEST_OF.format('TRIAGE_COMPLETED')} as triage_ts,
+           {_LATEST_OF.format('CLINICAL_REVIEW_STARTED')} as review_ts, {_LATEST_OF.format('DISCHARGE_HOME')} as discharge_ts
+    from ({_staged_at('ingestion_ts')}) group by moment, attendance_id
+),
+marked as (
+    select *, coalesce(lag(n) over w = n - 1 and lag((arrival_ts, triage_ts, review_ts, discharge_ts)) over w
+                       is not distinct from (arrival_ts, triage_ts, review_ts, discharge_ts), false) as same
+    from states join loads using (moment) window w as (partition by attendance_id order by n)
+),
+series as (select *, count(*) filter (not same) over (partition by attendance_id order by n) as part from marked)
+select attendance_id, min(moment) as valid_from, (select moment from loads where loads.n = max(series.n) + 1) as valid_to,
+       arrival_ts, triage_ts, review_ts, discharge_ts
+from series group by attendance_id, part, arrival_ts, triage_ts, review_ts, discharge_ts
+"""
+
+ARRIVAL_COUNT_REVISIONS_SQL = f"""
+with arrivals as (
+    select moment, cast({_LATEST_OF.format('ARRIVAL')} as date) as arrival_date
+    from ({_staged_at('ingestion_ts::date')}) group by moment, attendance_id
+),
+counts as (
+    select d.arrival_date, m.moment as load_date, count(a.moment) as attendances
+    from (select distinct arrival_date from arrivals where arrival_date is not null) as d
+    cross join (select distinct moment from arrivals) as m
+    left join arrivals as a on a.arrival_date = d.arrival_date and a.moment = m.moment
+    group by all
+)
+select * from (
+    select *, attendances - coalesce(lag(attendances) over (partition by arrival_date order by load_date), 0) as change from counts
+) where change <> 0
+"""
+
+LATENCY_TARGET_REPORT_SQL = f"""
+with available as (
+    select event_id, recorded_ts, upper(source_system) as source_system, min(loaded_ts) as loaded_ts
+    from (select event_id, recorded_ts, source_system, ingestion_ts as loaded_ts from ed_raw
+          union all select event_id, recorded_ts, source_system, {_SNAPSHOT_TS} from ({FULL_HISTORY}))
+    group by all
+),
+delays as (select *, date_diff('microsecond', recorded_ts, loaded_ts) / 1e6 / 60 as mins from available)
+select cast(loaded_ts as date) as load_date, source_system, count(*) as versions,
+       count(*) filter (mins between 0 and 30) as on_time, count(*) filter (mins > 30) as late,
+       count(*) filter (mins < 0) as clock_ahead, max(mins) as max_delay_mins
+from delays group by all
+"""

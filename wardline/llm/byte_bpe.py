@@ -126,7 +126,8 @@ def merge_long_piece(piece: bytes, byte_ids: np.ndarray, pair_ranks: PairRanks)
 class Vocabulary:
     """The ranks of a file, and every token's bytes laid end to end."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.pair_ranks = PairRanks(ranks)
@@ -149,8 +150,8 @@ class Vocabulary:
                 yield np.frombuffer(b"".join(map(self.merged.__getitem__, pieces)), dtype=np.int32)
 
     def _remember(self, pieces: set[str]) -> None:
-        """Merge pieces not seen yet. Past ``REMEMBERED`` of them the memory starts afresh."""
-        if len(self.merged) > REMEMBERED:
+        """Merge pieces not seen yet. Past ``remembered`` of them the memory starts afresh."""
+        if len(self.merged) > self.remembered:
             self.merged.clear()
         new = [piece for piece in pieces if piece not in self.merged]
         if new:
@@ -176,9 +177,9 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def vocabulary(path: str) -> Vocabulary:
-    """Read once by each Python worker."""
-    return Vocabulary(path)
+def vocabulary(path: str, remembered: int = REMEMBERED) -> Vocabulary:
+    """Read once by each Python worker, which remembers about so many merged pieces."""
+    return Vocabulary(path, remembered)
 
 
 def in_chunks(texts: list[str]) -> Iterator[list[str]]:

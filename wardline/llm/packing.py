@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from wardline.llm.byte_bpe import rank_file, vocabulary
 
 ROWS_PER_BATCH = 4096
+#: Packing keeps few tokens at a time, which leaves room to remember more words than encoding alone.
+REMEMBERED_WORDS = 600_000
 
 
 class Piece(NamedTuple):
@@ -114,7 +116,7 @@ def pack_documents(
     path = rank_file(tokenizer_dir)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = vocabulary(path), HarmonicPacker(capacity)
+        words, packer = vocabulary(path, REMEMBERED_WORDS), HarmonicPacker(capacity)
         number = TaskContext.get().partitionId() << 40
         kind, rows = None, []
 

@@ -71,6 +71,7 @@ PAIRS = {
     "attendance_change_feed": (q.attendance_change_feed, ref.ATTENDANCE_CHANGE_FEED_SQL),
     "delivery_effects": (q.delivery_effects, ref.DELIVERY_EFFECTS_SQL),
     "materialize_view": (q.materialize_view, ref.MATERIALIZE_VIEW_SQL),
+    "compact_raw_table": (q.compact_raw_table, ref.COMPACT_RAW_TABLE_SQL),
     "attendance_versions": (q.attendance_versions, ref.ATTENDANCE_VERSIONS_SQL),
     "arrival_count_revisions": (q.arrival_count_revisions, ref.ARRIVAL_COUNT_REVISIONS_SQL),
     "latency_target_report": (q.latency_target_report, ref.LATENCY_TARGET_REPORT_SQL),

@@ -32,7 +32,7 @@ from wardline.plans.publish import build_envelopes, publish_json_lines, read_pub
 from wardline.plans.views import publish_views, view_sizes
 from wardline.schemas import DATE_PARTS, EVENT_FIELDS, EVENT_SCHEMA
 from wardline.session import new_work_dir
-from wardline.sources import sinks
+from wardline.sources import compaction, sinks
 from wardline.sources.sinks import RUN, read_converted, read_ledger, read_raw
 from wardline.sources.tables import read_table
 from wardline.sources.versions import Draft, read_differences, read_keys, stored_versions
@@ -555,6 +555,14 @@ def retire_mart_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select("relation", "row_count")
 
 
+def compact_raw_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored raw table by load month after the small files of its loads were merged."""
+    root = f"{new_work_dir(spark, 'compact')}/stored"
+    compaction.store_loads(spark, root, _raw(spark, sf_dir))
+    compaction.compact(spark, root)
+    return compaction.stored_months(spark, root)
+
+
 def attendance_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The attendance rows that merging all waiting events inserts, updates or deletes."""
     root = f"{new_work_dir(spark, 'feed')}/marts"

@@ -826,3 +826,10 @@ select cast(loaded_ts as date) as load_date, source_system, count(*) as versions
        count(*) filter (mins < 0) as clock_ahead, max(mins) as max_delay_mins
 from delays group by all
 """
+
+# The sample's months are each far smaller than a full file.
+COMPACT_RAW_TABLE_SQL = """
+select strftime(ingestion_ts, '%Y') as year, strftime(ingestion_ts, '%m') as month, count(*) as row_count,
+       count(distinct ingestion_ts) as load_runs, 1 as data_files
+from ed_raw group by 1, 2
+"""

@@ -18,6 +18,13 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f.getPath().getName() for f in store.listStatus(path) if f.isDirectory())
 
 
+def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files in a folder and all folders in it, and their bytes."""
+    store, path = _located(spark, folder)
+    summary = store.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder and all in it. Callers pass only folders that they made themselves."""
     store, path = _located(spark, folder)

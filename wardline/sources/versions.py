@@ -48,7 +48,9 @@ class StoredTable:
 
 
 def _read(spark: SparkSession, columns: T.StructType, paths: list[str]) -> DataFrame:
-    return spark.read.schema(columns).parquet(*paths) if paths else spark.createDataFrame([], columns)
+    # Folders within a bucket only keep files apart; they are no columns.
+    files = spark.read.schema(columns).option("recursiveFileLookup", "true")
+    return files.parquet(*paths) if paths else spark.createDataFrame([], columns)
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
@@ -104,6 +106,12 @@ def read_keys(spark: SparkSession, root: str, name: str, keys: DataFrame) -> Dat
     return rows.join(wanted, F.struct(*[rows[k] for k in table.keys]) == wanted["_wanted"], "left_semi")
 
 
+def read_buckets(spark: SparkSession, root: str, name: str, buckets: Sequence[int]) -> DataFrame:
+    """The rows of some buckets of a current table."""
+    table = published_tables(spark, root)[name]
+    return _read(spark, table.columns, table.paths(root, name, buckets))
+
+
 class Draft:
     """A version in the making. Nothing of it is visible to readers until :meth:`publish`."""
 
@@ -111,16 +119,28 @@ class Draft:
         """``tables`` are those of a published version to begin with, by default none."""
         self.spark, self.root, self.tables = spark, root, dict(tables or {})
 
-    def _write(self, name: str, rows: DataFrame, table: StoredTable) -> dict[int, str]:
+    def _write(self, name: str, rows: DataFrame, table: StoredTable, apart: Sequence[str] = ()) -> dict[int, str]:
         """Write rows, one file for each bucket, and return where each bucket is."""
         write = uuid.uuid4().hex
         folder = f"{self.root}/{name}/{write}"
         _made.add(folder)
-        # Spark deals rows out by the same hash, so each task writes one bucket.
-        dealt = rows.repartition(table.buckets, *table.keys) if table.keys else rows.coalesce(1)
-        dealt.withColumn(BUCKET, table.bucket_of_row()).write.partitionBy(BUCKET).parquet(folder)
+        if BUCKET not in rows.columns:
+            # Spark deals rows out by the same hash, so each task writes one bucket.
+            dealt = rows.repartition(table.buckets, *table.keys) if table.keys else rows.coalesce(1)
+            rows = dealt.withColumn(BUCKET, table.bucket_of_row())
+        rows.write.partitionBy(BUCKET, *apart).parquet(folder)
         return {int(b.split("=")[1]): write for b in subfolders(self.spark, folder) if b.startswith(BUCKET)}
 
+    def place(self, name: str, rows: DataFrame, apart: Sequence[str] = ()) -> None:
+        """Store ``rows`` in the buckets named in their column ``_bucket``, in place of what these held.
+
+        Rows are written as they are partitioned, those with different values in the extra
+        columns ``apart`` to different files. Other buckets of the table stay as they are.
+        """
+        columns = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema.fields if f.name not in (BUCKET, *apart)])
+        table = self.tables.get(name) or StoredTable(columns, (), 0, {})
+        self.tables[name] = replace(table, folders=table.folders | self._write(name, rows, table, apart))
+
     def write(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Replace a whole table, dealt into as many buckets as there are shuffle partitions, and return it.
 

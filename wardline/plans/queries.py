@@ -26,7 +26,7 @@ from wardline.operators.ledger import ledger_after, new_files, unprocessed
 from wardline.operators.temporal import version_at
 from wardline.operators import validate
 from wardline.operators.validate import unknown_event_types, validate_lines
-from wardline.plans import analytics, checks, history, jobs, models
+from wardline.plans import analytics, checks, erasure, history, jobs, models
 from wardline.plans.incremental import merge_and_publish, publish_marts, read_marts
 from wardline.plans.publish import build_envelopes, publish_json_lines, read_published
 from wardline.plans.views import publish_views, view_sizes
@@ -42,6 +42,8 @@ SNAPSHOT = "2026-10-01 00:00:00"
 RUN_DATE = "2026-10-01"
 # Past instant used by the point-in-time views.
 PAST_INSTANT = "2026-06-01 00:00:00"
+# The patients who asked for their data to be erased.
+ERASED_PATIENTS = ["P0000000000", "P0000000001"]
 
 
 def _raw(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -563,6 +565,13 @@ def compact_raw_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return compaction.stored_months(spark, root)
 
 
+def erase_patients(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows left and removed per stored table and mart after two patients were erased."""
+    root = f"{new_work_dir(spark, 'erase')}/stored"
+    erasure.store_tables(spark, root, {name: read_table(spark, sf_dir, name) for name in erasure.EVENT_TABLES})
+    return erasure.erase_patients(spark, root, ERASED_PATIENTS)
+
+
 def attendance_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The attendance rows that merging all waiting events inserts, updates or deletes."""
     root = f"{new_work_dir(spark, 'feed')}/marts"

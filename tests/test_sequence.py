@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wardline.operators.sequence import next_value, previous_value, segment
+from wardline.operators.sequence import SEGMENT, next_value, previous_value, segment, segment_busy
 from wardline.operators.temporal import as_of_join, scd2
 
 
@@ -66,3 +66,30 @@ def test_scd2_and_as_of_join_do_not_depend_on_segmentation(spark):
     b = as_of_join(facts, plain, "k", "ts", ["patient_sk"], segments=9)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
     assert a.count() == facts.count()
+
+
+@pytest.mark.parametrize("segments", [None, 1, 13])
+@pytest.mark.parametrize("forward", [True, False])
+def test_busy_keys_alone_are_cut(spark, segments, forward):
+    rows = [*_rows(7), ("hot", None, 600, "a"), (None, 5, 601, "b"), (None, 6, 602, None)]
+    df = spark.createDataFrame(rows, "k string, t int, id int, v string")
+    seg = segment_busy(df, ["k"], "t", segments)
+    scan = previous_value if forward else next_value
+    got = {r.id: r.got for r in scan(seg, ["k"], ["t", "id"], F.col("v"), "got").collect()}
+    assert got == _brute([(k, -1 if t is None else t, i, v) for k, t, i, v in rows], forward, True)
+
+
+def test_busy_key_is_spread_and_others_stay_whole(spark):
+    df = spark.range(40_000).select(F.when(F.col("id") % 4 == 0, -1).otherwise(F.col("id")).alias("k"), F.col("id").alias("t"))
+    parts = segment_busy(df, ["k"], "t", 20).groupBy("k", SEGMENT).count()
+    assert parts.where("k = -1").agg(F.max("count")).first()[0] <= 2_500
+    assert parts.where(F.col(SEGMENT).isNull()).count() > 25_000
+
+
+def test_cutting_busy_keys_moves_no_rows(spark):
+    df = spark.range(1000).repartition(5).select(
+        F.pmod("id", F.lit(3)).alias("k"), F.col("id").alias("t"), F.spark_partition_id().alias("place")
+    )
+    cut = segment_busy(df, ["k"], "t", 4)
+    assert cut.where(F.col("place") != F.spark_partition_id()).count() == 0
+    assert cut.select(SEGMENT).distinct().count() > 1

@@ -27,9 +27,14 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return _summed(went.unionByName(after.withColumn(COPIES, F.lit(1).cast("bigint"))))
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """``rows`` after ``changes``, which must come from :func:`row_changes` on the same columns."""
-    left = _summed(rows.withColumn(COPIES, F.lit(1).cast("bigint")).unionByName(changes)).where(F.col(COPIES) > 0)
+def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str] = (), parts: int = 1) -> DataFrame:
+    """``rows`` after ``changes``, which must come from :func:`row_changes` on the same columns.
+
+    With ``keys`` the result is dealt into ``parts`` partitions by them. Equal rows have equal
+    keys, so rows are compared where they then lie, and one shuffle does for both.
+    """
+    both = rows.withColumn(COPIES, F.lit(1).cast("bigint")).unionByName(changes)
+    left = _summed(both.repartition(parts, *keys) if keys else both).where(F.col(COPIES) > 0)
     return left.withColumn(COPIES, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(COPIES)))).drop(COPIES)
 
 

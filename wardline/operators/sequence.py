@@ -12,6 +12,9 @@ rows, so :func:`segment` materializes them with a reliable checkpoint into the
 session's shared checkpoint directory; recomputing a lost partition then
 re-reads the checkpoint rather than re-sampling new range bounds. Rows are
 always cut this way, whatever their number, so plans are the same at every size.
+
+Where the order begins with a time or number, :func:`segment_busy` does with one
+shuffle less: it cuts only the keys that hold many rows and leaves the others whole.
 """
 
 from __future__ import annotations
@@ -50,6 +53,37 @@ def segment(
     return tagged.checkpoint(eager=True)
 
 
+def segment_busy(df: DataFrame, keys: Sequence[str], by: str, segments: int | None = None) -> DataFrame:
+    """Tag the rows of busy keys with the stretch of ``by`` they fall in; other keys stay whole.
+
+    ``by``, a time or number, is the first column of the order to scan in. A key with more
+    than ``1/segments`` of the rows (by default the number of shuffle partitions) is cut into
+    stretches of about that size, and the few keys sharing its hash with it. Rows aren't moved
+    for that: the scan that follows shuffles them once. Whole keys have a null segment.
+    """
+    spark = df.sparkSession
+    n = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    rows = df.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(16 * n))).checkpoint()
+    # No more numbers than there are groups of keys, 16 for each segment.
+    counts = dict(tuple(r) for r in rows.groupBy("_group").count().collect())
+    total = sum(counts.values())
+    crowded = {g: total // c for g, c in counts.items() if c * n > total}
+    if not crowded:
+        return rows.withColumn(SEGMENT, F.lit(None).cast("int")).drop("_group")
+    every = F.create_map(*[F.lit(v) for pair in crowded.items() for v in pair])[F.col("_group")]
+    cuts = (
+        rows.where(F.col("_group").isin(list(crowded)))
+        .groupBy("_group")
+        .agg(F.percentile_approx(by, [i / n for i in range(1, n + 1)]).alias("_cuts"))
+        .select("_group", F.filter("_cuts", lambda _, i: (i + 1) % every == 0).alias("_cuts"))
+        .checkpoint()
+    )
+    stretch = F.size(F.filter("_cuts", lambda cut: cut < F.col(by)))
+    tagged = rows.join(F.broadcast(cuts), "_group", "left")
+    return tagged.withColumn(SEGMENT, F.when(F.col("_cuts").isNotNull(), stretch)).drop("_group", "_cuts")
+
+
 def _join_carry(df: DataFrame, carry: DataFrame) -> DataFrame:
     # Plain equality on the struct-wrapped key is null-safe and matches the
     # window's partitioning, so the large side is not shuffled again.
@@ -70,7 +104,7 @@ def previous_value(
     With ``ignore_nulls`` the nearest earlier row whose value is not null is
     used; without it the immediately preceding row is used, null or not. The
     first row of a key gets null. ``segmented`` must come from :func:`segment`
-    with the same ``keys`` and ``order``.
+    with the same ``keys`` and ``order``, or from :func:`segment_busy`.
     """
     return _scan(segmented, keys, order, value, name, ignore_nulls, forward=True)
 
@@ -109,10 +143,12 @@ def _scan(
     df = df.withColumn("_near", F.last("_box", ignorenulls=True).over(within))
 
     # One row per (key, segment): the last boxed value inside it, or the first for later rows.
+    # Keys that lie whole in one segment take nothing from others.
     outermost = F.max_by if forward else F.min_by
     edge = outermost("_box", F.when(F.col("_box").isNotNull(), F.struct(*order)))
     summary = (
-        segmented.withColumn("_box", boxed)
+        segmented.where(F.col(SEGMENT).isNotNull())
+        .withColumn("_box", boxed)
         .withColumn(_KEY, F.struct(*keys))
         .groupBy(_KEY, SEGMENT)
         .agg(edge.alias("_edge"))

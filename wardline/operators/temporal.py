@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.keys import surrogate_key
 from wardline.functions.timestamps import OPEN_END, ntz_literal
-from wardline.operators.sequence import SEGMENT, next_value, previous_value, segment
+from wardline.operators.sequence import SEGMENT, next_value, previous_value, segment_busy
 
 
 def _one_millisecond():
@@ -54,7 +54,7 @@ def scd2(
     """
     order = [ts, *tiebreak]
     rows = df.select(key, attribute, *order)
-    seg = segment(rows, [key], order, segments)
+    seg = segment_busy(rows, [key], ts, segments)
     with_prev = previous_value(
         seg, [key], order, F.struct(F.col(attribute).alias("a")), "_prev", ignore_nulls=False
     )
@@ -123,12 +123,12 @@ def as_of_join(
         F.lit(None).cast("timestamp_ntz").alias("_tb"),
         F.lit(None).cast(versions.select(marker.alias("m")).schema["m"].dataType).alias("_m"),
         F.struct(*fact_cols).alias("_p"),
-        # Facts without a probe time match nothing; a hash lets ranges cut them, too.
+        # Facts without a probe time match nothing; a hash keeps them apart from each other.
         F.when(F.col(probe).isNull(), F.xxhash64(*fact_cols)).alias("_spread"),
     )
-    order = ["_t", "_kind", "_tb", "_spread"]
-    seg = segment(markers.unionByName(probes), ["_k"], order, segments)
-    scanned = previous_value(seg, ["_k"], order, F.col("_m"), "_in_force", ignore_nulls=True)
+    keys, order = ["_k", "_spread"], ["_t", "_kind", "_tb"]
+    seg = segment_busy(markers.unionByName(probes), keys, "_t", segments)
+    scanned = previous_value(seg, keys, order, F.col("_m"), "_in_force", ignore_nulls=True)
     found = F.col("_in_force")
     hit = found.isNotNull() & F.col("_t").isNotNull()
     if not half_open:

@@ -6,7 +6,7 @@ for the runs that materialize these relations.
 
 Shuffles: staging groups by ``event_id`` (partial aggregation first), the
 spine and the milestone roll-up group by attendance, and the patient history
-and point-in-time lookups range-partition by patient and time.
+and point-in-time lookups group by patient, busy patients also by time.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.timestamps import minutes_between
 from wardline.operators.latest import latest_of_types, latest_per_key
-from wardline.operators.sequence import previous_value, segment
+from wardline.operators.sequence import previous_value, segment_busy
 from wardline.operators.temporal import as_of_join, scd2
 from wardline.schemas import (
     DIM_PATIENT_FIELDS,
@@ -91,7 +91,7 @@ def patient_name_changes(staged: DataFrame) -> DataFrame:
     """The staged events that open a patient version: where the name changes."""
     order = ["event_ts", *_HISTORY_TIEBREAK]
     rows = staged.select("event_id", "patient_key", "patient_name", "event_ts", "recorded_ts")
-    seg = segment(rows, ["patient_key"], order)
+    seg = segment_busy(rows, ["patient_key"], "event_ts")
     scanned = previous_value(
         seg, ["patient_key"], order, F.struct(F.col("patient_name").alias("a")), "_prev", False
     )

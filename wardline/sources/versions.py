@@ -128,7 +128,8 @@ class Draft:
             # Spark deals rows out by the same hash, so each task writes one bucket.
             dealt = rows.repartition(table.buckets, *table.keys) if table.keys else rows.coalesce(1)
             rows = dealt.withColumn(BUCKET, table.bucket_of_row())
-        rows.write.partitionBy(BUCKET, *apart).parquet(folder)
+        # Ids and digests, most of what the tables hold, take about half the space in zstd.
+        rows.write.partitionBy(BUCKET, *apart).option("compression", "zstd").parquet(folder)
         return {int(b.split("=")[1]): write for b in subfolders(self.spark, folder) if b.startswith(BUCKET)}
 
     def place(self, name: str, rows: DataFrame, apart: Sequence[str] = ()) -> None:
@@ -162,7 +163,7 @@ class Draft:
         touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
         if touched:
             old = _read(self.spark, table.columns, table.paths(self.root, name, touched))
-            written = self._write(name, apply_changes(old, changes.drop(BUCKET)), table)
+            written = self._write(name, apply_changes(old, changes.drop(BUCKET), table.keys, table.buckets), table)
             kept = {b: f for b, f in table.folders.items() if b not in touched}
             self.tables[name] = replace(table, folders=kept | written)
         return touched

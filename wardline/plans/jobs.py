@@ -226,6 +226,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def lookup_keys(keys: DataFrame, few: int = 1_000_000) -> DataFrame:
+    """Distinct ``keys``, computed once, by which to look up rows of a large table.
+
+    Up to ``few`` of them go to every task, so that the large table isn't shuffled.
+    """
+    keys = materialize(keys.distinct())
+    return F.broadcast(keys) if keys.count() <= few else keys
+
+
 def ed_marts(raw: DataFrame, materialize_facts: bool = False) -> dict[str, DataFrame]:
     """Staged events, patient dimension and both facts, each computed once.
 
@@ -278,6 +287,20 @@ def register_views(staged: DataFrame, prefix: str = "") -> dict[str, DataFrame]:
     return views
 
 
+def write_marts(draft: versions.Draft, raw: DataFrame) -> dict[str, DataFrame]:
+    """Build the four marts from ``raw`` and write each to ``draft``; the next ones read what was written."""
+    written: dict[str, DataFrame] = {"ed_raw": raw}
+
+    def write(name: str, rows: DataFrame) -> None:
+        written[name] = draft.write(name, rows, MART_KEYS[name])
+
+    write("stg_ed_events", models.stg_ed_events(raw))
+    write("dim_patient", models.dim_patient(written["stg_ed_events"]))
+    write("fact_ed_events", models.fact_ed_events(written["stg_ed_events"], written["dim_patient"]))
+    write("fact_ed_attendances", models.fact_ed_attendances(written["stg_ed_events"], written["dim_patient"]))
+    return written
+
+
 def build_ed_marts(
     raw: DataFrame, out_root: str, as_of: str, strict: bool = False, retire: bool = False
 ) -> dict[str, DataFrame]:
@@ -293,15 +316,7 @@ def build_ed_marts(
     """
     spark = raw.sparkSession
     draft = versions.Draft(spark, out_root)
-    written: dict[str, DataFrame] = {"ed_raw": raw}
-
-    def write(name: str, rows: DataFrame) -> None:
-        written[name] = draft.write(name, rows, MART_KEYS[name])
-
-    write("stg_ed_events", models.stg_ed_events(raw))
-    write("dim_patient", models.dim_patient(written["stg_ed_events"]))
-    write("fact_ed_events", models.fact_ed_events(written["stg_ed_events"], written["dim_patient"]))
-    write("fact_ed_attendances", models.fact_ed_attendances(written["stg_ed_events"], written["dim_patient"]))
+    written = write_marts(draft, raw)
     written["check_report"] = draft.write("check_report", check_report(written, as_of))
     if strict:
         raise_on_failures(written["check_report"])
@@ -370,6 +385,7 @@ __all__ = [
     "convert_landing_files",
     "ed_marts",
     "load_converted_files",
+    "lookup_keys",
     "materialize",
     "new_paths",
     "pending_converted",
@@ -379,4 +395,5 @@ __all__ = [
     "register_views",
     "replay_quarantine",
     "stamp_lineage",
+    "write_marts",
 ]

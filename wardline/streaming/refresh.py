@@ -29,7 +29,7 @@ from wardline.operators.latest import latest_per_key
 from wardline.operators.validate import validate_lines
 from wardline.plans import models
 from wardline.plans.incremental import merge_and_publish
-from wardline.plans.jobs import materialize
+from wardline.plans.jobs import lookup_keys, materialize
 from wardline.schemas import STAGED_FIELDS
 from wardline.sources.sinks import RUN, read_or_empty, write_run
 from wardline.streaming.ingest import pending_lines
@@ -155,7 +155,7 @@ def milestone_refresher(staged_root: str, milestones_root: str) -> Callable[[Dat
     def refresh(new_raw: DataFrame, run_name: str) -> None:
         spark = new_raw.sparkSession
         delivered = models.normalize_events(new_raw)
-        ids = delivered.select("event_id").distinct()
+        ids = lookup_keys(delivered.select("event_id"))
         # Materialized now: the log is about to gain this batch's rows. After a
         # stop it may already hold them, which doesn't make them earlier ones.
         before = materialize(
@@ -165,11 +165,9 @@ def milestone_refresher(staged_root: str, milestones_root: str) -> Callable[[Dat
             latest_per_key(before.unionByName(delivered), ["event_id"], _DELIVERY_ORDER, STAGED_FIELDS)
         )
         write_run(after, staged_root, run_name)
-        visits = materialize(
-            before.select("attendance_id").unionByName(after.select("attendance_id")).distinct()
-        )
+        visits = lookup_keys(before.select("attendance_id").unionByName(after.select("attendance_id")))
         log = read_or_empty(spark, staged_root, _with_run(STAGED_SCHEMA))
-        candidates = log.join(visits, "attendance_id", "left_semi").select("event_id")
+        candidates = lookup_keys(log.join(visits, "attendance_id", "left_semi").select("event_id"))
         touched = current_rows(spark, staged_root, ["event_id"], STAGED_SCHEMA, only=candidates).join(
             visits, "attendance_id", "left_semi"
         )

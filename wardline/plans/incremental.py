@@ -33,7 +33,7 @@ from wardline.functions.timestamps import OPEN_END, ntz_literal
 from wardline.operators.changes import row_changes
 from wardline.operators.latest import latest_per_key
 from wardline.plans import models
-from wardline.plans.jobs import MART_KEYS, MART_TABLES, materialize
+from wardline.plans.jobs import MART_KEYS, MART_TABLES, lookup_keys, materialize, write_marts
 from wardline.schemas import DIM_PATIENT_FIELDS, STAGED_FIELDS
 from wardline.sources import versions
 
@@ -78,7 +78,7 @@ def merge_parts(marts: dict[str, DataFrame], new_raw: DataFrame) -> dict[str, Me
     events, attendances = marts["fact_ed_events"], marts["fact_ed_attendances"]
 
     delivered = models.normalize_events(new_raw)
-    ids = delivered.select("event_id").distinct()
+    ids = lookup_keys(delivered.select("event_id"))
     old_rows = materialize(_semi(staged, ids, "event_id"))
     new_rows = materialize(
         latest_per_key(old_rows.unionByName(delivered), ["event_id"], ["recorded_ts", "event_ts"], STAGED_FIELDS)
@@ -87,7 +87,7 @@ def merge_parts(marts: dict[str, DataFrame], new_raw: DataFrame) -> dict[str, Me
     staged_new = staged_kept.unionByName(new_rows)
 
     # Per touched patient, the earliest event time whose neighbourhood changed.
-    bounds = materialize(
+    bounds = lookup_keys(
         old_rows.select("patient_key", "event_ts")
         .unionByName(new_rows.select("patient_key", "event_ts"))
         .groupBy("patient_key")
@@ -129,11 +129,10 @@ def merge_parts(marts: dict[str, DataFrame], new_raw: DataFrame) -> dict[str, Me
     late_arrivals = _with_bound(attendances, bounds).where(
         F.col("_t0").isNotNull() & (F.col("arrival_ts") >= F.col("_t0") - gap)
     ).select("attendance_id")
-    visits = materialize(
+    visits = lookup_keys(
         old_rows.select("attendance_id")
         .unionByName(new_rows.select("attendance_id"))
         .unionByName(late_arrivals)
-        .distinct()
     )
     staged_visits = _semi(staged_new, visits, "attendance_id")
     visit_patients = staged_visits.select("patient_key").distinct()
@@ -150,7 +149,10 @@ def merge_parts(marts: dict[str, DataFrame], new_raw: DataFrame) -> dict[str, Me
         "dim_patient": Merged(untouched_dim, old_versions.where(F.col("_t0").isNotNull()).drop("_t0"), changed_dim),
         "fact_ed_events": Merged(
             _anti(earlier_events, ids, "event_id"),
-            bounded_events.where(later).drop("_t0").unionByName(_semi(earlier_events, ids, "event_id")),
+            # A delivered event's old time is not before t0; only those without a time need be looked up.
+            bounded_events.where(later).drop("_t0").unionByName(
+                _semi(earlier_events.where(F.col("event_ts").isNull()), ids, "event_id")
+            ),
             models.fact_ed_events(probes, candidates),
         ),
         "fact_ed_attendances": Merged(
@@ -200,6 +202,13 @@ def publish_marts(spark: SparkSession, root: str, marts: dict[str, DataFrame]) -
     return draft.publish()
 
 
+def build_and_publish(spark: SparkSession, root: str, raw: DataFrame) -> int:
+    """Build the marts from ``raw`` and publish them as a new version; returns the version."""
+    draft = versions.Draft(spark, root)
+    write_marts(draft, raw)
+    return draft.publish()
+
+
 def merge_and_publish(spark: SparkSession, root: str, new_raw: DataFrame, retire: bool = False) -> int:
     """Merge ``new_raw`` into the current marts under ``root`` and publish the result.
 

@@ -27,7 +27,7 @@ from wardline.operators.temporal import version_at
 from wardline.operators import validate
 from wardline.operators.validate import unknown_event_types, validate_lines
 from wardline.plans import analytics, checks, erasure, history, jobs, models
-from wardline.plans.incremental import merge_and_publish, publish_marts, read_marts
+from wardline.plans.incremental import build_and_publish, merge_and_publish, read_marts
 from wardline.plans.publish import build_envelopes, publish_json_lines, read_published
 from wardline.plans.views import publish_views, view_sizes
 from wardline.schemas import DATE_PARTS, EVENT_FIELDS, EVENT_SCHEMA
@@ -542,7 +542,7 @@ def _unconverted(spark: SparkSession, sf_dir: str) -> DataFrame:
 def incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The attendance fact after merging unloaded converted rows into built marts."""
     root = f"{new_work_dir(spark, 'merge')}/marts"
-    publish_marts(spark, root, jobs.ed_marts(_raw(spark, sf_dir)))
+    build_and_publish(spark, root, _raw(spark, sf_dir))
     merge_and_publish(spark, root, _unloaded(spark, sf_dir))
     return read_marts(spark, root)["fact_ed_attendances"]
 
@@ -550,7 +550,7 @@ def incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 def retire_mart_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is stored of the marts after three refreshes, each replacing the one before."""
     root = f"{new_work_dir(spark, 'replace')}/marts"
-    publish_marts(spark, root, jobs.ed_marts(_raw(spark, sf_dir)))
+    build_and_publish(spark, root, _raw(spark, sf_dir))
     merge_and_publish(spark, root, _unloaded(spark, sf_dir), retire=True)
     merge_and_publish(spark, root, _unconverted(spark, sf_dir), retire=True)
     stored = stored_versions(spark, root, ["dim_patient", "fact_ed_events", "fact_ed_attendances"])
@@ -575,7 +575,7 @@ def erase_patients(spark: SparkSession, sf_dir: str) -> DataFrame:
 def attendance_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The attendance rows that merging all waiting events inserts, updates or deletes."""
     root = f"{new_work_dir(spark, 'feed')}/marts"
-    old = publish_marts(spark, root, jobs.ed_marts(_raw(spark, sf_dir)))
+    old = build_and_publish(spark, root, _raw(spark, sf_dir))
     new = merge_and_publish(spark, root, _unloaded(spark, sf_dir).unionByName(_unconverted(spark, sf_dir)))
     before, after = read_differences(spark, root, "fact_ed_attendances", old, new)
     return change_feed(before, after, jobs.MART_KEYS["fact_ed_attendances"])

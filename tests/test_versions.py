@@ -15,8 +15,11 @@ from wardline.plans.analytics import reconcile_landing_to_raw
 from wardline.plans.incremental import merge_and_publish, publish_marts, read_marts
 from wardline.schemas import RAW_FIELDS, RAW_SCHEMA
 from wardline.session import checkpoint_root
+from wardline.sources.folders import folder_size
 from wardline.sources.tables import read_table
-from wardline.sources.versions import Draft, current_version, published_tables, read_keys, retire_versions, stored_versions
+from wardline.sources.versions import (
+    Draft, current_version, published_tables, read_differences, read_keys, retire_versions, stored_versions,
+)
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -108,3 +111,34 @@ def test_row_changes_and_feed(spark):
     assert normalize(feed.collect()) == normalize(
         [("delete", 1, "a"), ("update", 3, "d"), ("insert", 4, "e"), ("update", None, None)]
     )
+
+
+def test_changes_are_stored_without_writing_the_table_again(spark, tmp_path):
+    """Repeated rows, null keys and rows changed twice keep their number of copies, before and after settling."""
+    checkpoint_root(spark)
+    root, columns = str(tmp_path / "tables"), "k string, v bigint"
+    states = [
+        [(str(i), i) for i in range(5000)] + [("twice", 1)] * 2 + [(None, 7), (None, None)],
+        [(str(i), i) for i in range(10, 5000)] + [("twice", 1), ("0", -1), (None, 7), ("new", 1)],
+        [(str(i), i) for i in range(20, 5000)] + [("twice", 1)] * 3 + [("0", 0), (None, None), ("new", 1)],
+    ]
+    frames = [spark.createDataFrame(rows, columns) for rows in states]
+    draft = Draft(spark, root)
+    draft.write("t", frames[0], ["k"])
+    first = draft.publish()
+    size = folder_size(spark, f"{root}/t")[1]
+    for before, after in zip(frames, frames[1:]):
+        draft.update("t", row_changes(before, after))
+        assert normalize(draft.read("t").collect()) == normalize(after.collect())
+        version = draft.publish()
+        old, new = read_differences(spark, root, "t", first, version)
+        assert old.count() < 100 and normalize(row_changes(old, new).collect()) == normalize(row_changes(frames[0], after).collect())
+        old, new = read_differences(spark, root, "t", version - 1, version)
+        assert normalize(row_changes(old, new).collect()) == normalize(row_changes(before, after).collect())
+    assert folder_size(spark, f"{root}/t")[1] < 2 * size
+    assert {r.version for r in stored_versions(spark, root, ["t"]).collect()} >= {"3", "replaced"}
+    draft.settle("t")
+    draft.publish()
+    retire_versions(spark, root)
+    assert [tuple(r) for r in stored_versions(spark, root, ["t"]).collect()] == [("t", "4", len(states[2]))]
+    assert normalize(draft.read("t").collect()) == normalize(states[2])

@@ -97,6 +97,7 @@ def erase_patients(spark: SparkSession, root: str, patients: Sequence[str]) -> D
         nameless = rows.where("nameless and not named").join(theirs, "attendance", "left_semi").select("row")
         gone = rows.where("named").select("row").unionByName(nameless).select("row.*")
         touched += draft.update(name, row_changes(gone, gone.limit(0)))
+        draft.settle(name)
     if touched:
         _rebuild(draft)
         draft.publish()

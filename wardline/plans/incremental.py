@@ -16,8 +16,8 @@ change the version key of every fact of that patient. So a merge:
 5. keeps every other row as it was.
 
 Only what really differs is written: recomputed rows are compared with those they
-replace, and a new version of the marts holds new files for the buckets with a
-difference and the old files for all others (see :mod:`wardline.sources.versions`).
+replace, and a new version of the marts adds small files with the differences to the
+old files (see :mod:`wardline.sources.versions`).
 Readers see either the old tables or the new ones, never a mix. Merging the same
 rows twice gives the same tables.
 """
@@ -38,6 +38,10 @@ from wardline.schemas import DIM_PATIENT_FIELDS, STAGED_FIELDS
 from wardline.sources import versions
 
 
+#: Merges write a table anew once the rows that they added or replaced are this part of it.
+LAYERED_SHARE = 0.5
+
+
 class Merged(NamedTuple):
     """A table after a merge: the rows it keeps, those it loses, and those that come instead."""
 
@@ -209,17 +213,20 @@ def build_and_publish(spark: SparkSession, root: str, raw: DataFrame) -> int:
     return draft.publish()
 
 
-def merge_and_publish(spark: SparkSession, root: str, new_raw: DataFrame, retire: bool = False) -> int:
+def merge_and_publish(spark: SparkSession, root: str, new_raw: DataFrame, retire: bool = False, settle: bool = True) -> int:
     """Merge ``new_raw`` into the current marts under ``root`` and publish the result.
 
-    Only buckets with a changed row are written. ``retire`` also removes what this
-    process wrote for earlier versions and the new one doesn't use.
+    Only changed rows are written, until they are a large part of a table. ``retire``
+    also removes what this process wrote for earlier versions and the new one doesn't
+    use; with ``settle`` that includes every single row that was replaced.
     """
     draft = versions.Draft(spark, root, versions.published_tables(spark, root))
     parts = merge_parts({t: draft.read(t) for t in MART_TABLES}, new_raw)
     changes = {t: row_changes(part.lost, part.new) for t, part in parts.items()}
     for t in MART_TABLES:
         draft.update(t, changes[t])
+    for t in MART_TABLES:
+        draft.settle(t, 0 if retire and settle else LAYERED_SHARE)
     version = draft.publish()
     if retire:
         versions.retire_versions(spark, root)

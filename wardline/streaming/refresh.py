@@ -57,7 +57,7 @@ def mart_refresher(marts_root: str) -> Callable[[DataFrame, str], None]:
     """A hook for :func:`wardline.streaming.ingest.start_ingest` that merges each batch."""
 
     def refresh(new_raw: DataFrame, run_name: str) -> None:
-        merge_and_publish(new_raw.sparkSession, marts_root, new_raw, retire=True)
+        merge_and_publish(new_raw.sparkSession, marts_root, new_raw, retire=True, settle=False)
 
     return refresh
 

@@ -139,7 +139,7 @@ def merge_parts(marts: dict[str, DataFrame], new_raw: DataFrame) -> dict[str, Me
         .unionByName(late_arrivals)
     )
     staged_visits = _semi(staged_new, visits, "attendance_id")
-    visit_patients = staged_visits.select("patient_key").distinct()
+    visit_patients = lookup_keys(staged_visits.select("patient_key"))
     # An arrival is an event time of its attendance, so versions ending before the
     # earliest event of the recomputed attendances can never be matched.
     earliest = staged_visits.agg(F.min("event_ts")).first()[0]

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardline.schemas import RAW_SCHEMA
 from wardline.session import new_work_dir
 from wardline.sources import compaction
-from wardline.sources.versions import Draft, current_version
+from wardline.sources.folders import folder_size, subfolders
+from wardline.sources.versions import Draft, current_version, published_tables
 from tests.conftest import normalize
 
 
@@ -30,6 +32,16 @@ def test_merged_months_keep_all_rows(spark, raw):
     assert compaction.compact(spark, root) == 0 and current_version(spark, root) == version
 
 
+def test_files_of_a_month_lie_side_by_side(spark, raw):
+    root = f"{new_work_dir(spark, 'compact')}/stored"
+    without_time = raw.limit(3).withColumn("ingestion_ts", F.lit(None).cast("timestamp_ntz"))
+    compaction.store_loads(spark, root, raw.unionByName(without_time))
+    months = published_tables(spark, root)[compaction.RAW].paths(root, compaction.RAW)
+    assert [subfolders(spark, month) for month in months] == [[], [], []]
+    assert sorted(folder_size(spark, month)[0] for month in months) == [1, 3, 3]
+    assert normalize(compaction.read_stored(spark, root).collect()) == normalize(raw.unionByName(without_time).collect())
+
+
 def test_large_months_take_several_files(spark, raw):
     root = f"{new_work_dir(spark, 'compact')}/stored"
     compaction.store_loads(spark, root, raw)

@@ -28,7 +28,7 @@ def store_loads(spark: SparkSession, root: str, raw: DataFrame) -> None:
     """Store raw rows as loading leaves them: each load (``ingestion_ts``) in files of its own."""
     loads = raw.select(*RAW_FIELDS).withColumn(BUCKET, _month_number()).withColumn("_load", F.col("ingestion_ts").cast("string"))
     draft = Draft(spark, root)
-    draft.place(RAW, loads.repartition("_load"), apart=["_load"])
+    draft.place(RAW, loads, apart="_load")
     draft.publish()
 
 

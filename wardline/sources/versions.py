@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from wardline.operators.changes import COPIES, apply_changes
 from wardline.sources.folders import remove_folder, subfolders
 from wardline.sources.sinks import read_or_empty
+from wardline.sources.small_files import write_apart
 
 BUCKET = "_bucket"
 _LIST = "relation string, columns string, keys array<string>, buckets int, bucket int, folders array<string>"
@@ -172,7 +173,7 @@ class Draft:
         """``tables`` are those of a published version to begin with, by default none."""
         self.spark, self.root, self.tables = spark, root, dict(tables or {})
 
-    def _write(self, name: str, rows: DataFrame, table: StoredTable, apart: Sequence[str] = ()) -> dict[int, tuple[str, ...]]:
+    def _write(self, name: str, rows: DataFrame, table: StoredTable, apart: str | None = None) -> dict[int, tuple[str, ...]]:
         """Write rows, one file for each bucket unless they name their bucket, and return where each bucket is."""
         write = uuid.uuid4().hex
         folder = f"{self.root}/{name}/{write}"
@@ -181,17 +182,20 @@ class Draft:
             # Spark deals rows out by the same hash, so each task writes one bucket.
             dealt = rows.repartition(table.buckets, *table.keys) if table.keys else rows.coalesce(1)
             rows = dealt.withColumn(BUCKET, table.bucket_of_row())
-        # Ids and digests, most of what the tables hold, take about half the space in zstd.
-        rows.write.partitionBy(BUCKET, *apart).option("compression", "zstd").parquet(folder)
+        if apart:
+            write_apart(rows, folder, BUCKET, apart)
+        else:
+            # Ids and digests, most of what the tables hold, take about half the space in zstd.
+            rows.write.partitionBy(BUCKET).option("compression", "zstd").parquet(folder)
         return {int(b.split("=")[1]): (write,) for b in subfolders(self.spark, folder) if b.startswith(BUCKET)}
 
-    def place(self, name: str, rows: DataFrame, apart: Sequence[str] = ()) -> None:
+    def place(self, name: str, rows: DataFrame, apart: str | None = None) -> None:
         """Store ``rows`` in the buckets named in their column ``_bucket``, in place of what these held.
 
-        Rows are written as they are partitioned, those with different values in the extra
-        columns ``apart`` to different files. Other buckets of the table stay as they are.
+        Rows are written as they are partitioned, or, with an extra column ``apart``, those of
+        each of its values to a file of their own. Other buckets of the table stay as they are.
         """
-        columns = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema.fields if f.name not in (BUCKET, *apart)])
+        columns = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema.fields if f.name not in (BUCKET, apart)])
         table = self.tables.get(name) or StoredTable(columns, (), 0, {})
         self.tables[name] = replace(table, folders=table.folders | self._write(name, rows, table, apart))
 

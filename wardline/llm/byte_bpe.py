@@ -133,6 +133,7 @@ class Vocabulary:
         self.pair_ranks = PairRanks(ranks)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.merged: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.latest: tuple[pa.Array, pa.Array] | None = None
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -150,10 +151,13 @@ class Vocabulary:
                 yield np.frombuffer(b"".join(map(self.merged.__getitem__, pieces)), dtype=np.int32)
 
     def _remember(self, pieces: set[str]) -> None:
-        """Merge pieces not seen yet. Past ``remembered`` of them the memory starts afresh."""
-        if len(self.merged) > self.remembered:
-            self.merged.clear()
+        """Merge pieces not remembered. Of about ``remembered`` in all, the half not used for longest is forgotten at a time."""
+        if len(self.merged) > self.remembered // 2:
+            self.merged, self.older = {}, self.merged
         new = [piece for piece in pieces if piece not in self.merged]
+        if self.older:
+            self.merged.update((piece, self.older[piece]) for piece in new if piece in self.older)
+            new = [piece for piece in new if piece not in self.older]
         if new:
             raw = {piece: piece.encode("utf-8", "replace") for piece in new}
             short = [piece for piece in new if len(raw[piece]) <= LONG_PIECE]

@@ -37,7 +37,8 @@ BANDS, ROWS = 25, 5
 SLOTS = 1 << 20
 #: How much larger texts of one size class are than those of the class before.
 STEP = 1.05
-REMEMBERED = 400_000
+#: Enough for the frequent words; the Python worker keeps them after this work is done.
+REMEMBERED = 100_000
 
 
 class WordHashes(dict):

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from wardline.llm.byte_bpe import rank_file, vocabulary
 
-ROWS_PER_BATCH = 4096
+#: Texts taken and pieces given out at a time: other work may share the memory of the same Python worker.
+ROWS_PER_BATCH = 1024
 #: Packing keeps few tokens at a time, which leaves room to remember more words than encoding alone.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 
 class Piece(NamedTuple):
@@ -124,9 +125,10 @@ def pack_documents(
             nonlocal kind
             for batch in batches:
                 kind = batch.column(0).type
-                ids = words.encode([t or "" for t in batch.column(1).to_pylist()])
-                for doc, tokens in zip(batch.column(0).to_pylist(), ids, strict=True):
-                    yield from packer.add(doc, np.append(tokens, np.int32(end_id)))
+                for part in (batch.slice(at, ROWS_PER_BATCH) for at in range(0, len(batch), ROWS_PER_BATCH)):
+                    ids = words.encode([t or "" for t in part.column(1).to_pylist()])
+                    for doc, tokens in zip(part.column(0).to_pylist(), ids, strict=True):
+                        yield from packer.add(doc, np.append(tokens, np.int32(end_id)))
             yield from packer.finish()
 
         for sequence in sequences():

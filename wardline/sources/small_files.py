@@ -1,7 +1,7 @@
 """Writing very many small files, as frequent small loads do.
 
 Spark's own writer makes a folder for every value whose rows are to lie apart, and on
-local disks it starts four processes for each file, to set permissions. Here each task
+local disks it starts several processes for each file, to set permissions. Here each task
 writes its files itself, through Arrow, next to each other.
 """
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.session import free_disk
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest member, for every node of ``links`` (``a``, ``b``).
@@ -25,6 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if after == before:
             break
         before = after
+        del large
+        free_disk(links.sparkSession)
     return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     ).groupBy("node").agg(F.min("component").alias("component"))

@@ -30,6 +30,7 @@ from wardline.llm.byte_bpe import in_chunks
 from wardline.llm.components import connected_components
 from wardline.llm.dart_minhash import mix, signatures
 from wardline.llm.texts import unused_name
+from wardline.session import free_disk
 
 WORDS = 5
 BANDS, ROWS = 25, 5
@@ -218,6 +219,8 @@ def outsider_pairs(texts: DataFrame, members: DataFrame, classes: DataFrame, thr
     searched = known.join(mixed, "bucket", "left_semi").select("id", "class").distinct().checkpoint()
     whole = texts.select("id", "text").join(searched, "id").checkpoint()
     keys = whole.select("id", "class", F.inline(keyed("text", slot_counts(whole), threshold))).checkpoint()
+    del known, mixed, searched, whole
+    free_disk(texts.sparkSession)
     # Members of a key's largest class needn't meet each other, only the outsiders.
     largest = (
         keys.groupBy("key", "class").agg(F.count("*").alias("size"), F.min("side").alias("low"), F.max("side").alias("high"))
@@ -264,9 +267,16 @@ def duplicate_classes(
     )
     firsts = copies.where("first is not null").select(F.col("first").alias("id"), "bands")
     shared = shared_buckets(firsts)
-    classes = connected_components(verified(candidate_pairs(shared).checkpoint(), texts, threshold)).checkpoint()
-    missed = verified(outsider_pairs(texts, shared, classes, threshold).checkpoint(), texts, threshold)
-    classes = connected_components(classes.toDF("a", "b").union(missed)).checkpoint()
+    pairs = candidate_pairs(shared).checkpoint()
+    free_disk(docs.sparkSession)
+    classes = connected_components(verified(pairs, texts, threshold)).checkpoint()
+    free_disk(docs.sparkSession)
+    pairs = outsider_pairs(texts, shared, classes, threshold).checkpoint()
+    del shared
+    free_disk(docs.sparkSession)
+    classes = connected_components(classes.toDF("a", "b").union(verified(pairs, texts, threshold))).checkpoint()
+    del pairs
+    free_disk(docs.sparkSession)
     members = sketches.select("id", "copy").join(copies.select("copy", "first"), "copy")
     return members.join(classes, members["first"] == classes["node"], "left").select(
         F.col("id").alias(id_col), F.coalesce("component", "first").alias("class_id")

@@ -8,6 +8,7 @@ setting gets a private folder of its own.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -41,3 +42,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint directory."""
     return f"{checkpoint_root(spark)}/wardline/{purpose}-{uuid.uuid4().hex}"
+
+
+def free_disk(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files and checkpoints that no table needs any more.
+
+    Spark does so only after the driver has collected its garbage. A driver with memory to
+    spare seldom does, and the files of one step after another would fill the disks.
+    """
+    gc.collect()  # tables that Python still holds count as needed
+    spark._jvm.System.gc()

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tests.conftest import assert_same_rows
 from wardline.plans.erasure import erase_patients, store_tables
+from wardline.plans.jobs import ed_marts
 from wardline.schemas import DATE_PARTS, EVENT_FIELDS, EVENT_SCHEMA, LANDING_LINE_SCHEMA, RAW_SCHEMA
 from wardline.session import new_work_dir
+from wardline.sources.versions import published_tables, read_version
 
 NOW = dt.datetime(2026, 3, 1)
 
@@ -47,3 +50,36 @@ def test_rows_go_from_every_table(spark):
     )
     assert files.where("concat_ws(' ', patient_id, patient_key, line, raw_line) rlike '(^|[^x])P7([^0-9]|$)'").count() == 0
     assert {r.rows_removed for r in erase_patients(spark, root, ["P7"]).collect()} == {0}
+
+
+def test_only_the_patients_part_of_the_marts_is_rebuilt(spark):
+    # Patients made up for the test. e1 has a copy of another patient, A1 two patients, and some events have no time.
+    def at(name, attendance, patient, hour, kind="ARRIVAL", label="ann"):
+        time = None if hour is None else NOW.replace(hour=hour)
+        return (name, attendance, patient, kind, time, NOW.replace(hour=hour or 0), "S", label, "f", NOW)
+
+    rows = [
+        at("e1", "A1", "P7", 5), at("e1", "A9", "P8", 3, label="bob"), at("e2", "A1", "P8", 6, "TRIAGE_COMPLETED", "eve"),
+        at("e3", "A2", "P7", None), at("e4", "A3", "P8", None, label="joe"), at("e5", "A1", None, 7, "DISCHARGE_HOME"),
+        at("e6", "A4", None, 8), at("e7", "A1", "P9", 9, "CLINICAL_REVIEW_STARTED"), at("e8", "A5", "P9", 10, label="kim"),
+    ] + [at(f"f{i}", f"B{i}", f"Q{i}", 1) for i in range(3)]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    none = raw.limit(0)
+    tables = {
+        "ed_raw": raw,
+        "converted_events": none.selectExpr(*EVENT_FIELDS, "source_filename as converted_file"),
+        "landing_lines": spark.createDataFrame([], LANDING_LINE_SCHEMA),
+        "quarantine_rows": none.selectExpr(*EVENT_FIELDS, "source_filename"),
+    }
+    root = f"{new_work_dir(spark, 'erase')}/stored"
+    store_tables(spark, root, tables)
+    before = published_tables(spark, root)
+    erase_patients(spark, root, ["P7"])
+    marts = ["dim_patient", "fact_ed_events", "fact_ed_attendances"]
+    stored = read_version(spark, root, ["ed_raw", *marts])
+    assert stored["ed_raw"].count() == len(rows) - 3
+    fresh = ed_marts(stored["ed_raw"])
+    for name in marts:
+        assert_same_rows(stored[name], fresh[name].collect())
+    after = published_tables(spark, root)
+    assert set(before["fact_ed_events"].folders.values()) & set(after["fact_ed_events"].folders.values())

@@ -2,8 +2,8 @@
 
 A patient's id may stand in any text of a row, malformed lines included. Rows that name
 no patient are theirs, too, if they belong to an attendance of a row that does. Only the
-buckets that hold such rows are written anew; then the marts are rebuilt, and all files
-of earlier versions are removed. Ledgers stay, so that no erased file is loaded again.
+buckets that hold such rows are written anew; then the marts' rows on these patients and
+their attendances are rebuilt, and all files of earlier versions are removed. Ledgers stay, so that no erased file is loaded again.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from wardline.operators.changes import row_changes
 from wardline.operators.validate import parse_event_json
 from wardline.plans import jobs
 from wardline.plans.analytics import MISSING_ID_TEXT
+from wardline.plans.incremental import rebuilt_parts
 from wardline.sources.versions import Draft, published_tables, retire_versions
 
 #: The stored tables that hold events, and the keys by which they are dealt into buckets.
@@ -36,14 +37,19 @@ def store_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -
     draft = Draft(spark, root)
     for name, keys in EVENT_TABLES.items():
         draft.write(name, tables[name], keys)
-    _rebuild(draft)
+    marts = jobs.ed_marts(draft.read("ed_raw"))
+    for name in MARTS:
+        draft.write(name, marts[name], jobs.MART_KEYS[name])
     draft.publish()
 
 
-def _rebuild(draft: Draft) -> None:
-    marts = jobs.ed_marts(draft.read("ed_raw"))
+def _rebuild(draft: Draft, ids: DataFrame) -> None:
+    """Bring the marts up to date after raw rows of the events ``ids`` were removed."""
+    parts = rebuilt_parts({name: draft.read(name) for name in MARTS}, draft.read("ed_raw"), ids)
+    changes = {name: row_changes(lost, new) for name, (lost, new) in parts.items()}
     for name in MARTS:
-        draft.write(name, marts[name], jobs.MART_KEYS[name])
+        draft.update(name, changes[name])
+        draft.settle(name)
 
 
 def _names(patients: Sequence[str], texts: Sequence[Column]) -> Column:
@@ -76,7 +82,7 @@ def _marked(rows: DataFrame, patients: Sequence[str]) -> DataFrame:
 
 
 def erase_patients(spark: SparkSession, root: str, patients: Sequence[str]) -> DataFrame:
-    """Remove all rows of ``patients`` from the tables under ``root`` and rebuild the marts.
+    """Remove all rows of ``patients`` from the tables under ``root`` and rebuild their part of the marts.
 
     Returns ``relation``, ``rows_left`` and ``rows_removed`` for each table and mart.
     Exactly the patients' rows go, copies included; erasing again removes nothing.
@@ -96,10 +102,12 @@ def erase_patients(spark: SparkSession, root: str, patients: Sequence[str]) -> D
     for name, rows in marked.items():
         nameless = rows.where("nameless and not named").join(theirs, "attendance", "left_semi").select("row")
         gone = rows.where("named").select("row").unionByName(nameless).select("row.*")
+        if name == "ed_raw":
+            ids = jobs.lookup_keys(gone.select("event_id"))
         touched += draft.update(name, row_changes(gone, gone.limit(0)))
         draft.settle(name)
     if touched:
-        _rebuild(draft)
+        _rebuild(draft, ids)
         draft.publish()
         retire_versions(spark, root)
     after = _counts(draft)

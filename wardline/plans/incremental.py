@@ -165,6 +165,39 @@ def merge_parts(marts: dict[str, DataFrame], new_raw: DataFrame) -> dict[str, Me
     }
 
 
+def rebuilt_parts(marts: dict[str, DataFrame], raw: DataFrame, ids: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """The rows that the dimension and both facts lose, and those that come instead, once raw rows were removed.
+
+    ``ids`` has the ``event_id`` of the removed rows and ``raw`` the rows left. All patients and
+    attendances of these events are computed anew as a whole, events without a time included;
+    no other row depends on them.
+    """
+    dim, events, attendances = marts["dim_patient"], marts["fact_ed_events"], marts["fact_ed_attendances"]
+
+    def staged(wanted: DataFrame) -> DataFrame:
+        return materialize(models.stg_ed_events(_semi(raw, wanted, "event_id")))
+
+    owners = ["patient_key", "attendance_id"]
+    touched = materialize(_semi(events, ids, "event_id").select(*owners).unionByName(staged(ids).select(*owners)))
+    patients = lookup_keys(touched.select("patient_key"))
+    visits = lookup_keys(
+        touched.select("attendance_id").unionByName(_semi(attendances, patients, "patient_key").select("attendance_id"))
+    )
+    theirs = _semi(events, patients, "patient_key").unionByName(_semi(events, visits, "attendance_id"))
+    rows = staged(lookup_keys(theirs.select("event_id")))
+    patient_rows, visit_rows = _semi(rows, patients, "patient_key"), _semi(rows, visits, "attendance_id")
+    versions_now = materialize(models.dim_patient(patient_rows))
+    other_versions = _semi(_anti(dim, patients, "patient_key"), lookup_keys(visit_rows.select("patient_key")), "patient_key")
+    return {
+        "dim_patient": (_semi(dim, patients, "patient_key"), versions_now),
+        "fact_ed_events": (_semi(events, patients, "patient_key"), models.fact_ed_events(patient_rows, versions_now)),
+        "fact_ed_attendances": (
+            _semi(attendances, visits, "attendance_id"),
+            models.fact_ed_attendances(visit_rows, versions_now.unionByName(other_versions)),
+        ),
+    }
+
+
 def _with_bound(df: DataFrame, bounds: DataFrame) -> DataFrame:
     """``df`` with ``_t0`` of its patient (null for untouched patients)."""
     b = bounds.select(F.col("patient_key").alias("_pk"), "_t0")
